@@ -47,8 +47,14 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database(layer)}.{_ident(table)}")
 
     def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """Scan a layer table, optionally only some columns."""
-        df = self.spark.table(self.name(layer, table))
+        """Scan a layer table, optionally only some columns.
+
+        The table's file listing is refreshed first: streaming micro-batches
+        write through their own session, and a cached listing would miss them.
+        """
+        target = self.name(layer, table)
+        self.spark.catalog.refreshTable(target)
+        df = self.spark.table(target)
         return df.select(*columns) if columns else df
 
     def write(
@@ -85,7 +91,8 @@ class Warehouse:
                 for f in schema.fields
             ]
         )
-        aligned.write.mode("append").format("parquet").saveAsTable(target)
+        # insertInto follows the table's own column order and partitioning.
+        aligned.write.insertInto(target)
         return target
 
     def drop_layer(self, layer: str) -> None:
