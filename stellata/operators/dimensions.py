@@ -7,17 +7,17 @@ so a later lookup can decide to broadcast it on a proven size.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellata.functions.frames import add_audit_columns
 from stellata.functions.text import ColumnLike, blank_to_default, col, load_time, trim_text
-from stellata.operators.keys import dense_ids_counted
+from stellata.operators.keys import DEFAULT_ROWS_PER_PARTITION, dense_ids_counted, materialize
 from stellata.operators.sizing import sized_broadcast
 
 UNKNOWN_KEY = -1
@@ -66,15 +66,110 @@ def key_labels(
     label: str,
     audit: str | None = None,
     load_ts: datetime | None = None,
+    stable: bool = False,
 ) -> Dimension:
-    """Number the distinct labels of a one-column frame 1..n, NULL last."""
-    keyed, n = dense_ids_counted(labels.select(label).distinct(), key, [label])
+    """Number the distinct labels of a one-column frame 1..n, NULL last.
+
+    ``stable`` marks labels read from a checkpoint, which need no second one.
+    """
+    keyed, n = dense_ids_counted(labels.select(label).distinct(), key, [label], stable=stable)
     frame = keyed.select(key, label)
     if audit is not None:
         frame = add_audit_columns(frame, audit, load_ts)
     return Dimension(frame, key, label, n)
 
 
+@dataclass(frozen=True)
+class DimensionSpec:
+    """How one dimension takes its members from a table.
+
+    ``values``: an array expression of the labels one row contributes.
+    ``numeric``: the labels are integers (e.g. years), ordered as numbers and
+    stored with an integer label column.
+    """
+
+    values: Column
+    key: str
+    label: str
+    numeric: bool = False
+
+
+def _tagger(name: str, numeric: bool):
+    def tag(v: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("dimension"),
+            v.cast("string").alias("label"),
+            (v.cast("long") if numeric else F.lit(None).cast("long")).alias("sort_number"),
+        )
+
+    return tag
+
+
+def stacked_labels(df: DataFrame, specs: Mapping[str, DimensionSpec]) -> DataFrame:
+    """Distinct ``(dimension, label, sort_number)`` of several dimensions in one scan.
+
+    The pairs are reduced by a partial aggregate before the shuffle, so a
+    label held by a large share of the rows costs one row per task.
+    """
+    tagged = [F.transform(spec.values, _tagger(name, spec.numeric)) for name, spec in specs.items()]
+    return df.select(F.explode(F.concat(*tagged)).alias("__pair")).select("__pair.*").distinct()
+
+
+def build_dimensions(
+    df: DataFrame,
+    specs: Mapping[str, DimensionSpec],
+    rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+) -> dict[str, Dimension]:
+    """Several dimensions of one table, keyed 1..n per dimension in label order, NULL last.
+
+    One scan collects the distinct labels of all dimensions; their number per
+    dimension is measured, and when every dimension fits one task all are
+    numbered by one window partitioned by dimension, then checkpointed.
+    A larger dimension is numbered with range partitioning instead.
+    """
+    stacked, _ = materialize(stacked_labels(df, specs))
+    sizes = {r["dimension"]: r["n"] for r in stacked.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
+    order = [F.col("sort_number").asc_nulls_last(), F.col("label").asc_nulls_last()]
+    small = [name for name in specs if sizes.get(name, 0) <= rows_per_partition]
+    keyed = None
+    if small:
+        keyed, _ = materialize(
+            stacked.where(F.col("dimension").isin(small)).withColumn(
+                "member_key", F.row_number().over(Window.partitionBy("dimension").orderBy(*order)).cast("long")
+            )
+        )
+    out = {}
+    for name, spec in specs.items():
+        if name in small:
+            members = keyed.where(F.col("dimension") == F.lit(name)).select("member_key", "label")
+        else:
+            members, _ = dense_ids_counted(
+                stacked.where(F.col("dimension") == F.lit(name)).select("label", "sort_number"),
+                "member_key",
+                order,
+                rows_per_partition,
+                stable=True,
+            )
+        label_col = F.col("label").cast("int") if spec.numeric else F.col("label")
+        frame = members.select(F.col("member_key").alias(spec.key), label_col.alias(spec.label))
+        out[name] = Dimension(frame, spec.key, spec.label, sizes.get(name, 0))
+    return out
+
+
+def column_dimensions(df: DataFrame, columns: Mapping[str, tuple[str, str, str]]) -> dict[str, Dimension]:
+    """Dimensions of the raw distinct values of single columns (NULL included).
+
+    ``columns`` maps a dimension name to ``(column, key, label)``; integer
+    columns are ordered as numbers.
+    """
+    types = dict(df.dtypes)
+    specs = {
+        name: DimensionSpec(F.array(F.col(c)), key, label, types[c] in ("int", "bigint", "smallint"))
+        for name, (c, key, label) in columns.items()
+    }
+    return build_dimensions(df, specs)
+
+
 def build_dimension(
     df: DataFrame,
     column: ColumnLike,

@@ -11,6 +11,7 @@ from stellata.functions.frames import add_audit_columns
 from stellata.functions.text import ColumnLike, col
 from stellata.operators.keys import dense_ids
 from stellata.operators.lookups import Lookup, apply_lookups
+from stellata.operators.sizing import BROADCAST_MAX_ROWS
 
 
 def build_fact(
@@ -20,6 +21,7 @@ def build_fact(
     id_col: str | None = "ids",
     audit: str | None = None,
     load_ts: datetime | None = None,
+    stable_input: bool = False,
 ) -> DataFrame:
     """Join ``landing`` through ``lookups``, project ``columns`` in order, add ids.
 
@@ -27,11 +29,16 @@ def build_fact(
     lookups' key columns. ``id_col`` gets 1..n in an unspecified order (no
     shuffle); pass ``None`` to skip it, e.g. when only counting rows.
     ``audit`` adds ``load_timestamp`` and ``source_system`` last.
+
+    ``stable_input`` says ``landing`` reads the same partitions in the same
+    order every time (a file scan, or a checkpoint). When every lookup is
+    broadcast too, the fact is numbered without a checkpoint of its own.
     """
     keyed = apply_lookups(landing, lookups)
     fact = keyed.select([col(src).alias(name) for name, src in columns])
     if id_col is not None:
-        fact = dense_ids(fact, id_col)
+        stable = stable_input and all(lk.dim.rows <= BROADCAST_MAX_ROWS for lk in lookups)
+        fact = dense_ids(fact, id_col, stable=stable)
     if audit is not None:
         fact = add_audit_columns(fact, audit, load_ts)
     return fact

@@ -51,6 +51,7 @@ def dense_ids_counted(
     key: str,
     order: Sequence[str | Column] | None = None,
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    stable: bool = False,
 ) -> tuple[DataFrame, int]:
     """Add ``key`` = 1..n and return the frame with n.
 
@@ -58,13 +59,24 @@ def dense_ids_counted(
     tie on the whole order get consecutive ids in an unspecified order, so pass
     a total order when reproducible ids matter. Without ``order`` ids are
     dense in an unspecified order and no shuffle is added.
+
+    ``stable`` says that ``df`` yields the same partitions in the same order
+    each time it is read (a file scan with broadcast joins, or a checkpoint);
+    otherwise it is checkpointed first. At most ``rows_per_partition`` rows
+    are numbered in one task; larger inputs are range-partitioned.
     """
     columns = df.columns
-    base = df.checkpoint(eager=True)
+    base = df if stable else df.checkpoint(eager=True)
     n = base.count()
     if order:
         sort_cols = ascending_nulls_last(order)
-        parts = max(1, -(-n // rows_per_partition))
+        if n <= rows_per_partition:
+            # Bounded by the measured count: one task numbers them in order.
+            numbered = base.select(
+                F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(key), *columns
+            )
+            return numbered, n
+        parts = -(-n // rows_per_partition)
         base = base.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = base.withColumns(
         {
@@ -90,9 +102,10 @@ def dense_ids(
     key: str,
     order: Sequence[str | Column] | None = None,
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
+    stable: bool = False,
 ) -> DataFrame:
     """``dense_ids_counted`` without the count."""
-    return dense_ids_counted(df, key, order, rows_per_partition)[0]
+    return dense_ids_counted(df, key, order, rows_per_partition, stable)[0]
 
 
 def ordered_keys(df: DataFrame, order: Sequence[str | Column], key: str) -> DataFrame:

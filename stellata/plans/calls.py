@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from stellata.operators.dimensions import Dimension, build_dimension
+from stellata.operators.dimensions import Dimension, column_dimensions
 from stellata.operators.facts import build_fact
 from stellata.operators.lookups import Lookup
 
@@ -21,10 +21,7 @@ CALLS_DIMENSIONS = {
 
 def calls_dimensions(calls: DataFrame) -> dict[str, Dimension]:
     """The four dimensions of the calls extract, every level and subtotal included."""
-    return {
-        name: build_dimension(calls, column, key, label)
-        for name, (column, key, label) in CALLS_DIMENSIONS.items()
-    }
+    return column_dimensions(calls, CALLS_DIMENSIONS)
 
 
 def fact_victims(calls: DataFrame, dims: dict[str, Dimension], with_ids: bool = True) -> DataFrame:
@@ -42,7 +39,7 @@ def fact_victims(calls: DataFrame, dims: dict[str, Dimension], with_ids: bool =
         ("ids_anno", "ids_anno"),
         ("numero_chiamate", "observation"),
     ]
-    return build_fact(calls, lookups, columns, "ids" if with_ids else None)
+    return build_fact(calls, lookups, columns, "ids" if with_ids else None, stable_input=True)
 
 
 def fact_calls_by_region(
@@ -67,5 +64,11 @@ def fact_calls_by_region(
         ("numero_chiamate", "observation"),
     ]
     return build_fact(
-        calls, lookups, columns, "ids" if with_ids else None, audit="landing" if with_ids else None, load_ts=load_ts
+        calls,
+        lookups,
+        columns,
+        "ids" if with_ids else None,
+        audit="landing" if with_ids else None,
+        load_ts=load_ts,
+        stable_input=True,
     )

@@ -56,14 +56,16 @@ def fact_convictions(
     """Country and abroad rows, without the sex subtotal."""
     lookups = [Lookup("territory", nations, "ids_nazione"), *_lookups(offences, sexes, years)]
     columns = [("ids_nazione", F.col("ids_nazione").cast("int")), *_TAIL]
-    return build_fact(convictions, lookups, columns, "ids" if with_ids else None)
+    return build_fact(convictions, lookups, columns, "ids" if with_ids else None, stable_input=True)
 
 
 def fact_convictions_all_territories(
     convictions: DataFrame, offences: Dimension, sexes: Dimension, years: Dimension, with_ids: bool = True
 ) -> DataFrame:
     """Every territorial level, no territory key, without the sex subtotal."""
-    return build_fact(convictions, _lookups(offences, sexes, years), _TAIL, "ids" if with_ids else None)
+    return build_fact(
+        convictions, _lookups(offences, sexes, years), _TAIL, "ids" if with_ids else None, stable_input=True
+    )
 
 
 def summary_by_offence(convictions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellata.operators.audit import check_foreign_keys
-from stellata.operators.dimensions import Dimension, build_dimension
+from stellata.operators.dimensions import Dimension, column_dimensions
 from stellata.operators.facts import build_fact
 from stellata.operators.lookups import Lookup
 from stellata.sources.extracts import SCHEMAS, conform_columns
@@ -80,10 +80,7 @@ def conform_causes(causes: DataFrame) -> DataFrame:
 
 
 def shared_dimensions(stereotypes: DataFrame) -> dict[str, Dimension]:
-    return {
-        name: build_dimension(stereotypes, column, key, label)
-        for name, (column, key, label) in SHARED_DIMENSIONS.items()
-    }
+    return column_dimensions(stereotypes, SHARED_DIMENSIONS)
 
 
 def landing_rows(spec: OpinionFact, extracts: Mapping[str, DataFrame]) -> DataFrame:
@@ -115,7 +112,7 @@ def build_opinion_fact(
         ("observation", "observation"),
         ("observation_status", "observation_status"),
     ]
-    return build_fact(landing_rows(spec, extracts), lookups, columns, "ids" if with_ids else None)
+    return build_fact(landing_rows(spec, extracts), lookups, columns, "ids" if with_ids else None, stable_input=True)
 
 
 def orphan_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, Dimension]) -> DataFrame:

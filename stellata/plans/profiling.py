@@ -42,17 +42,19 @@ def member_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def distinct_estimates(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Sketch estimate of distinct non-NULL values per string column, in one pass."""
+    """Sketch estimate of distinct non-NULL values per string column, in one pass.
+
+    Columns are stacked into ``(column_name, value)`` pairs and sketched per
+    column name, so each partial aggregate holds one sketch per column.
+    """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    sketch = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in strings])
-    stacked = sketch.select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("members_estimate")) for c in strings]
-            )
-        ).alias("__e")
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in strings]))
+        .alias("__p")
+    ).select("__p.*")
+    return pairs.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("members_estimate")
     )
-    return stacked.select("__e.*")
 
 
 def fact_row_loss(lt: Landing) -> DataFrame:

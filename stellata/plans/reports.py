@@ -11,9 +11,10 @@ from stellata.functions.frames import exclude_total_labels
 from stellata.functions.text import match_key
 from stellata.operators.audit import missing_rows, reconcile_counts
 from stellata.operators.cleanse import resolve_to_parent
-from stellata.operators.dimensions import Dimension, build_dimension
+from stellata.operators.dimensions import Dimension, column_dimensions
 from stellata.operators.facts import build_fact
 from stellata.operators.lookups import Lookup
+from stellata.operators.sizing import BROADCAST_MAX_ROWS
 
 # dimension name -> (extract column, key column, label column)
 REPORTS_DIMENSIONS = {
@@ -29,10 +30,7 @@ FACT_KEYS = ["ids_territorio", "ids_indicatore", "ids_tipo_delitto", "ids_sesso"
 
 
 def reports_dimensions(reports: DataFrame) -> dict[str, Dimension]:
-    return {
-        name: build_dimension(reports, column, key, label)
-        for name, (column, key, label) in REPORTS_DIMENSIONS.items()
-    }
+    return column_dimensions(reports, REPORTS_DIMENSIONS)
 
 
 def province_mapping(provinces: Dimension) -> Dimension:
@@ -66,7 +64,7 @@ def fact_crime_reports(
     """Province rows keyed by their region through the mapping, all labels exact."""
     lookups = [Lookup("territory", province_mapping(provinces), "ids_territorio")]
     lookups += _label_lookups(rdims, cdims, sex_loose=False)
-    return build_fact(reports, lookups, _fact_columns(), "ids" if with_ids else None)
+    return build_fact(reports, lookups, _fact_columns(), "ids" if with_ids else None, stable_input=True)
 
 
 def detail_rows(reports: DataFrame) -> DataFrame:
@@ -97,6 +95,8 @@ def fact_crime_reports_by_region(
         "ids" if with_ids else None,
         audit="Landing" if with_ids else None,
         load_ts=load_ts,
+        # territory_to_region joins broadcast lookups only when both are bounded
+        stable_input=max(provinces.rows, regions.rows) <= BROADCAST_MAX_ROWS,
     )
 
 

@@ -7,14 +7,14 @@ province dimension, rejects, place keys -> the fact with 12 lenient keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellata.functions.frames import trim_columns
-from stellata.functions.text import trim_text
+from stellata.functions.text import blank_to_default, trim_text
 from stellata.operators.audit import check_foreign_keys
 from stellata.operators.cleanse import (
     corrected_dimension,
@@ -26,10 +26,9 @@ from stellata.operators.cleanse import (
 from stellata.operators.dimensions import (
     UNKNOWN_KEY,
     Dimension,
+    DimensionSpec,
     add_unknown_member,
-    build_dimension,
-    defaulted_dimension,
-    multivalue_dimension,
+    build_dimensions,
     multivalue_tokens,
 )
 from stellata.operators.facts import build_fact
@@ -110,27 +109,41 @@ FACT_KEYS = {
 }
 
 
+def dimension_specs(names: Sequence[str] | None = None) -> dict[str, DimensionSpec]:
+    """How each answer dimension takes its members from one response."""
+    specs: dict[str, DimensionSpec] = {}
+    for name, (column, key, label) in SINGLE_CHOICE.items():
+        specs[name] = DimensionSpec(F.array(F.col(column)), key, label)
+    for name, (column, key, label) in DEFAULTED.items():
+        specs[name] = DimensionSpec(F.array(blank_to_default(column, NOT_GIVEN)), key, label)
+    for name, (column, key, label, default) in MULTI_SELECT.items():
+        specs[name] = DimensionSpec(multivalue_tokens(column, default), key, label)
+    return {n: specs[n] for n in (names or specs)}
+
+
+def survey_dimensions(responses: DataFrame, names: Sequence[str] | None = None) -> dict[str, Dimension]:
+    """Answer dimensions (all ten by default) from one scan of the responses.
+
+    Single-choice members are the raw distinct answers (NULL included);
+    tenure and policy answers are trimmed with blanks merged into one label;
+    multi-select answers are cut into trimmed tokens.
+    """
+    return build_dimensions(responses, dimension_specs(names))
+
+
 def answer_dimensions(responses: DataFrame) -> dict[str, Dimension]:
     """The six single-choice dimensions: raw distinct answers, NULL included."""
-    return {
-        name: build_dimension(responses, column, key, label) for name, (column, key, label) in SINGLE_CHOICE.items()
-    }
+    return survey_dimensions(responses, list(SINGLE_CHOICE))
 
 
 def defaulted_dimensions(responses: DataFrame) -> dict[str, Dimension]:
     """Tenure and policy: trimmed answers, blank and NULL merged into one label."""
-    return {
-        name: defaulted_dimension(responses, column, key, label, NOT_GIVEN)
-        for name, (column, key, label) in DEFAULTED.items()
-    }
+    return survey_dimensions(responses, list(DEFAULTED))
 
 
 def multi_select_dimensions(responses: DataFrame) -> dict[str, Dimension]:
     """One member per distinct token of each comma-separated multi-select answer."""
-    return {
-        name: multivalue_dimension(responses, column, key, label, default)
-        for name, (column, key, label, default) in MULTI_SELECT.items()
-    }
+    return survey_dimensions(responses, list(MULTI_SELECT))
 
 
 def code_expansion(responses: DataFrame, provinces: DataFrame, province_rows: int) -> DataFrame:
@@ -165,9 +178,12 @@ def fact_survey(
     dims: Mapping[str, Dimension],
     places: DataFrame,
     with_ids: bool = True,
+    cleansed_is_stable: bool = False,
 ) -> DataFrame:
     """One row per cleansed response (times its place-key combinations), 12 keys, -1 on a miss."""
     place_dim_frame, place_rows = materialize(places)
+    # cleansed responses come from a checkpoint when built by build_survey
+    stable = cleansed_is_stable
     place_lookup = Dimension(place_dim_frame, "ids_provincia", "place", place_rows)
     lookups = []
     for out, (column, dim_name) in FACT_KEYS.items():
@@ -176,7 +192,7 @@ def fact_survey(
         else:
             lookups.append(Lookup(column, dims[dim_name], out, on_miss=UNKNOWN_KEY))
     columns = [(k, k) for k in FACT_KEYS]
-    return build_fact(cleansed, lookups, columns, "ids_risposta" if with_ids else None)
+    return build_fact(cleansed, lookups, columns, "ids_risposta" if with_ids else None, stable_input=stable)
 
 
 def with_unknown_members(dims: Mapping[str, Dimension]) -> dict[str, Dimension]:
@@ -267,11 +283,6 @@ class SurveyStar:
     fact: DataFrame
 
 
-def survey_dimensions(responses: DataFrame) -> dict[str, Dimension]:
-    """The ten answer dimensions, without the province dimension."""
-    return {**answer_dimensions(responses), **defaulted_dimensions(responses), **multi_select_dimensions(responses)}
-
-
 def build_survey(
     responses: DataFrame,
     provinces: DataFrame,
@@ -285,5 +296,5 @@ def build_survey(
     dims = survey_dimensions(responses)
     dims[PROVINCE_DIMENSION] = province_dimension(validated, corrections)
     places = place_keys(cleansed, dims[PROVINCE_DIMENSION], corrections)
-    fact = fact_survey(cleansed, dims, places, with_ids=fact_ids)
+    fact = fact_survey(cleansed, dims, places, with_ids=fact_ids, cleansed_is_stable=True)
     return SurveyStar(cleansed, validated, dims, place_rejects(validated, corrections), places, fact)
