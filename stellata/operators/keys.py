@@ -5,11 +5,13 @@ one task. Instead the frame is materialised once with a reliable checkpoint
 (so two reads see the same partitions), optionally range-partitioned and
 sorted on a total order, and each row gets ``offset(partition) + position``.
 The per-partition offsets are a table with one row per partition, which is
-the only thing broadcast.
+the only thing broadcast. Frames are materialised as Parquet files under the
+session's checkpoint folder, which must be shared storage on a cluster.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,8 +68,10 @@ def dense_ids_counted(
     are numbered in one task; larger inputs are range-partitioned.
     """
     columns = df.columns
-    base = df if stable else df.checkpoint(eager=True)
-    n = base.count()
+    if stable:
+        base, n = df, df.count()
+    else:
+        base, n = materialize(df)
     if order:
         sort_cols = ascending_nulls_last(order)
         if n <= rows_per_partition:
@@ -114,10 +118,15 @@ def ordered_keys(df: DataFrame, order: Sequence[str | Column], key: str) -> Data
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` reliably and return it with its row count.
+    """Write ``df`` once as Parquet under the checkpoint folder; return the re-read frame and its rows.
 
-    Used where a derived lookup is read several times and a later join needs
-    its measured size before deciding to broadcast it.
+    This cuts the lineage like a reliable checkpoint, but computes the plan
+    once and stores columnar files; the re-read frame is a file scan, so it
+    yields the same partitions in the same order each time it is read.
     """
-    base = df.checkpoint(eager=True)
-    return base, base.count()
+    spark = df.sparkSession
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{root}/frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    return stored, stored.count()
