@@ -7,7 +7,7 @@ so a later lookup can decide to broadcast it on a proven size.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -81,38 +81,59 @@ def key_labels(
 
 @dataclass(frozen=True)
 class DimensionSpec:
-    """How one dimension takes its members from a table.
+    """How one dimension takes its members from a column of a table.
 
-    ``values``: an array expression of the labels one row contributes.
+    ``column``: the source column. ``rule``: turns a raw value into the array
+    of labels it contributes (by default the value itself, NULL included).
     ``numeric``: the labels are integers (e.g. years), ordered as numbers and
     stored with an integer label column.
     """
 
-    values: Column
+    column: str
     key: str
     label: str
+    rule: Callable[[Column], Column] | None = None
     numeric: bool = False
 
 
-def _tagger(name: str, numeric: bool):
-    def tag(v: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("dimension"),
-            v.cast("string").alias("label"),
-            (v.cast("long") if numeric else F.lit(None).cast("long")).alias("sort_number"),
-        )
+def spread_single_split(df: DataFrame) -> DataFrame:
+    """Spread a one-split input over the default parallelism before a row-multiplying step.
 
-    return tag
+    Many-split inputs are returned unchanged; with one split the round-robin
+    spread is also deterministic.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if cores > 1 and df.rdd.getNumPartitions() == 1:
+        return df.repartition(cores)
+    return df
 
 
 def stacked_labels(df: DataFrame, specs: Mapping[str, DimensionSpec]) -> DataFrame:
     """Distinct ``(dimension, label, sort_number)`` of several dimensions in one scan.
 
-    The pairs are reduced by a partial aggregate before the shuffle, so a
-    label held by a large share of the rows costs one row per task.
+    The scan stacks each source column into ``(source, raw)`` pairs, which a
+    partial aggregate reduces before the shuffle, so a value held by a large
+    share of the rows costs one pair per task. The label rules (trimming,
+    defaults, splitting into tokens) then run on the distinct raw values only.
     """
-    tagged = [F.transform(spec.values, _tagger(name, spec.numeric)) for name, spec in specs.items()]
-    return df.select(F.explode(F.concat(*tagged)).alias("__pair")).select("__pair.*").distinct()
+    sources = sorted({spec.column for spec in specs.values()})
+    pairs = spread_single_split(df).select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("source"), F.col(c).cast("string").alias("raw")) for c in sources])
+        ).alias("__r")
+    ).select("__r.*").distinct()
+    raw, _ = materialize(pairs)
+    out = None
+    for name, spec in specs.items():
+        values = spec.rule(F.col("raw")) if spec.rule is not None else F.array(F.col("raw"))
+        labels = raw.where(F.col("source") == F.lit(spec.column)).select(F.explode(values).alias("label"))
+        part = labels.select(
+            F.lit(name).alias("dimension"),
+            F.col("label"),
+            (F.col("label").cast("long") if spec.numeric else F.lit(None).cast("long")).alias("sort_number"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.distinct()
 
 
 def build_dimensions(
@@ -164,7 +185,7 @@ def column_dimensions(df: DataFrame, columns: Mapping[str, tuple[str, str, str]]
     """
     types = dict(df.dtypes)
     specs = {
-        name: DimensionSpec(F.array(F.col(c)), key, label, types[c] in ("int", "bigint", "smallint"))
+        name: DimensionSpec(c, key, label, numeric=types[c] in ("int", "bigint", "smallint"))
         for name, (c, key, label) in columns.items()
     }
     return build_dimensions(df, specs)

@@ -109,15 +109,19 @@ FACT_KEYS = {
 }
 
 
+def _tokens_rule(default: str):
+    return lambda c: multivalue_tokens(c, default)
+
+
 def dimension_specs(names: Sequence[str] | None = None) -> dict[str, DimensionSpec]:
     """How each answer dimension takes its members from one response."""
     specs: dict[str, DimensionSpec] = {}
     for name, (column, key, label) in SINGLE_CHOICE.items():
-        specs[name] = DimensionSpec(F.array(F.col(column)), key, label)
+        specs[name] = DimensionSpec(column, key, label)
     for name, (column, key, label) in DEFAULTED.items():
-        specs[name] = DimensionSpec(F.array(blank_to_default(column, NOT_GIVEN)), key, label)
+        specs[name] = DimensionSpec(column, key, label, lambda c: F.array(blank_to_default(c, NOT_GIVEN)))
     for name, (column, key, label, default) in MULTI_SELECT.items():
-        specs[name] = DimensionSpec(multivalue_tokens(column, default), key, label)
+        specs[name] = DimensionSpec(column, key, label, _tokens_rule(default))
     return {n: specs[n] for n in (names or specs)}
 
 

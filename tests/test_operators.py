@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from stellata.functions.text import blank_to_default, trim_text
 from stellata.operators.audit import check_foreign_keys, check_unique, missing_rows, probe_non_empty
@@ -98,7 +97,7 @@ def test_trim_keeps_no_break_and_tab(spark):
 
 def test_multi_select_tokens(spark):
     df = spark.createDataFrame([("a",), ("b,",), ("",), (None,), ("   ",), (" x , y ,",)], "v string")
-    spec = {"d": DimensionSpec(multivalue_tokens("v", "nessuno"), "k", "label")}
+    spec = {"d": DimensionSpec("v", "k", "label", lambda c: multivalue_tokens(c, "nessuno"))}
     dim = build_dimensions(df, spec)["d"]
     got = [tuple(r) for r in dim.frame.orderBy("k").collect()]
     assert got == [(1, ""), (2, "a"), (3, "b"), (4, "nessuno"), (5, "x"), (6, "y")]
@@ -106,7 +105,7 @@ def test_multi_select_tokens(spark):
 
 def test_numeric_dimension_orders_as_numbers_and_null_last(spark):
     df = spark.createDataFrame([(2014,), (9,), (None,), (2014,), (100,)], "y int")
-    dim = build_dimensions(df, {"d": DimensionSpec(F.array("y"), "k", "y", numeric=True)})["d"]
+    dim = build_dimensions(df, {"d": DimensionSpec("y", "k", "y", numeric=True)})["d"]
     assert [tuple(r) for r in dim.frame.orderBy("k").collect()] == [(1, 9), (2, 100), (3, 2014), (4, None)]
 
 
