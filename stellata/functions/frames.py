@@ -64,3 +64,15 @@ def add_audit_columns(
 def trim_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Trim outer spaces of the chosen columns; the others pass through."""
     return df.withColumns({c: trim_text(c) for c in columns})
+
+
+def sort_rows(df: DataFrame, order: Iterable[tuple[str, bool]]) -> DataFrame:
+    """Sort by ``(column, ascending)`` pairs: ascending puts NULL last, descending first."""
+    return df.orderBy(
+        *[F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first() for c, asc in order]
+    )
+
+
+def limit_rows(df: DataFrame, n: int, order: Iterable[tuple[str, bool]]) -> DataFrame:
+    """The first ``n`` rows in a stated order; a report cap always names its order."""
+    return sort_rows(df, order).limit(n)

@@ -179,13 +179,15 @@ def land_extract(
     spark: SparkSession,
     path: str,
     table: str,
-    null_marker: str = "\u0000",
+    null_marker: str | None = None,
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a CSV extract with a header row and the declared schema.
 
-    Spark's CSV reader turns empty fields into NULL by default; a marker that
-    never occurs keeps blank text blank.
+    Without ``null_marker`` the file has no way to write NULL, so every empty
+    text field, quoted or not, is read as blank text ('') and the code 'NA'
+    stays text. With a marker, fields equal to it and unquoted empty fields
+    are NULL, and quoted empty fields stay blank.
     """
     declared = SCHEMAS[table]
     header = spark.read.option("header", True).csv(path).columns
@@ -197,14 +199,14 @@ def land_extract(
     as_read = T.StructType(
         [T.StructField(h, declared[r].dataType if r in declared.fieldNames() else S) for h, r in zip(header, renamed)]
     )
-    df = (
-        spark.read.schema(as_read)
-        .option("header", True)
-        .option("nullValue", null_marker)
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    return check_schema(df.toDF(*renamed), declared, table)
+    reader = spark.read.schema(as_read).option("header", True).option("emptyValue", "")
+    # A marker that never occurs stops Spark from reading any text as NULL.
+    reader = reader.option("nullValue", null_marker if null_marker is not None else "\u0000")
+    df = reader.csv(path).toDF(*renamed)
+    if null_marker is None:
+        text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+        df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in df.columns])
+    return check_schema(df, declared, table)
 
 
 class Landing:
