@@ -30,6 +30,7 @@ from stellata.operators.dimensions import (
     add_unknown_member,
     build_dimensions,
     multivalue_tokens,
+    spread_single_split,
 )
 from stellata.operators.facts import build_fact
 from stellata.operators.keys import dense_ids, materialize
@@ -152,13 +153,13 @@ def multi_select_dimensions(responses: DataFrame) -> dict[str, Dimension]:
 
 def code_expansion(responses: DataFrame, provinces: DataFrame, province_rows: int) -> DataFrame:
     """Trim place answers, turn province codes into names, keep each distinct row once."""
-    trimmed = trim_columns(responses.select(*CLEANSED_COLUMNS), PLACE_COLUMNS)
+    trimmed = trim_columns(spread_single_split(responses).select(*CLEANSED_COLUMNS), PLACE_COLUMNS)
     return expand_codes(trimmed, PLACE_COLUMNS, provinces, province_rows).select(*CLEANSED_COLUMNS).distinct()
 
 
 def place_validation(responses: DataFrame, provinces: DataFrame, province_rows: int) -> DataFrame:
     """Distinct ``(provincia, err)`` over both place answers, by name then by code."""
-    return validate_values(responses, PLACE_COLUMNS, provinces, province_rows)
+    return validate_values(spread_single_split(responses), PLACE_COLUMNS, provinces, province_rows)
 
 
 def province_dimension(validated: DataFrame, corrections: DataFrame) -> Dimension:
