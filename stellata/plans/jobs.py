@@ -443,3 +443,17 @@ def extract_landing_import(spark: SparkSession, folder: str) -> DataFrame:
     return builds.extract_landing_import(fresh_warehouse(spark), spark, folder)
 
 
+
+
+# ---------------------------------------------------------------- survey reporting
+
+
+def survey_province_regions(spark: SparkSession, folder: str) -> DataFrame:
+    lt, rows = _survey_inputs(spark, folder)
+    return survey.province_regions(_province_dim(lt, rows)[1], lt["provinces"], rows)
+
+
+def survey_witness_by_macro_area(spark: SparkSession, folder: str) -> DataFrame:
+    lt, rows = _survey_inputs(spark, folder)
+    star = survey.build_survey(lt["survey_responses"], lt["provinces"], rows, lt["place_corrections"], fact_ids=False)
+    return survey.witness_by_macro_area(star.fact, survey.with_unknown_members(star.dims), lt["provinces"], rows)

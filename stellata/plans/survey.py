@@ -303,3 +303,39 @@ def build_survey(
     places = place_keys(cleansed, dims[PROVINCE_DIMENSION], corrections)
     fact = fact_survey(cleansed, dims, places, with_ids=fact_ids, cleansed_is_stable=True)
     return SurveyStar(cleansed, validated, dims, place_rejects(validated, corrections), places, fact)
+
+
+def province_regions(provinces_dim: Dimension, provinces: DataFrame, province_rows: int) -> DataFrame:
+    """Survey province members with the region and macro-area of their official name.
+
+    Members that are no official name (a corrected value spelt otherwise, the
+    unknown member) keep NULL region and macro-area.
+    """
+    official = provinces.select(F.col("province_name").alias("provincia"), "region_name", "macro_area")
+    return provinces_dim.frame.join(sized_broadcast(official, province_rows), "provincia", "left").select(
+        provinces_dim.key, "provincia", "region_name", "macro_area"
+    )
+
+
+def witness_by_macro_area(
+    fact: DataFrame, dims: Mapping[str, Dimension], provinces: DataFrame, province_rows: int
+) -> DataFrame:
+    """Survey star rows per home macro-area and violence-witness answer.
+
+    ``dims`` must hold the unknown members, so a -1 key reads as its label.
+    The fact is reduced by a partial aggregate after two broadcast lookups.
+    """
+    places = dims[PROVINCE_DIMENSION]
+    areas = province_regions(places, provinces, province_rows).select(
+        F.col(places.key).alias("ids_provincia_domicilio"), "macro_area"
+    )
+    witness = dims["dim_vittima_o_testimone_di_violenza_in_azienda"]
+    answers = witness.frame.select(
+        F.col(witness.key).alias("ids_vittima_o_testimone_violenza"), F.col(witness.label).alias("violence_witness")
+    )
+    return (
+        fact.join(sized_broadcast(areas, places.rows), "ids_provincia_domicilio", "left")
+        .join(sized_broadcast(answers, witness.rows), "ids_vittima_o_testimone_violenza", "left")
+        .groupBy("macro_area", "violence_witness")
+        .agg(F.count(F.lit(1)).alias("responses"))
+    )
