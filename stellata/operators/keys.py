@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
+# Most rows one range partition numbers; bounds a task's sort at any scale.
 DEFAULT_ROWS_PER_PARTITION = 2_000_000
+# Up to this many rows an ordered numbering runs as one window task, which is
+# cheaper than sampling range boundaries.
+SINGLE_TASK_ROWS = 100_000
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
@@ -66,6 +70,9 @@ def dense_ids_counted(
     each time it is read (a file scan with broadcast joins, or a checkpoint);
     otherwise it is checkpointed first. At most ``rows_per_partition`` rows
     are numbered in one task; larger inputs are range-partitioned.
+    Up to ``SINGLE_TASK_ROWS`` ordered rows are numbered by one window task;
+    more are range-partitioned into at least the session's shuffle partitions
+    and at most ``rows_per_partition`` rows per partition.
     """
     columns = df.columns
     if stable:
@@ -74,13 +81,14 @@ def dense_ids_counted(
         base, n = materialize(df)
     if order:
         sort_cols = ascending_nulls_last(order)
-        if n <= rows_per_partition:
+        if n <= min(SINGLE_TASK_ROWS, rows_per_partition):
             # Bounded by the measured count: one task numbers them in order.
             numbered = base.select(
                 F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(key), *columns
             )
             return numbered, n
-        parts = -(-n // rows_per_partition)
+        shuffle_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(min(shuffle_parts, -(-n // 1000)), -(-n // rows_per_partition))
         base = base.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
     tagged = base.withColumns(
         {
