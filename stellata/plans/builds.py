@@ -10,6 +10,7 @@ never written by these jobs.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
@@ -34,21 +35,30 @@ COUNT_SCHEMA = T.StructType(
 
 
 def _written_counts(wh: Warehouse, layer: str, tables: Sequence[str]) -> DataFrame:
-    """Row counts of freshly written tables, as a small frame detached from them."""
-    rows = [(t, wh.read(layer, t).count()) for t in tables]
-    return wh.spark.createDataFrame(rows, COUNT_SCHEMA)
+    """Row counts of freshly written tables, as a small frame detached from them.
+
+    All counts run as one job; the result has one row per table.
+    """
+    found = {r["table_name"]: r["row_count"] for r in wh.row_counts([(layer, t) for t in tables]).collect()}
+    return wh.spark.createDataFrame([(t, found[t]) for t in tables], COUNT_SCHEMA)
 
 
 def _write_dims(wh: Warehouse, layer: str, dims: Mapping[str, Dimension]) -> list[str]:
-    for name, dim in dims.items():
-        wh.write(dim.frame, layer, name)
+    wh.write_many([(dim.frame, layer, name) for name, dim in dims.items()])
     return list(dims)
 
 
 def _check_keys_unique(wh: Warehouse, layer: str, tables: Mapping[str, str]) -> None:
-    for table, key in tables.items():
+    """Fail when any table holds a key twice; the checks run as concurrent jobs."""
+
+    def check(item: tuple[str, str]) -> None:
+        table, key = item
         assert_empty(check_unique(wh.read(layer, table), [key]), f"duplicate {key} in {table}")
 
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(check, item) for item in tables.items()]:
+            done.result()
+
 
 # ---------------------------------------------------------------- geography
 
@@ -58,9 +68,13 @@ def geography_seed_load(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFr
     layer = "geography_dwh"
     regions = geography.region_dimension(lt["calls_extract"], lt["provinces"])
     provinces = geography.province_region_dimension(lt["provinces"], regions, load_ts)
-    wh.write(geography.nation_seed(wh.spark).frame, layer, "dim_nazione")
-    wh.write(regions.frame, layer, "dim_regioni")
-    wh.write(provinces.frame, layer, "dim_provincia_regione")
+    wh.write_many(
+        [
+            (geography.nation_seed(wh.spark).frame, layer, "dim_nazione"),
+            (regions.frame, layer, "dim_regioni"),
+            (provinces.frame, layer, "dim_provincia_regione"),
+        ]
+    )
     return _written_counts(wh, layer, ["dim_nazione", "dim_regioni", "dim_provincia_regione"])
 
 
@@ -75,10 +89,14 @@ def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame
     dims = calls_plan.calls_dimensions(calls)
     regions = geography.region_dimension(calls, lt["provinces"])
     names = _write_dims(wh, layer, dims)
-    wh.write(geography.nation_seed(wh.spark).frame, layer, "dim_nazione")
-    wh.write(regions.frame, layer, "dim_regioni")
-    wh.write(calls_plan.fact_victims(calls, dims), layer, "fact_vittime")
-    wh.write(calls_plan.fact_calls_by_region(calls, regions, dims, load_ts), layer, "fact_chiamate")
+    wh.write_many(
+        [
+            (geography.nation_seed(wh.spark).frame, layer, "dim_nazione"),
+            (regions.frame, layer, "dim_regioni"),
+            (calls_plan.fact_victims(calls, dims), layer, "fact_vittime"),
+            (calls_plan.fact_calls_by_region(calls, regions, dims, load_ts), layer, "fact_chiamate"),
+        ]
+    )
     return _written_counts(wh, layer, [*names, "dim_nazione", "dim_regioni", "fact_vittime", "fact_chiamate"])
 
 
@@ -94,11 +112,15 @@ def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> D
     regions = geography.region_dimension(calls, lt["provinces"])
     provinces = geography.province_region_dimension(lt["provinces"], regions, load_ts)
     names = _write_dims(wh, layer, rdims)
-    wh.write(rep_plan.fact_crime_reports(reports, rdims, cdims, provinces), layer, "fact_denunce_delitti")
-    wh.write(
-        rep_plan.fact_crime_reports_by_region(reports, rdims, cdims, provinces, regions, load_ts),
-        layer,
-        "fact_denunce_regioni",
+    wh.write_many(
+        [
+            (rep_plan.fact_crime_reports(reports, rdims, cdims, provinces), layer, "fact_denunce_delitti"),
+            (
+                rep_plan.fact_crime_reports_by_region(reports, rdims, cdims, provinces, regions, load_ts),
+                layer,
+                "fact_denunce_regioni",
+            ),
+        ]
     )
     stored = wh.read(layer, "fact_denunce_delitti")
     by_region = wh.read(layer, "fact_denunce_regioni")
@@ -142,8 +164,12 @@ def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> Dat
     fact = conv_plan.fact_convictions(
         convictions, dims["dim_nazione"], dims["dim_tipo_reato"], dims["dim_sesso"], dims["dim_anno"]
     )
-    wh.write(fact, layer, "fact_condanne")
-    store_conviction_summary(wh, convictions, layer)
+    wh.write_many(
+        [
+            (fact, layer, "fact_condanne"),
+            (conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, ["tipo_di_reato"]),
+        ]
+    )
     wh.write(
         conv_plan.count_reconciliation(wh.read(layer, "fact_condanne"), convictions), layer, "conteggi_condanne"
     )
@@ -159,8 +185,7 @@ def stereotype_constellation_build(wh: Warehouse, lt: Landing, load_ts: datetime
     extracts = {f.extract: lt[f.extract] for f in opinions.OPINION_FACTS}
     dims = opinions.shared_dimensions(extracts["stereotype_acceptance"])
     names = _write_dims(wh, layer, dims)
-    for spec in opinions.OPINION_FACTS:
-        wh.write(opinions.build_opinion_fact(spec, extracts, dims), layer, spec.table)
+    wh.write_many([(opinions.build_opinion_fact(spec, extracts, dims), layer, spec.table) for spec in opinions.OPINION_FACTS])
     _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()})
     _check_keys_unique(wh, layer, {f.table: "ids" for f in opinions.OPINION_FACTS})
     stored = {n: Dimension(wh.read(layer, n), d.key, d.label, d.rows) for n, d in dims.items()}
@@ -195,13 +220,17 @@ def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime, corrections
     wh.rebuild_layer(layer)
     responses, provinces = lt["survey_responses"], lt["provinces"]
     star = survey.build_survey(responses, provinces, provinces.count(), corrections)
-    wh.write(star.cleansed, "survey_transform", "tt_sondaggio_pulito")
-    wh.write(star.validated, "survey_transform", "tt_provincia_validata")
-
     dims = survey.with_unknown_members(star.dims)
-    names = _write_dims(wh, layer, dims)
-    wh.write(star.rejects, layer, "et_dim_provincia")
-    wh.write(star.fact, layer, "fact_sondaggio")
+    wh.write_many(
+        [
+            (star.cleansed, "survey_transform", "tt_sondaggio_pulito"),
+            (star.validated, "survey_transform", "tt_provincia_validata"),
+            *[(dim.frame, layer, name) for name, dim in dims.items()],
+            (star.rejects, layer, "et_dim_provincia"),
+            (star.fact, layer, "fact_sondaggio"),
+        ]
+    )
+    names = list(dims)
 
     _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()})
     _check_keys_unique(wh, layer, {"fact_sondaggio": "ids_risposta"})

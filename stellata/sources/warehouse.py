@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,20 @@ class Warehouse:
         writer.saveAsTable(target)
         return target
 
+    def write_many(self, items: Sequence[tuple], threads: int = 4) -> list[str]:
+        """Full refresh of several independent tables, as concurrent Spark jobs.
+
+        ``items`` are ``(frame, layer, table)`` or ``(frame, layer, table,
+        partition_by)``. Small tables each cost mostly fixed job overhead;
+        submitting them together lets the scheduler overlap them. Any failure
+        is raised.
+        """
+        for item in items:
+            self.database(item[1])
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(items)))) as pool:
+            futures = [pool.submit(self.write, *item) for item in items]
+            return [f.result() for f in futures]
+
     def create_if_absent(self, df: DataFrame, layer: str, table: str) -> str:
         """Write ``df`` only when the table is missing; existing rows stay."""
         target = self.name(layer, table)
@@ -112,7 +127,7 @@ class Warehouse:
         )
 
     def row_counts(self, layer_tables: Sequence[tuple[str, str]]) -> DataFrame:
-        """Stack ``row_count`` for several written tables."""
+        """Stack ``row_count`` for several written tables (one job when collected)."""
         out = None
         for layer, table in layer_tables:
             one = self.row_count(layer, table)

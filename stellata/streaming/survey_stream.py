@@ -102,8 +102,9 @@ def new_rows(batch: DataFrame, wh: Warehouse, layer: str, table: str, columns: S
 
 
 def append_dated(wh: Warehouse, df: DataFrame, layer: str, table: str) -> None:
-    """Append rows partitioned by their submission date."""
+    """Append rows partitioned by their submission date, one file per date and batch."""
     dated = df.withColumn(DATE_COLUMN, F.to_date("submitted_at"))
+    dated = dated.repartition(F.col(DATE_COLUMN))
     if wh.exists(layer, table):
         wh.append(dated, layer, table)
     else:
