@@ -177,6 +177,23 @@ def build_dimensions(
     return out
 
 
+def without_label(total_label: str) -> Callable[[Column], Column]:
+    """A label rule that keeps a value unless it is ``total_label`` or NULL."""
+
+    def rule(c: Column) -> Column:
+        return F.when(c != F.lit(total_label), F.array(c)).otherwise(F.array().cast("array<string>"))
+
+    return rule
+
+
+def with_audit(dims: Mapping[str, Dimension], sources: Mapping[str, str], load_ts: datetime | None) -> dict[str, Dimension]:
+    """Stamp audit columns on the dimensions named in ``sources`` (name -> source tag)."""
+    return {
+        name: dim.with_frame(add_audit_columns(dim.frame, sources[name], load_ts)) if name in sources else dim
+        for name, dim in dims.items()
+    }
+
+
 def column_dimensions(df: DataFrame, columns: Mapping[str, tuple[str, str, str]]) -> dict[str, Dimension]:
     """Dimensions of the raw distinct values of single columns (NULL included).
 

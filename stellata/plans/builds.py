@@ -153,11 +153,9 @@ def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> Dat
     wh.rebuild_layer(layer)
     convictions, calls = lt["convictions_extract"], lt["calls_extract"]
     dims = {
-        "dim_tipo_reato": conv_plan.offence_dimension(convictions, load_ts),
+        **conv_plan.conviction_dimensions(convictions, load_ts),
         "dim_anno": conv_plan.year_dimension(calls, convictions, load_ts),
-        "dim_sesso": conv_plan.sex_dimension(convictions, load_ts),
         "dim_area": geography.macro_area_dimension(calls, load_ts),
-        "dim_eta_condannato": conv_plan.offender_age_dimension(convictions, load_ts),
         "dim_nazione": geography.nation_seed(wh.spark),
     }
     names = _write_dims(wh, layer, dims)

@@ -8,13 +8,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellata.operators.audit import control_total, grouped_total, reconcile_counts
-from stellata.operators.dimensions import Dimension, build_dimension, conformed_dimension, detail_dimension
+from stellata.operators.dimensions import (
+    Dimension,
+    DimensionSpec,
+    build_dimensions,
+    conformed_dimension,
+    with_audit,
+    without_label,
+)
 from stellata.operators.facts import build_fact
 from stellata.operators.lookups import Lookup
 
 
+# Audited dimensions of the convictions extract: name -> source tag stamped on them.
+AUDIT_SOURCES = {"dim_tipo_reato": "Landing", "dim_sesso": "ETL", "dim_eta_condannato": "ETL"}
+
+
+def conviction_dimensions(convictions: DataFrame, load_ts: datetime | None = None) -> dict[str, Dimension]:
+    """Offence (every value, NULL included), sex and offender age (without the
+    'Totale' subtotal and NULL), from one scan, with audit columns."""
+    specs = {
+        "dim_tipo_reato": DimensionSpec("offence_type", "ids_reato", "tipo_di_reato"),
+        "dim_sesso": DimensionSpec("sex", "ids_sesso", "sesso", without_label("Totale")),
+        "dim_eta_condannato": DimensionSpec(
+            "offender_age", "ids_eta_c", "eta_del_condannato_al_momento_del_reato", without_label("Totale")
+        ),
+    }
+    return with_audit(build_dimensions(convictions, specs), AUDIT_SOURCES, load_ts)
+
+
 def offence_dimension(convictions: DataFrame, load_ts: datetime | None = None) -> Dimension:
-    return build_dimension(convictions, "offence_type", "ids_reato", "tipo_di_reato", "Landing", load_ts)
+    return conviction_dimensions(convictions, load_ts)["dim_tipo_reato"]
 
 
 def year_dimension(calls: DataFrame, convictions: DataFrame, load_ts: datetime | None = None) -> Dimension:
@@ -25,13 +49,11 @@ def year_dimension(calls: DataFrame, convictions: DataFrame, load_ts: datetime |
 
 
 def sex_dimension(convictions: DataFrame, load_ts: datetime | None = None) -> Dimension:
-    return detail_dimension(convictions, "sex", "ids_sesso", "sesso", "Totale", "ETL", load_ts)
+    return conviction_dimensions(convictions, load_ts)["dim_sesso"]
 
 
 def offender_age_dimension(convictions: DataFrame, load_ts: datetime | None = None) -> Dimension:
-    return detail_dimension(
-        convictions, "offender_age", "ids_eta_c", "eta_del_condannato_al_momento_del_reato", "Totale", "ETL", load_ts
-    )
+    return conviction_dimensions(convictions, load_ts)["dim_eta_condannato"]
 
 
 def _lookups(offences: Dimension, sexes: Dimension, years: Dimension) -> list[Lookup]:

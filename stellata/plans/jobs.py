@@ -157,8 +157,8 @@ class _ConvictionInputs:
         self.convictions = lt["convictions_extract"]
         self.calls = lt["calls_extract"]
         ts = now()
-        self.offences = conv_plan.offence_dimension(self.convictions, ts)
-        self.sexes = conv_plan.sex_dimension(self.convictions, ts)
+        dims = conv_plan.conviction_dimensions(self.convictions, ts)
+        self.offences, self.sexes = dims["dim_tipo_reato"], dims["dim_sesso"]
         self.years = conv_plan.year_dimension(self.calls, self.convictions, ts)
 
     def national(self) -> DataFrame:

@@ -65,8 +65,8 @@ def fact_row_loss(lt: Landing) -> DataFrame:
     regions = geography.region_dimension(calls, lt["provinces"])
     provinces = geography.province_region_dimension(lt["provinces"], regions)
     rdims = rep_plan.reports_dimensions(reports)
-    offences = conv_plan.offence_dimension(convictions)
-    sexes = conv_plan.sex_dimension(convictions)
+    conviction_dims = conv_plan.conviction_dimensions(convictions)
+    offences, sexes = conviction_dims["dim_tipo_reato"], conviction_dims["dim_sesso"]
     years = conv_plan.year_dimension(calls, convictions)
     pairs: list[tuple[str, DataFrame, DataFrame]] = [
         ("fact_victims", calls, calls_plan.fact_victims(calls, cdims, with_ids=False)),
