@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellata.operators.audit import assert_empty, check_foreign_keys, check_unique
+from stellata.operators.audit import assert_empty, check_unique
 from stellata.operators.dimensions import Dimension
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan

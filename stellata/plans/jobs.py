@@ -12,7 +12,6 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stellata.operators.audit import probe_non_empty, table_counts
 from stellata.operators.keys import ensure_checkpoint_dir
