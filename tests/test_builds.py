@@ -83,3 +83,48 @@ def test_conviction_summary_is_split_by_offence(spark, tiny_dir, scratch_dir):
     non_null = [t for t in totals if t is not None]
     assert non_null == sorted(non_null, reverse=True)
     assert counts["conteggi_condanne"] == 2
+
+
+def _stacked_count(df, dimension: str) -> int:
+    return df.where(df.dimension == dimension).count()
+
+
+def test_build_counts_equal_the_per_query_jobs(spark, tiny_dir, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="counts_")
+    lt = jobs.open_landing(spark, tiny_dir)
+    geo = {r[0]: r[1] for r in builds.geography_seed_load(wh, lt, LOAD_TS).collect()}
+    assert geo == {
+        "dim_nazione": 2,
+        "dim_regioni": jobs.dim_region_whitelist(spark, tiny_dir).count(),
+        "dim_provincia_regione": jobs.dim_province_region(spark, tiny_dir).count(),
+    }
+    calls = {r[0]: r[1] for r in builds.calls_star_build(wh, lt, LOAD_TS).collect()}
+    stacked = jobs.calls_dimensions(spark, tiny_dir)
+    for name in ("dim_territorio", "dim_sesso", "dim_motivi_chiamata", "dim_anno"):
+        assert calls[name] == _stacked_count(stacked, name)
+    assert calls["fact_vittime"] == jobs.fact_victims(spark, tiny_dir).count()
+    assert calls["fact_chiamate"] == jobs.fact_calls_by_region(spark, tiny_dir).count()
+    reports = {r[0]: r[1] for r in builds.crime_reports_star_build(wh, lt, LOAD_TS).collect()}
+    stacked = jobs.reports_dimensions(spark, tiny_dir)
+    for name in ("dim_eta", "dim_indicatore", "dim_tipo_delitto"):
+        assert reports[name] == _stacked_count(stacked, name)
+    assert reports["fact_denunce_delitti"] == jobs.fact_crime_reports(spark, tiny_dir).count()
+    assert reports["fact_denunce_regioni"] == jobs.fact_crime_reports_by_region(spark, tiny_dir).count()
+    assert reports["conteggi_denunce"] == 2
+    assert reports["righe_mancanti_denunce"] == jobs.crime_reports_missing_rows(spark, tiny_dir).count()
+    opinions = {r[0]: r[1] for r in builds.stereotype_constellation_build(wh, lt, LOAD_TS).collect()}
+    stacked = jobs.opinion_shared_dimensions(spark, tiny_dir)
+    for name in ("dim_territorio", "dim_frequenza", "dim_sesso", "dim_time"):
+        assert opinions[name] == _stacked_count(stacked, name)
+    for name in ("fact_stereotype_acceptance", "fact_advice", "fact_perceived_prevalence"):
+        assert opinions[name] == getattr(jobs, name)(spark, tiny_dir).count()
+
+
+def test_landing_import_keeps_rows_and_columns(spark, tiny_dir, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="import_")
+    got = {r[0]: (r[1], r[2]) for r in builds.extract_landing_import(wh, spark, tiny_dir).collect()}
+    lt = jobs.open_landing(spark, tiny_dir)
+    for table, (n, cols) in got.items():
+        raw = spark.read.parquet(lt.path(table))
+        assert (n, cols) == (raw.count(), len(raw.columns))
+    assert wh.read("landing", "violence_causes").columns[5] == "possible_causes"
