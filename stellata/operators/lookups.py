@@ -3,7 +3,8 @@
 Each lookup projects its dimension to two uniquely named columns before the
 join, so many lookups against the same or reused frames never collide.
 Dimensions are broadcast only when their measured row count is bounded
-(``sizing.BROADCAST_MAX_ROWS``); larger ones are shuffled.
+(``sizing.BROADCAST_MAX_ROWS``); larger ones are joined by a salted shuffle,
+so one label holding a large share of the fact rows never fills one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stellata.functions.text import ColumnLike, col, split_values
 from stellata.operators.dimensions import UNKNOWN_KEY, Dimension
-from stellata.operators.sizing import BROADCAST_MAX_ROWS, sized_broadcast
+from stellata.operators.sizing import BROADCAST_MAX_ROWS
 
 Normaliser = Callable[[Column], Column]
 
@@ -43,7 +44,11 @@ class Lookup:
     null_safe: bool = False
 
 
-def _apply(df: DataFrame, lk: Lookup, idx: int, broadcast_limit: int) -> DataFrame:
+# Buckets a label is spread over when a dimension is too large to broadcast.
+SALT_BUCKETS = 16
+
+
+def _apply(df: DataFrame, lk: Lookup, idx: int, broadcast_limit: int, salt_buckets: int) -> DataFrame:
     label = lk.label or lk.dim.label
     lab, key = f"__lab{idx}", f"__key{idx}"
     right_label = F.col(label)
@@ -55,17 +60,33 @@ def _apply(df: DataFrame, lk: Lookup, idx: int, broadcast_limit: int) -> DataFra
         left_value = lk.normalise(left_value)
     cond = left_value.eqNullSafe(F.col(lab)) if lk.null_safe else left_value == F.col(lab)
     how = "inner" if lk.on_miss is None else "left"
-    joined = df.join(sized_broadcast(right, lk.dim.rows, broadcast_limit), cond, how)
     key_col = F.col(key) if lk.on_miss is None else F.coalesce(F.col(key), F.lit(lk.on_miss))
-    return joined.withColumn(lk.out, key_col.cast("long")).drop(lab, key)
+    if lk.dim.rows <= broadcast_limit:
+        joined = df.join(F.broadcast(right), cond, how)
+        return joined.withColumn(lk.out, key_col.cast("long")).drop(lab, key)
+    # Shuffle join: salt fact rows by a hash of the whole row and repeat each
+    # member once per salt, so a label held by many rows spreads over
+    # ``salt_buckets`` tasks instead of one.
+    left_salt, right_salt = f"__salt{idx}", f"__rsalt{idx}"
+    salted = df.withColumn(left_salt, F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets)))
+    repeated = right.withColumn(right_salt, F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<long>")))
+    joined = salted.join(repeated, cond & (F.col(left_salt) == F.col(right_salt)), how)
+    return joined.withColumn(lk.out, key_col.cast("long")).drop(lab, key, left_salt, right_salt)
 
 
 def apply_lookups(
-    df: DataFrame, lookups: Sequence[Lookup], broadcast_limit: int = BROADCAST_MAX_ROWS
+    df: DataFrame,
+    lookups: Sequence[Lookup],
+    broadcast_limit: int = BROADCAST_MAX_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Chain the lookups; each adds its ``out`` key column."""
+    """Chain the lookups; each adds its ``out`` key column.
+
+    A dimension within ``broadcast_limit`` rows is broadcast; a larger one is
+    joined by shuffle with salting (see ``SALT_BUCKETS``).
+    """
     for i, lk in enumerate(lookups):
-        df = _apply(df, lk, i, broadcast_limit)
+        df = _apply(df, lk, i, broadcast_limit, salt_buckets)
     return df
 
 

@@ -178,3 +178,16 @@ def test_conform_headers_and_collisions(spark):
     clash = spark.createDataFrame([(1, 2)], "`TIME_PERIOD` int, `time period` int")
     with pytest.raises(SchemaMismatch):
         conform_columns(clash, ["time_period"])
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_salted_shuffle_lookup_equals_broadcast_lookup(spark, null_safe):
+    dim = key_labels(spark.createDataFrame([("hot",), ("cold",), (None,)], "label string"), "k", "label")
+    # one label holds most of the rows, as a skewed answer would
+    rows = [("hot", i) for i in range(400)] + [("cold", 1), ("other", 2), (None, 3), ("hot", 0)]
+    facts = spark.createDataFrame(rows, "v string, n int")
+    for on_miss in (None, -1):
+        lk = [Lookup("v", dim, "k", on_miss=on_miss, null_safe=null_safe)]
+        broadcast = sorted(tuple(r) for r in apply_lookups(facts, lk).select("n", "k").collect())
+        salted = sorted(tuple(r) for r in apply_lookups(facts, lk, broadcast_limit=0, salt_buckets=4).select("n", "k").collect())
+        assert salted == broadcast
