@@ -48,6 +48,20 @@ def _write_dims(wh: Warehouse, layer: str, dims: Mapping[str, Dimension]) -> lis
     return list(dims)
 
 
+def _regions(lt: Landing) -> Dimension:
+    return lt.shared("regions", lambda: geography.region_dimension(lt["calls_extract"], lt["provinces"]))
+
+
+def _province_regions(lt: Landing, load_ts: datetime) -> Dimension:
+    return lt.shared(
+        ("provinces", load_ts), lambda: geography.province_region_dimension(lt["provinces"], _regions(lt), load_ts)
+    )
+
+
+def _calls_dims(lt: Landing) -> dict[str, Dimension]:
+    return lt.shared("calls_dims", lambda: calls_plan.calls_dimensions(lt["calls_extract"]))
+
+
 def _check_keys_unique(wh: Warehouse, layer: str, tables: Mapping[str, str]) -> None:
     """Fail when any table holds a key twice; the checks run as concurrent jobs."""
 
@@ -66,8 +80,8 @@ def _check_keys_unique(wh: Warehouse, layer: str, tables: Mapping[str, str]) ->
 def geography_seed_load(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
     """Nation seed, region dimension and province hierarchy; seeds overwrite."""
     layer = "geography_dwh"
-    regions = geography.region_dimension(lt["calls_extract"], lt["provinces"])
-    provinces = geography.province_region_dimension(lt["provinces"], regions, load_ts)
+    regions = _regions(lt)
+    provinces = _province_regions(lt, load_ts)
     wh.write_many(
         [
             (geography.nation_seed(wh.spark).frame, layer, "dim_nazione"),
@@ -86,8 +100,8 @@ def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame
     wh.rebuild_layer("calls_transform")
     wh.rebuild_layer(layer)
     calls = lt["calls_extract"]
-    dims = calls_plan.calls_dimensions(calls)
-    regions = geography.region_dimension(calls, lt["provinces"])
+    dims = _calls_dims(lt)
+    regions = _regions(lt)
     names = _write_dims(wh, layer, dims)
     wh.write_many(
         [
@@ -108,9 +122,9 @@ def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> D
     wh.rebuild_layer(layer)
     reports, calls = lt["reports_extract"], lt["calls_extract"]
     rdims = rep_plan.reports_dimensions(reports)
-    cdims = calls_plan.calls_dimensions(calls)
-    regions = geography.region_dimension(calls, lt["provinces"])
-    provinces = geography.province_region_dimension(lt["provinces"], regions, load_ts)
+    cdims = _calls_dims(lt)
+    regions = _regions(lt)
+    provinces = _province_regions(lt, load_ts)
     names = _write_dims(wh, layer, rdims)
     wh.write_many(
         [

@@ -210,12 +210,23 @@ def land_extract(
 
 
 class Landing:
-    """Landing tables of one folder: ``<folder>/<table>.parquet``, read lazily."""
+    """Landing tables of one folder: ``<folder>/<table>.parquet``, read lazily.
+
+    ``shared`` keeps results derived from these tables (such as dimensions
+    used by several subjects) so one run builds each of them once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self._frames: dict[str, DataFrame] = {}
+        self._shared: dict[object, object] = {}
+
+    def shared(self, key: object, build):
+        """The value built by ``build()`` for ``key``, built on first use only."""
+        if key not in self._shared:
+            self._shared[key] = build()
+        return self._shared[key]
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
