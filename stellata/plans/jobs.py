@@ -46,17 +46,20 @@ def now() -> datetime:
 
 
 def dim_region_whitelist(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions present in the calls extract under an official region name, keyed in name order."""
     lt = open_landing(spark, folder)
     return geography.region_dimension(lt["calls_extract"], lt["provinces"]).frame
 
 
 def dim_province_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Every official province with its code and the key of its region, looked up by region name."""
     lt = open_landing(spark, folder)
     regions = geography.region_dimension(lt["calls_extract"], lt["provinces"])
     return geography.province_region_dimension(lt["provinces"], regions, now()).frame
 
 
 def dim_macro_area(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed macro-areas present in the calls extract, with audit columns."""
     lt = open_landing(spark, folder)
     return geography.macro_area_dimension(lt["calls_extract"], now()).frame
 
@@ -65,17 +68,20 @@ def dim_macro_area(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calls_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Territory, sex, call-reason and year dimensions of the calls extract, stacked."""
     lt = open_landing(spark, folder)
     return survey.stack_dimensions(calls_plan.calls_dimensions(lt["calls_extract"]))
 
 
 def fact_victims(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls fact over every territorial level: four keys and the number of calls."""
     lt = open_landing(spark, folder)
     calls = lt["calls_extract"]
     return calls_plan.fact_victims(calls, calls_plan.calls_dimensions(calls))
 
 
 def fact_calls_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls fact at region level only, with audit columns."""
     lt = open_landing(spark, folder)
     calls = lt["calls_extract"]
     regions = geography.region_dimension(calls, lt["provinces"])
@@ -105,15 +111,18 @@ class _ReportsInputs:
 
 
 def reports_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Age, indicator and offence dimensions of the police-report extract, stacked."""
     lt = open_landing(spark, folder)
     return survey.stack_dimensions(rep_plan.reports_dimensions(lt["reports_extract"]))
 
 
 def reports_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Police-report rows without any spelling of the sex subtotal, blank or missing sex."""
     return rep_plan.detail_rows(open_landing(spark, folder)["reports_extract"])
 
 
 def territory_to_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Police-report rows with the key of their region, province names matched first."""
     lt = open_landing(spark, folder)
     regions = geography.region_dimension(lt["calls_extract"], lt["provinces"])
     provinces = geography.province_region_dimension(lt["provinces"], regions, now())
@@ -121,28 +130,34 @@ def territory_to_region(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_crime_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Police-report fact of province rows, keyed to their region through the province mapping."""
     return _ReportsInputs(spark, folder).stored()
 
 
 def fact_crime_reports_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Region-level police-report fact with loose territory and sex matching and audit columns."""
     return _ReportsInputs(spark, folder).by_region()
 
 
 def reports_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows of the report extract beside the rows of the region-level fact."""
     inputs = _ReportsInputs(spark, folder)
     return rep_plan.count_reconciliation(inputs.reports, inputs.by_region())
 
 
 def crime_reports_missing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 200 region-level report rows that the stored report fact lacks."""
     inputs = _ReportsInputs(spark, folder)
     return rep_plan.reports_missing_rows(inputs.by_region(), inputs.stored())
 
 
 def fact_non_empty_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """One row when the region-level report fact holds any row."""
     return probe_non_empty(_ReportsInputs(spark, folder).by_region())
 
 
 def reports_duplicate_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Report label combinations held by several rows, and how many values they carry."""
     return rep_plan.duplicate_cells(open_landing(spark, folder)["reports_extract"])
 
 
@@ -167,37 +182,45 @@ class _ConvictionInputs:
 
 
 def dim_offence_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Offence types of the convictions extract, keyed in label order, with audit columns."""
     return conv_plan.offence_dimension(open_landing(spark, folder)["convictions_extract"], now()).frame
 
 
 def dim_year_conformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Years of the calls and convictions extracts together, keyed in year order."""
     lt = open_landing(spark, folder)
     return conv_plan.year_dimension(lt["calls_extract"], lt["convictions_extract"], now()).frame
 
 
 def dim_conviction_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Sexes of the convictions extract without the subtotal, with audit columns."""
     return conv_plan.sex_dimension(open_landing(spark, folder)["convictions_extract"], now()).frame
 
 
 def dim_offender_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Offender ages of the convictions extract without the subtotal, with audit columns."""
     return conv_plan.offender_age_dimension(open_landing(spark, folder)["convictions_extract"], now()).frame
 
 
 def fact_convictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Convictions fact for the country and abroad, without the sex subtotal."""
     return _ConvictionInputs(spark, folder).national()
 
 
 def fact_convictions_all_territories(spark: SparkSession, folder: str) -> DataFrame:
+    """Convictions fact over every territory, without territory key or sex subtotal."""
     c = _ConvictionInputs(spark, folder)
     return conv_plan.fact_convictions_all_territories(c.convictions, c.offences, c.sexes, c.years)
 
 
 def convictions_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the national convictions fact beside landing rows without the sex subtotal."""
     c = _ConvictionInputs(spark, folder)
     return conv_plan.count_reconciliation(c.national(), c.convictions)
 
 
 def national_convictions_control_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of all convictions recorded for the whole country."""
     return conv_plan.national_control_total(open_landing(spark, folder)["convictions_extract"])
 
 
@@ -219,11 +242,13 @@ def _opinion_extracts(lt: Landing) -> dict[str, DataFrame]:
 
 
 def opinion_shared_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dimensions shared by the opinion facts, from the stereotype extract."""
     lt = open_landing(spark, folder)
     return survey.stack_dimensions(opinions.shared_dimensions(lt["stereotype_acceptance"]))
 
 
 def opinion_header_conform(spark: SparkSession, folder: str) -> DataFrame:
+    """The causes extract under the column names shared by all opinion extracts."""
     return opinions.conform_causes(open_landing(spark, folder)["violence_causes"])
 
 
@@ -234,34 +259,42 @@ def _opinion_fact(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def fact_stereotype_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of agreement with gender-role stereotypes."""
     return _opinion_fact(spark, folder, "fact_stereotype_acceptance")
 
 
 def fact_partner_violence_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of how acceptable behaviours in a couple are judged."""
     return _opinion_fact(spark, folder, "fact_partner_violence_acceptance")
 
 
 def fact_advice(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of the advice people would give to a woman in a violent relationship."""
     return _opinion_fact(spark, folder, "fact_advice")
 
 
 def fact_perceived_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of the perceived causes of violence in a couple."""
     return _opinion_fact(spark, folder, "fact_perceived_causes")
 
 
 def fact_traditional_role_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of agreement with traditional gender-role statements."""
     return _opinion_fact(spark, folder, "fact_traditional_role_opinions")
 
 
 def fact_sexual_violence_opinions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of agreement with statements about sexual violence."""
     return _opinion_fact(spark, folder, "fact_sexual_violence_opinions")
 
 
 def fact_perceived_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact of how widespread people think violence in a couple is."""
     return _opinion_fact(spark, folder, "fact_perceived_prevalence")
 
 
 def opinion_fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys of the seven opinion facts that are missing from the shared dimensions."""
     lt = open_landing(spark, folder)
     dims = opinions.shared_dimensions(lt["stereotype_acceptance"])
     extracts = _opinion_extracts(lt)
@@ -278,6 +311,7 @@ def _survey_inputs(spark: SparkSession, folder: str) -> tuple[Landing, int]:
 
 
 def survey_answer_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The six single-choice answer dimensions, raw distinct answers keyed in label order."""
     lt = open_landing(spark, folder)
     return survey.stack_dimensions(survey.answer_dimensions(lt["survey_responses"]))
 
@@ -290,22 +324,27 @@ def _dim(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def dim_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure dimension: trimmed answers with blanks merged into one label."""
     return _dim(spark, folder, "dim_durata_lavoro_in_azienda")
 
 
 def dim_policy_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """Anti-discrimination policy dimension: trimmed answers with blanks merged."""
     return _dim(spark, folder, "dim_presenza_regolamenti_antidiscriminazione")
 
 
 def dim_discrimination_types(spark: SparkSession, folder: str) -> DataFrame:
+    """One member per distinct discrimination type named in the multi-select answer."""
     return _dim(spark, folder, "dim_tipo_discriminazione")
 
 
 def dim_violence_types(spark: SparkSession, folder: str) -> DataFrame:
+    """One member per distinct violence type named in the multi-select answer."""
     return _dim(spark, folder, "dim_tipo_violenza")
 
 
 def place_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Both place answers, folded and checked against official names, then codes."""
     lt, rows = _survey_inputs(spark, folder)
     return survey.place_validation(lt["survey_responses"], lt["provinces"], rows)
 
@@ -316,28 +355,33 @@ def _province_dim(lt: Landing, rows: int):
 
 
 def dim_survey_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid province names and corrected invalid ones, keyed in name order, plus -1."""
     lt, rows = _survey_inputs(spark, folder)
     return _province_dim(lt, rows)[1].frame
 
 
 def place_reject_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One message per invalid place value that no hand correction fixes."""
     lt, rows = _survey_inputs(spark, folder)
     validated = survey.place_validation(lt["survey_responses"], lt["provinces"], rows)
     return survey.place_rejects(validated, lt["place_corrections"])
 
 
 def survey_code_expansion(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses with trimmed places and codes replaced by names, each distinct row once."""
     lt, rows = _survey_inputs(spark, folder)
     return survey.code_expansion(lt["survey_responses"], lt["provinces"], rows)
 
 
 def survey_place_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Province key of every cleansed place answer: direct, through a correction, else -1."""
     lt, rows = _survey_inputs(spark, folder)
     cleansed = survey.code_expansion(lt["survey_responses"], lt["provinces"], rows)
     return survey.place_keys(cleansed, _province_dim(lt, rows)[1], lt["place_corrections"])
 
 
 def response_row_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleansed responses with ids 1..n in the order of all their columns."""
     lt, rows = _survey_inputs(spark, folder)
     return survey.response_row_ids(survey.code_expansion(lt["survey_responses"], lt["provinces"], rows))
 
@@ -348,15 +392,18 @@ def _star(spark: SparkSession, folder: str, fact_ids: bool = True) -> survey.Sur
 
 
 def fact_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Factless survey fact: one row per cleansed response with its 12 answer keys."""
     return _star(spark, folder).fact
 
 
 def survey_fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey fact keys missing from the dimensions they were looked up in."""
     star = _star(spark, folder, fact_ids=False)
     return survey.fact_orphan_keys(star.fact, star.dims)
 
 
 def dims_with_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
+    """All survey dimensions, each with a -1 member."""
     lt, rows = _survey_inputs(spark, folder)
     dims = survey.survey_dimensions(lt["survey_responses"])
     dims[survey.PROVINCE_DIMENSION] = _province_dim(lt, rows)[1]
@@ -364,14 +411,17 @@ def dims_with_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension_label_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey dimension members whose labels differ only in case or outer spaces."""
     return survey.label_collisions(dims_with_unknown_member(spark, folder))
 
 
 def corrections_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand corrections whose lower-cased original occurs more than once."""
     return survey.corrections_conflicts(open_landing(spark, folder)["place_corrections"])
 
 
 def multiselect_answer_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridge from each raw multi-select answer to the keys of its tokens."""
     responses = open_landing(spark, folder)["survey_responses"]
     return survey.multiselect_answer_tokens(responses, survey.multi_select_dimensions(responses))
 
@@ -380,20 +430,24 @@ def multiselect_answer_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of all landing tables in one row."""
     lt = open_landing(spark, folder)
     return table_counts(spark, {t: lt[t] for t in LANDING_TABLES})
 
 
 def extract_member_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value of every text column of the statistical extracts, with its rows."""
     lt = open_landing(spark, folder)
     return profiling.member_profile({t: lt[t] for t in ("calls_extract", "reports_extract", "convictions_extract")})
 
 
 def answer_member_count_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct answers per questionnaire column."""
     return profiling.distinct_estimates(open_landing(spark, folder)["survey_responses"])
 
 
 def fact_build_row_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing, kept and dropped rows of every strict fact build."""
     return profiling.fact_row_loss(open_landing(spark, folder))
 
 
@@ -408,34 +462,42 @@ def _build(spark: SparkSession, folder: str, job: str) -> DataFrame:
 
 
 def geography_seed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nation seed, region dimension and province hierarchy."""
     return _build(spark, folder, "geography_seed_load")
 
 
 def calls_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the calls star: dimensions, both calls facts, nation and region lookups."""
     return _build(spark, folder, "calls_star_build")
 
 
 def crime_reports_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the police-report star and its reconciliation tables."""
     return _build(spark, folder, "crime_reports_star_build")
 
 
 def convictions_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the convictions star, the per-offence summary and the count check."""
     return _build(spark, folder, "convictions_star_build")
 
 
 def stereotype_constellation_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the opinion layer: four shared dimensions and seven facts, checked."""
     return _build(spark, folder, "stereotype_constellation_build")
 
 
 def survey_star_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the checked survey star, keeping the hand corrections table."""
     return _build(spark, folder, "survey_star_build")
 
 
 def warehouse_refresh_entry(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh every subject in order and report the tables written."""
     return _build(spark, folder, "warehouse_refresh")
 
 
 def extract_landing_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract into the landing layer with its declared schema."""
     from stellata.plans import builds
 
     open_landing(spark, folder)
@@ -448,11 +510,13 @@ def extract_landing_import(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def survey_province_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey province members with the region and macro-area of their official name."""
     lt, rows = _survey_inputs(spark, folder)
     return survey.province_regions(_province_dim(lt, rows)[1], lt["provinces"], rows)
 
 
 def survey_witness_by_macro_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey star rows per home macro-area and violence-witness answer."""
     lt, rows = _survey_inputs(spark, folder)
     star = survey.build_survey(lt["survey_responses"], lt["provinces"], rows, lt["place_corrections"], fact_ids=False)
     return survey.witness_by_macro_area(star.fact, survey.with_unknown_members(star.dims), lt["provinces"], rows)
