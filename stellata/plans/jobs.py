@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stellata.operators.audit import probe_non_empty, table_counts
+from stellata.operators.dimensions import stack_dimensions
 from stellata.operators.keys import ensure_checkpoint_dir
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
@@ -70,7 +71,7 @@ def dim_macro_area(spark: SparkSession, folder: str) -> DataFrame:
 def calls_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Territory, sex, call-reason and year dimensions of the calls extract, stacked."""
     lt = open_landing(spark, folder)
-    return survey.stack_dimensions(calls_plan.calls_dimensions(lt["calls_extract"]))
+    return stack_dimensions(calls_plan.calls_dimensions(lt["calls_extract"]))
 
 
 def fact_victims(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +114,7 @@ class _ReportsInputs:
 def reports_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Age, indicator and offence dimensions of the police-report extract, stacked."""
     lt = open_landing(spark, folder)
-    return survey.stack_dimensions(rep_plan.reports_dimensions(lt["reports_extract"]))
+    return stack_dimensions(rep_plan.reports_dimensions(lt["reports_extract"]))
 
 
 def reports_detail_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,7 +245,7 @@ def _opinion_extracts(lt: Landing) -> dict[str, DataFrame]:
 def opinion_shared_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The four dimensions shared by the opinion facts, from the stereotype extract."""
     lt = open_landing(spark, folder)
-    return survey.stack_dimensions(opinions.shared_dimensions(lt["stereotype_acceptance"]))
+    return stack_dimensions(opinions.shared_dimensions(lt["stereotype_acceptance"]))
 
 
 def opinion_header_conform(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +314,7 @@ def _survey_inputs(spark: SparkSession, folder: str) -> tuple[Landing, int]:
 def survey_answer_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """The six single-choice answer dimensions, raw distinct answers keyed in label order."""
     lt = open_landing(spark, folder)
-    return survey.stack_dimensions(survey.answer_dimensions(lt["survey_responses"]))
+    return stack_dimensions(survey.answer_dimensions(lt["survey_responses"]))
 
 
 def _dim(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -407,7 +408,7 @@ def dims_with_unknown_member(spark: SparkSession, folder: str) -> DataFrame:
     lt, rows = _survey_inputs(spark, folder)
     dims = survey.survey_dimensions(lt["survey_responses"])
     dims[survey.PROVINCE_DIMENSION] = _province_dim(lt, rows)[1]
-    return survey.stack_dimensions(survey.with_unknown_members(dims))
+    return stack_dimensions(survey.with_unknown_members(dims))
 
 
 def dimension_label_collisions(spark: SparkSession, folder: str) -> DataFrame:

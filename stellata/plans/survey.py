@@ -211,19 +211,6 @@ def with_unknown_members(dims: Mapping[str, Dimension]) -> dict[str, Dimension]:
     return out
 
 
-def stack_dimensions(dims: Mapping[str, Dimension]) -> DataFrame:
-    """All members of several dimensions as ``(dimension, member_key, label)``."""
-    out = None
-    for name, dim in dims.items():
-        part = dim.frame.select(
-            F.lit(name).alias("dimension"),
-            F.col(dim.key).cast("long").alias("member_key"),
-            F.col(dim.label).cast("string").alias("label"),
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 def fact_orphan_keys(fact: DataFrame, dims: Mapping[str, Dimension]) -> DataFrame:
     """Fact keys absent from the dimension they were looked up in."""
     checks = [(k, dims[d].frame, dims[d].key) for k, (_, d) in FACT_KEYS.items()]
