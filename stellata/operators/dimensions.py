@@ -148,7 +148,9 @@ def build_dimensions(
     numbered by one window partitioned by dimension, then checkpointed.
     A larger dimension is numbered with range partitioning instead.
     """
-    stacked, _ = materialize(stacked_labels(df, specs))
+    # The labels derive from distinct raw values already written by
+    # stacked_labels, so reading them twice costs no second scan of ``df``.
+    stacked = stacked_labels(df, specs)
     sizes = {r["dimension"]: r["n"] for r in stacked.groupBy("dimension").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = [F.col("sort_number").asc_nulls_last(), F.col("label").asc_nulls_last()]
     small = [name for name in specs if sizes.get(name, 0) <= rows_per_partition]
