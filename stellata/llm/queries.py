@@ -15,6 +15,7 @@ from stellata.llm.mixing import mixed_sizes
 from stellata.llm.personal_data import personal_data_report
 from stellata.llm.quality import grade_documents, ratings_of, train
 from stellata.llm.secrets import credential_report
+from stellata.llm.suffixes import passage_report
 from stellata.llm.tiling import benchmark_overlaps
 
 
@@ -62,3 +63,8 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), size=4)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 50-byte passages that an earlier one has."""
+    return passage_report(table(spark, folder, "documents"))
