@@ -10,6 +10,7 @@ full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,12 @@ CHANCE = 2.0 ** -(MANTISSA + 1)
 EMPTY = 0xFFFF
 # An estimate may fall short by this many standard errors before a pair is dismissed.
 MARGIN = 6
+# Times that each band chooses a member to compare the others with.
+TURNS = 1
+# Bits of each register that are compared while joining, to tell most unlike pairs apart.
+DIGEST_BITS = 2
+# Ids of texts to read again are broadcast up to this number.
+BROADCAST_IDS = 1_000_000
 
 
 def sketch(distinct: np.ndarray) -> np.ndarray:
@@ -44,6 +51,11 @@ def sketch(distinct: np.ndarray) -> np.ndarray:
     return np.where(filled, ((52 - exponent).clip(0, 62).astype(np.uint64) << np.uint64(MANTISSA)) | mantissa, EMPTY).astype(np.uint16)
 
 
+def _digest(registers: np.ndarray) -> np.ndarray:
+    low = ((registers[:, None] >> np.arange(DIGEST_BITS, dtype=np.uint16)) & 1).astype(np.uint8)
+    return np.packbits(np.where(registers[:, None] == EMPTY, 0, low)).view(np.int64)
+
+
 def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Estimated similarity of pairs of sketches, and its standard error at similarity 0.8 or so."""
     filled = (a != EMPTY) | (b != EMPTY)
@@ -61,12 +73,12 @@ def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     """Size, identity (two sums over the set), bands and registers of each text's set."""
-    names = ["doc_id", "n_shingles", "k1", "k2", "bands", "registers"]
+    names = ["doc_id", "n_shingles", "k1", "k2", "bands", "digest", "registers"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(32)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             for members in _sets(batch["text"], size):
                 registers = sketch(members)
                 rows = registers.reshape(BANDS, ROWS).astype(np.uint64)
@@ -75,13 +87,13 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
                     keys = mix(keys + rows[:, i])
                 keys = keys[(rows != EMPTY).any(1)]
                 sums = members.sum(dtype=np.uint64), mix(members ^ np.uint64(1)).sum(dtype=np.uint64)
-                for column, value in zip(columns, (len(members), *(int(s.astype(np.int64)) for s in sums), keys.view(np.int64), registers.tobytes()), strict=True):
+                for column, value in zip(columns, (len(members), *(int(s.astype(np.int64)) for s in sums), keys.view(np.int64), _digest(registers), registers.tobytes()), strict=True):
                     column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, n_shingles long, k1 long, k2 long, bands array<long>, registers binary")
+    return docs.select("doc_id", "text").mapInArrow(work, f"doc_id {kind}, n_shingles long, k1 long, k2 long, bands array<long>, digest array<long>, registers binary")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -111,13 +123,24 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scrat
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+    wanted = scratch.keep(wanted)
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted.hint("shuffle_hash")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
     sets = scratch.keep(texts.mapInArrow(work, f"doc_id {kind}, members array<long>"))
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return scratch.keep(both.filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
 
 
+def _alike(percent: int) -> Column:
+    """Whether sizes and digests of a pair allow the wanted similarity; quick enough to ask while joining."""
+    unlike = 1 - percent / 100
+    # The expected number of different bits at that similarity, and six standard deviations.
+    most = BUCKETS * unlike + 6 * math.sqrt(BUCKETS * (1.5 * unlike - unlike**2))
+    different = sum(F.bit_count(F.get("digest", F.lit(i)).bitwiseXOR(F.get("other_digest", F.lit(i)))) for i in range(BUCKETS * DIGEST_BITS // 64))
+    return (100 * F.least("n_shingles", "other_n") >= percent * F.greatest("n_shingles", "other_n")) & (different <= most)
+
+
 def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -132,10 +155,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts have none and link with nothing. ``doc_id`` must be unique and not
     NULL; other columns are ignored.
 
-    Equal sets are one node. In each band, every member is first compared with
-    the smallest only. That joins a group of near copies of any size with
-    one comparison each. Members that stay apart from the smallest are then
-    compared with all others of the band that are not yet in their group.
+    Equal sets are one node. A band is settled by a few turns: all members that
+    are not yet in the group of one chosen member are compared with it, which
+    joins a group of near copies of any size with one comparison each. Members
+    that then still stand apart from the band's largest group are compared
+    with all others of the band that are not in their group.
     """
     scratch = Scratch(docs.sparkSession)
     sketches = scratch.keep(_sketched(docs, size))
@@ -144,24 +168,31 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     own = scratch.keep(sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi"))
 
     members = own.select("doc_id", F.explode("bands").alias("band"))
-    first = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    shared = scratch.keep(members.join(first, "band"))
-    direct = shared.filter("doc_id <> first").select(*_ordered(F.col("first"), F.col("doc_id"))).distinct()
-    compared = scratch.keep(_likely(direct, own, percent))
-    links = _confirmed(compared, docs, size, percent, scratch)
-    groups = scratch.keep(connected(links, scratch))
-
-    def grouped(frame: DataFrame, node: str, group: str) -> DataFrame:
-        joined = frame.join(groups.toDF(node, "__group"), node, "left")
-        return joined.withColumn(group, F.coalesce("__group", node)).drop("__group")
-
-    placed = scratch.keep(grouped(grouped(shared, "doc_id", "group"), "first", "first_group"))
-    apart = placed.filter("group <> first_group").select("band", F.col("doc_id").alias("other"), F.col("group").alias("other_group"))
-    rest = placed.join(apart, "band").filter("group <> other_group").select(*_ordered(F.col("doc_id"), F.col("other"))).distinct()
-    rest = scratch.keep(_likely(rest.join(compared, ["a", "b"], "left_anti"), own, percent))
-    if not rest.isEmpty():
-        more = _confirmed(rest, docs, size, percent, scratch)
-        groups = scratch.keep(connected(links.unionAll(more), scratch))
+    traits = own.select("doc_id", "n_shingles", "digest")
+    several = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
+    placed = scratch.keep(members.join(several, "band").withColumn("grp", F.col("doc_id")))
+    apart, links, compared, groups = placed, None, None, None
+    for turn in range(TURNS + 1):
+        pick = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "grp"))
+        chosen = apart.groupBy("band").agg(pick.alias("c")).select("band", "c.doc_id", "c.grp") if turn < TURNS else apart.select("band", "doc_id", "grp")
+        theirs = chosen.toDF("band", "other", "other_grp").join(traits.toDF("other", "other_n", "other_digest"), "other")
+        met = placed.join(traits, "doc_id").join(theirs, "band").filter("grp <> other_grp").filter(_alike(percent))
+        pairs = met.select(*_ordered(F.col("doc_id"), F.col("other"))).distinct()
+        pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
+        likely = scratch.keep(_likely(pairs, own, percent))
+        if not likely.isEmpty():
+            found = _confirmed(likely, docs, size, percent, scratch)
+            links = found if links is None else links.unionAll(found)
+            groups = scratch.keep(connected(links, scratch))
+            renamed = groups.toDF("doc_id", "new")
+            placed = scratch.keep(placed.join(renamed, "doc_id", "left").select("doc_id", "band", F.coalesce("new", "doc_id").alias("grp")))
+        compared = likely if compared is None else compared.unionAll(likely)
+        largest = placed.groupBy("band", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max(F.struct("n", "grp")).alias("most"))
+        apart = scratch.keep(placed.join(largest, "band").filter("grp <> most.grp").select("doc_id", "band", "grp"))
+        if apart.isEmpty():
+            break
+    if groups is None:
+        groups = nodes.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
 
     by_node = sketches.join(nodes, same, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     whole = by_node.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
