@@ -96,6 +96,9 @@ def dense_ids_counted(
             "__pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)),
         }
     )
+    if order:
+        # Range bounds are sampled afresh each time; counts and ids must come from the same ranges.
+        tagged, _ = materialize(tagged)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

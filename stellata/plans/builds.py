@@ -25,6 +25,7 @@ from stellata.plans import convictions as conv_plan
 from stellata.plans import geography, opinions, survey
 from stellata.plans import reports as rep_plan
 from stellata.sources.extracts import EXTRACTS, Landing, read_extract
+from stellata.sources.scratch import path_exists
 from stellata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -223,7 +224,7 @@ def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime, corrections
     spark = wh.spark
     seed = corrections_seed
     if seed is None:
-        seed = lt["place_corrections"] if _has_table(lt, "place_corrections") else spark.createDataFrame([], CORRECTIONS_SCHEMA)
+        seed = lt["place_corrections"] if path_exists(spark, lt.path("place_corrections")) else spark.createDataFrame([], CORRECTIONS_SCHEMA)
     wh.create_if_absent(seed, "survey_manual", CORRECTIONS_TABLE)
     corrections = wh.read("survey_manual", CORRECTIONS_TABLE)
 
@@ -253,14 +254,6 @@ def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime, corrections
     return _written_counts(wh, layer, [*names, "et_dim_provincia", "fact_sondaggio"])
 
 
-def _has_table(lt: Landing, table: str) -> bool:
-    try:
-        lt[table]
-    except Exception:  # a missing or unreadable input counts as absent
-        return False
-    return True
-
-
 # ---------------------------------------------------------------- refresh and landing
 
 

@@ -25,6 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("No shared folder for intermediate data: set spark.checkpoint.dir")
 
 
+def path_exists(spark: SparkSession, name: str) -> bool:
+    """Whether a file or folder exists, in whatever store its name points to."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 class Scratch:
     """A fresh folder under the shared one; its files go when Spark ends, or earlier with ``drop``.
 

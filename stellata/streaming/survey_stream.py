@@ -5,8 +5,8 @@ them with Structured Streaming, each with its own checkpoint so a stop and
 restart resumes from the last committed batch:
 
 - ``ingest_submissions``: landing table of distinct submissions. Exact
-  re-imports share every column, ``received_at`` included, so a watermark on
-  ``received_at`` bounds the deduplication state.
+  re-imports share every column, ``received_at`` included, so each micro-batch
+  is merged with the landed rows received in the time it spans.
 - ``cleanse_submissions``: trimmed places with codes expanded; a cleansed
   duplicate may come from submissions received far apart, so each micro-batch
   is merged into the target with an anti-join restricted to the submission
@@ -19,8 +19,9 @@ restart resumes from the last committed batch:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +33,7 @@ from stellata.operators.keys import dense_ids, dense_ids_counted, materialize
 from stellata.operators.lookups import Lookup, apply_lookups
 from stellata.plans import survey
 from stellata.sources.extracts import SCHEMAS, Landing
+from stellata.sources.scratch import path_exists
 from stellata.sources.warehouse import Warehouse
 
 SUBMISSION_COLUMNS = tuple(SCHEMAS["survey_responses"].fieldNames())
@@ -49,32 +51,38 @@ def submissions_stream(
     return reader.parquet(source_dir)
 
 
-def ingest_submissions(
-    stream: DataFrame, landing_path: str, checkpoint: str, delay: str = "1 day", once: bool = True
-) -> StreamingQuery:
+def ingest_submissions(stream: DataFrame, landing_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each distinct submission once to the landing files at ``landing_path``.
 
-    Watermarks need a zoned timestamp, so the event time is ``received_at``
-    read in the session time zone; it is a function of ``received_at`` and so
-    adds nothing to the deduplication key.
+    Files may arrive in any order and however late. Each micro-batch is merged
+    with the landed rows of the time it spans, so no state is kept and a
+    batch that runs again adds nothing.
     """
-    deduped = (
-        stream.withColumn("__event_time", F.col("received_at").cast("timestamp"))
-        .withWatermark("__event_time", delay)
-        .dropDuplicates([*SUBMISSION_COLUMNS, "__event_time"])
-        .drop("__event_time")
-    )
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("path", landing_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select(*SUBMISSION_COLUMNS).distinct()
+        if path_exists(spark, landing_path):
+            kind = batch.schema["received_at"].dataType
+            span = batch.agg(*(f("received_at").cast("string") for f in (F.min, F.max))).first()
+            low, high = (F.lit(t).cast(kind) for t in span)
+            landed = spark.read.schema(batch.schema).parquet(landing_path)
+            fresh = without(fresh, landed.where(F.col("received_at").between(low, high)), SUBMISSION_COLUMNS)
+        fresh.write.mode("append").parquet(landing_path)
+
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def without(fresh: DataFrame, existing: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``fresh`` that ``existing`` lacks; NULLs compare equal."""
+    known = existing.select(*[F.col(c).alias(f"__t_{c}") for c in columns])
+    same = [F.col(c).eqNullSafe(F.col(f"__t_{c}")) for c in columns]
+    return fresh.join(known, reduce(Column.__and__, same), "left_anti")
+
+
 def cleansed_rows(stream: DataFrame, provinces: DataFrame, province_rows: int) -> DataFrame:
     """Places trimmed and codes expanded, as in the batch cleansing; ``received_at`` dropped."""
     trimmed = trim_columns(stream.select(*survey.CLEANSED_COLUMNS), survey.PLACE_COLUMNS)
@@ -91,14 +99,7 @@ def new_rows(batch: DataFrame, wh: Warehouse, layer: str, table: str, columns: S
     if not wh.exists(layer, table):
         return fresh
     dates = [r[0] for r in fresh.select(F.to_date("submitted_at")).distinct().collect()]
-    existing = wh.read(layer, table).where(F.col(DATE_COLUMN).isin(dates)).select(
-        *[F.col(c).alias(f"__t_{c}") for c in columns]
-    )
-    cond = None
-    for c in columns:
-        term = F.col(c).eqNullSafe(F.col(f"__t_{c}"))
-        cond = term if cond is None else cond & term
-    return fresh.join(existing, cond, "left_anti")
+    return without(fresh, wh.read(layer, table).where(F.col(DATE_COLUMN).isin(dates)), columns)
 
 
 def append_dated(wh: Warehouse, df: DataFrame, layer: str, table: str) -> None:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stellata.functions.text import blank_to_default, trim_text
 from stellata.operators.audit import check_foreign_keys, check_unique, missing_rows, probe_non_empty
@@ -120,6 +122,14 @@ def test_ordered_ids_do_not_depend_on_partitioning(spark, parts):
     assert [(g[1], g[2]) for g in got] == [(a, b or "") for a, b in expected_order]
 
 
+def test_many_ordered_ids_are_dense_beside_further_columns(spark):
+    df = spark.range(300_000).select(F.xxhash64("id").alias("a"), F.col("id").cast("string").alias("other"))
+    keyed = dense_ids(df.repartition(6), "id", ["a"])
+    follows = F.col("a") > F.lag("a").over(Window.orderBy("id"))
+    low, high, distinct, ordered = keyed.select("id", follows.alias("up")).agg(F.min("id"), F.max("id"), F.countDistinct("id"), F.every(F.coalesce("up", F.lit(True)))).first()
+    assert (low, high, distinct, ordered) == (1, 300_000, 300_000, True)
+
+
 def test_unordered_ids_are_dense(spark):
     df = spark.createDataFrame([(i,) for i in range(300)], "a int").repartition(5)
     ids = sorted(r[0] for r in dense_ids(df, "id").collect())

@@ -62,6 +62,22 @@ def test_ingest_keeps_each_distinct_submission_once_across_restart(spark, tiny_d
     assert_same(landed, duckdb_over(tiny_dir), ref.SURVEY_RESPONSES_DISTINCT)
 
 
+def test_late_submissions_are_kept(spark, tiny_dir, scratch_dir):
+    files = os.path.join(scratch_dir, "files")
+    os.makedirs(files)
+    paths = split_submissions(tiny_dir, files, 4)
+    for age, path in enumerate(paths):  # the newest rows are read first
+        os.utime(path, (10_000 - age, 10_000 - age))
+    inbox = os.path.join(scratch_dir, "inbox")
+    target = os.path.join(scratch_dir, "landing")
+    _stage(paths, inbox)
+    for run in ("first", "again"):
+        stream = ss.submissions_stream(spark, inbox, max_files_per_trigger=1)
+        ss.ingest_submissions(stream, target, os.path.join(scratch_dir, run)).awaitTermination()
+    landed = spark.read.schema(SCHEMAS["survey_responses"]).parquet(target)
+    assert_same(landed, duckdb_over(tiny_dir), ref.SURVEY_RESPONSES_DISTINCT)
+
+
 def test_cleansed_stream_equals_batch_cleansing(spark, tiny_dir, scratch_dir):
     files = os.path.join(scratch_dir, "files")
     os.makedirs(files)
