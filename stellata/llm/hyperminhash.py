@@ -31,8 +31,10 @@ CHANCE = 2.0 ** -(MANTISSA + 1)
 EMPTY = 0xFFFF
 # An estimate may fall short by this many standard errors before a pair is dismissed.
 MARGIN = 6
-# Times that each band chooses a member to compare the others with.
-TURNS = 1
+# A band in which no more members stand apart from its largest group compares each of them with all others.
+FEW = 16
+# Parts that the members around one centre are dealt to, so that no task holds them all.
+PARTS = 32
 # Bits of each register that are compared while joining, to tell most unlike pairs apart.
 DIGEST_BITS = 2
 # Ids of texts to read again are broadcast up to this number.
@@ -113,20 +115,24 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return sized.select("a", "b", "ra", "rb").mapInArrow(work, f"a {kind}, b {kind}")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
-    """Keep pairs whose full sets are similar enough."""
+def _members(ids: DataFrame, docs: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The full set of shingles (``members``) of each text that ``ids`` names."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = pa.array([m.view(np.int64) for m in _sets(batch["text"], size)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], members], ["doc_id", "members"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = scratch.keep(wanted)
+    wanted = scratch.keep(ids.select("doc_id").distinct())
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted.hint("shuffle_hash")
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = scratch.keep(texts.mapInArrow(work, f"doc_id {kind}, members array<long>"))
+    return scratch.keep(texts.mapInArrow(work, f"doc_id {kind}, members array<long>"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Keep pairs whose full sets are similar enough."""
+    sets = _members(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), docs, size, scratch)
     both = pairs.join(sets.toDF("a", "sa"), "a").join(sets.toDF("b", "sb"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return scratch.keep(both.filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
@@ -145,6 +151,47 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """Pairs of texts around one centre that can be similar enough, told without comparing all with all.
+
+    ``crowd`` has ``doc_id``, ``centre``, ``grp`` and ``far`` (whether the text
+    stands apart). Two texts share at most what both share with the centre,
+    and the shingles that the centre lacks. So either their sizes and
+    what they share with the centre suffice, which few sizes do for a text
+    unlike the centre, or they meet in a shingle that the centre lacks.
+    """
+    sets = _members(crowd.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), docs, size, scratch)
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
+    core = crowd.select("centre").distinct().join(sets.toDF("centre", "core"), "centre")
+    core = core.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    beside = scratch.keep(
+        crowd.join(sets, "doc_id").withColumn("part", part).join(core, ["centre", "part"]).select(
+            "centre", "doc_id", "grp", "far", F.size("members").alias("n"),
+            F.size(F.array_intersect("members", "core")).alias("common"), F.array_except("members", "core").alias("extra"),
+        )
+    )
+    names = ["doc_id", "grp", "n", "common"]
+    others = [f"other_{c}" for c in names]
+
+    def fits(extra: Column | int) -> Column:
+        return (F.least("common", "other_common") + extra) * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
+
+    def step(n: Column) -> Column:
+        return F.floor(8 * F.log2(n)).cast("int")
+
+    least = F.greatest(F.lit(1.0), F.col("n") * percent / 100)
+    most = F.col("common") * (100 + percent) / percent - F.col("n")
+    reach = beside.filter(F.col("far") & (most >= least)).select("centre", *names, F.explode(F.sequence(step(least), step(most))).alias("step"))
+    sized = beside.select("centre", step(F.col("n")).alias("step"), *names).toDF("centre", "step", *others)
+    by_size = reach.join(sized, ["centre", "step"]).filter("grp <> other_grp").filter(fits(0))
+
+    extras = beside.select("centre", F.explode("extra").alias("shingle"), "far", *names)
+    met = extras.filter("far").drop("far").join(extras.drop("far").toDF("centre", "shingle", *others), ["centre", "shingle"])
+    shared = met.filter("grp <> other_grp").groupBy("centre", *names, *others).agg(F.count(F.lit(1)).alias("shared"))
+    found = by_size.select("doc_id", "other_doc_id").unionAll(shared.filter(fits(F.col("shared"))).select("doc_id", "other_doc_id"))
+    return found.select(*_ordered(F.col("doc_id"), F.col("other_doc_id")))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose sets of ``size``-word shingles have a similarity of ``percent`` or more.
 
@@ -155,11 +202,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     texts have none and link with nothing. ``doc_id`` must be unique and not
     NULL; other columns are ignored.
 
-    Equal sets are one node. A band is settled by a few turns: all members that
-    are not yet in the group of one chosen member are compared with it, which
-    joins a group of near copies of any size with one comparison each. Members
-    that then still stand apart from the band's largest group are compared
-    with all others of the band that are not in their group.
+    Equal sets are one node. Each band has a centre, the member that meets the
+    most others in all its bands, and all members are compared with it. This
+    joins most of a group of near copies, whatever its size. Members that
+    still stand apart from the band's largest group are compared with the
+    others: all of them if few stand apart, else those that
+    ``_around_centres`` finds possible.
     """
     scratch = Scratch(docs.sparkSession)
     sketches = scratch.keep(_sketched(docs, size))
@@ -169,33 +217,34 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     members = own.select("doc_id", F.explode("bands").alias("band"))
     traits = own.select("doc_id", "n_shingles", "digest")
-    several = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    placed = scratch.keep(members.join(several, "band").withColumn("grp", F.col("doc_id")))
-    apart, links, compared, groups = placed, None, None, None
-    for turn in range(TURNS + 1):
-        pick = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "grp"))
-        chosen = apart.groupBy("band").agg(pick.alias("c")).select("band", "c.doc_id", "c.grp") if turn < TURNS else apart.select("band", "doc_id", "grp")
-        theirs = chosen.toDF("band", "other", "other_grp").join(traits.toDF("other", "other_n", "other_digest"), "other")
-        met = placed.join(traits, "doc_id").join(theirs, "band").filter("grp <> other_grp").filter(_alike(percent))
-        pairs = met.select(*_ordered(F.col("doc_id"), F.col("other"))).distinct()
-        pairs = pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")
-        likely = scratch.keep(_likely(pairs, own, percent))
-        if not likely.isEmpty():
-            found = _confirmed(likely, docs, size, percent, scratch)
-            links = found if links is None else links.unionAll(found)
-            groups = scratch.keep(connected(links, scratch))
-            renamed = groups.toDF("doc_id", "new")
-            placed = scratch.keep(placed.join(renamed, "doc_id", "left").select("doc_id", "band", F.coalesce("new", "doc_id").alias("grp")))
-        compared = likely if compared is None else compared.unionAll(likely)
-        largest = placed.groupBy("band", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(F.max(F.struct("n", "grp")).alias("most"))
-        apart = scratch.keep(placed.join(largest, "band").filter("grp <> most.grp").select("doc_id", "band", "grp"))
-        if apart.isEmpty():
-            break
-    if groups is None:
-        groups = nodes.select(F.col("node").alias("id"), F.col("node").alias("component")).limit(0)
+    other_traits = traits.toDF("other", "other_n", "other_digest")
+    several = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    placed = scratch.keep(members.join(several, "band"))
+    meets = placed.groupBy("doc_id").agg(F.sum("n").alias("meets"))
+    centres = placed.join(meets, "doc_id").groupBy("band").agg(F.max(F.struct("meets", "doc_id")).alias("most"))
+    centres = scratch.keep(centres.select("band", F.col("most.doc_id").alias("centre")))
+
+    met = placed.join(centres, "band").filter("doc_id <> centre").select("doc_id", F.col("centre").alias("other")).distinct()
+    met = met.join(traits, "doc_id").join(other_traits, "other").filter(_alike(percent))
+    compared = scratch.keep(_likely(met.select(*_ordered(F.col("doc_id"), F.col("other"))).distinct(), own, percent))
+    links = _confirmed(compared, docs, size, percent, scratch)
+    groups = connected(links, scratch).toDF("doc_id", "grp")
+    placed = scratch.keep(placed.join(groups, "doc_id", "left").select("doc_id", "band", F.coalesce("grp", "doc_id").alias("grp")))
+
+    largest = placed.groupBy("band", "grp").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.max(F.struct("n", "grp"))["grp"].alias("main"), (F.sum("n") - F.max("n")).alias("n_apart")
+    )
+    placed = scratch.keep(placed.join(largest.filter("n_apart > 0"), "band").withColumn("far", F.col("grp") != F.col("main")))
+    few = placed.filter(F.col("n_apart") <= FEW)
+    theirs = few.filter("far").select("band", F.col("doc_id").alias("other"), F.col("grp").alias("other_grp")).join(other_traits, "other")
+    direct = few.select("band", "doc_id", "grp").join(traits, "doc_id").join(theirs, "band").filter("grp <> other_grp").filter(_alike(percent))
+    crowd = placed.filter(F.col("n_apart") > FEW).join(centres, "band").filter("doc_id <> centre")
+    crowd = scratch.keep(crowd.groupBy("doc_id", "centre", "grp").agg(F.max("far").alias("far")))
+    pairs = direct.select(*_ordered(F.col("doc_id"), F.col("other"))).unionAll(_around_centres(crowd, docs, size, percent, scratch))
+    likely = scratch.keep(_likely(pairs.distinct().join(compared, ["a", "b"], "left_anti"), own, percent))
+    links = links.unionAll(_confirmed(likely, docs, size, percent, scratch))
+    groups = connected(links, scratch).toDF("node", "component")
 
     by_node = sketches.join(nodes, same, "left").select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
-    whole = by_node.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")
-    )
+    whole = by_node.join(groups, "node", "left").select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return whole.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -105,3 +105,20 @@ def test_grades_of_held_out_documents(spark):
     assert graded[900].top_probability == graded[901].top_probability
     assert grade_documents(docs.limit(0), model).count() == 0
     assert not train(docs.select("doc_id", "text"), docs.limit(0).select("doc_id", "grade"), n_grades=3).weights.any()
+
+
+def test_a_large_group_of_variants_is_linked_like_by_brute_force(spark):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(80)]
+    texts = []
+    for _ in range(500):  # from one changed word to so many that a variant stands alone, or near one it was made from
+        words = list(rng.choice(texts)) if texts and rng.random() < 0.3 else list(base)
+        for _ in range(rng.randint(1, 5)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([[], [f"x{rng.randint(0, 999)}"], [words[at], "y"]])
+        texts.append(words[: rng.choice([len(words), len(words), 70])])
+    sets = {i: {tuple(t[j : j + 4]) for j in range(len(t) - 3)} for i, t in enumerate(texts)}
+    least = components(sets, [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])])
+    assert len(set(least.values())) > 20
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs, size=4).collect()} == least
