@@ -91,14 +91,11 @@ def control_total(df: DataFrame, measure: str, where: Column | None, out: str =
 
 
 def grouped_total(
-    df: DataFrame, keys: Sequence[str], measure: str, out: str
+    df: DataFrame, keys: Sequence[str], measure: str, out: str, ordered: bool = True
 ) -> DataFrame:
-    """Sum of ``measure`` per key combination, largest first (NULL first)."""
-    return (
-        df.groupBy(*keys)
-        .agg(F.sum(F.col(measure)).cast("long").alias(out))
-        .orderBy(F.col(out).desc_nulls_first())
-    )
+    """Sum of ``measure`` per key combination, largest first (NULL first) if ``ordered``."""
+    totals = df.groupBy(*keys).agg(F.sum(F.col(measure)).cast("long").alias(out))
+    return totals.orderBy(F.col(out).desc_nulls_first()) if ordered else totals
 
 
 def reconcile_counts(counts: Sequence[tuple[str, DataFrame]], label: str = "source") -> DataFrame:

@@ -1,22 +1,21 @@
 """Dense surrogate keys and row ids, computed without a single-task window.
 
 A global ``row_number()`` over an unpartitioned window moves every row into
-one task. Instead the frame is materialised once with a reliable checkpoint
-(so two reads see the same partitions), optionally range-partitioned and
-sorted on a total order, and each row gets ``offset(partition) + position``.
-The per-partition offsets are a table with one row per partition, which is
-the only thing broadcast. Frames are materialised as Parquet files under the
-session's checkpoint folder, which must be shared storage on a cluster.
+one task. Instead each row is written once with its partition and its position
+there, after sorting into ranges if the ids follow an order, and gets
+``offset(partition) + position``. The per-partition offsets are a table with
+one row per partition, which is the only thing broadcast.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellata.sources.scratch import Scratch
+
 # monotonically_increasing_id() keeps the record position in its low 33 bits.
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
@@ -28,26 +27,6 @@ DEFAULT_ROWS_PER_PARTITION = 2_000_000
 SINGLE_TASK_ROWS = 100_000
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """Return the session's checkpoint folder, setting ``fallback`` only if none is set.
-
-    The folder must be on storage every executor shares; ``spark.checkpoint.dir``
-    names it on a cluster.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or fallback
-    if not target:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir to a shared location"
-        )
-    sc.setCheckpointDir(target)
-    return sc.getCheckpointDir() or target
-
-
 def ascending_nulls_last(columns: Sequence[str | Column]) -> list[Column]:
     return [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in columns]
 
@@ -64,41 +43,37 @@ def dense_ids_counted(
     With ``order`` the ids follow that order (ascending, NULL last); rows that
     tie on the whole order get consecutive ids in an unspecified order, so pass
     a total order when reproducible ids matter. Without ``order`` ids are
-    dense in an unspecified order and no shuffle is added.
+    dense in an unspecified order, ``df`` is computed once and no shuffle is
+    added.
 
-    ``stable`` says that ``df`` yields the same partitions in the same order
-    each time it is read (a file scan with broadcast joins, or a checkpoint);
-    otherwise it is checkpointed first. At most ``rows_per_partition`` rows
-    are numbered in one task; larger inputs are range-partitioned.
+    For ordered ids, ``stable`` says that ``df`` is cheap to read twice (a
+    stored frame); otherwise it is stored first.
     Up to ``SINGLE_TASK_ROWS`` ordered rows are numbered by one window task;
     more are range-partitioned into at least the session's shuffle partitions
     and at most ``rows_per_partition`` rows per partition.
     """
     columns = df.columns
-    if stable:
-        base, n = df, df.count()
-    else:
-        base, n = materialize(df)
     if order:
+        df, n = (df, df.count()) if stable else materialize(df)
         sort_cols = ascending_nulls_last(order)
         if n <= min(SINGLE_TASK_ROWS, rows_per_partition):
             # Bounded by the measured count: one task numbers them in order.
-            numbered = base.select(
+            numbered = df.select(
                 F.row_number().over(Window.orderBy(*sort_cols)).cast("long").alias(key), *columns
             )
             return numbered, n
         shuffle_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         parts = max(min(shuffle_parts, -(-n // 1000)), -(-n // rows_per_partition))
-        base = base.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
-    tagged = base.withColumns(
-        {
-            "__part": F.spark_partition_id(),
-            "__pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)),
-        }
+        df = df.repartitionByRange(parts, *sort_cols).sortWithinPartitions(*sort_cols)
+    # Counts and ids must come from the same partitions, so these are written once.
+    tagged, n = materialize(
+        df.withColumns(
+            {
+                "__part": F.spark_partition_id(),
+                "__pos": F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)),
+            }
+        )
     )
-    if order:
-        # Range bounds are sampled afresh each time; counts and ids must come from the same ranges.
-        tagged, _ = materialize(tagged)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -117,10 +92,9 @@ def dense_ids(
     key: str,
     order: Sequence[str | Column] | None = None,
     rows_per_partition: int = DEFAULT_ROWS_PER_PARTITION,
-    stable: bool = False,
 ) -> DataFrame:
     """``dense_ids_counted`` without the count."""
-    return dense_ids_counted(df, key, order, rows_per_partition, stable)[0]
+    return dense_ids_counted(df, key, order, rows_per_partition)[0]
 
 
 def ordered_keys(df: DataFrame, order: Sequence[str | Column], key: str) -> DataFrame:
@@ -129,15 +103,9 @@ def ordered_keys(df: DataFrame, order: Sequence[str | Column], key: str) -> Data
 
 
 def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``df`` once as Parquet under the checkpoint folder; return the re-read frame and its rows.
+    """Write ``df`` once to the shared folder for intermediate data; return the re-read frame and its rows.
 
-    This cuts the lineage like a reliable checkpoint, but computes the plan
-    once and stores columnar files; the re-read frame is a file scan, so it
-    yields the same partitions in the same order each time it is read.
+    The files go when Spark ends.
     """
-    spark = df.sparkSession
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/frames/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    stored = spark.read.parquet(path)
+    stored = Scratch(df.sparkSession).keep(df)
     return stored, stored.count()

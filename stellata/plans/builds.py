@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellata.operators.audit import assert_empty, check_unique
+from stellata.operators.audit import assert_empty, check_foreign_keys, check_unique
 from stellata.operators.dimensions import Dimension
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
@@ -75,6 +75,12 @@ def _check_keys_unique(wh: Warehouse, layer: str, tables: Mapping[str, str]) ->
             done.result()
 
 
+def _check_keys_known(wh: Warehouse, layer: str, table: str, parents: Mapping[str, Dimension]) -> None:
+    """Fail when a key column of a stored table holds a key that its dimension lacks."""
+    checks = [(column, dim.frame, dim.key) for column, dim in parents.items()]
+    assert_empty(check_foreign_keys(wh.read(layer, table), checks), f"keys of {table} missing from their dimensions")
+
+
 # ---------------------------------------------------------------- geography
 
 
@@ -90,7 +96,10 @@ def geography_seed_load(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFr
             (provinces.frame, layer, "dim_provincia_regione"),
         ]
     )
-    return _written_counts(wh, layer, ["dim_nazione", "dim_regioni", "dim_provincia_regione"])
+    keys = {"dim_nazione": "ids_nazione", "dim_regioni": regions.key, "dim_provincia_regione": provinces.key}
+    _check_keys_unique(wh, layer, keys)
+    _check_keys_known(wh, layer, "dim_provincia_regione", {"ids_regione": regions})
+    return _written_counts(wh, layer, list(keys))
 
 
 # ---------------------------------------------------------------- calls
@@ -112,7 +121,12 @@ def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame
             (calls_plan.fact_calls_by_region(calls, regions, dims, load_ts), layer, "fact_chiamate"),
         ]
     )
-    return _written_counts(wh, layer, [*names, "dim_nazione", "dim_regioni", "fact_vittime", "fact_chiamate"])
+    shared = {dims[n].key: dims[n] for n in ("dim_sesso", "dim_motivi_chiamata", "dim_anno")}
+    facts = {"fact_vittime": "ids", "fact_chiamate": "ids"}
+    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()} | {"dim_regioni": regions.key} | facts)
+    _check_keys_known(wh, layer, "fact_vittime", shared | {"ids_territorio": dims["dim_territorio"]})
+    _check_keys_known(wh, layer, "fact_chiamate", shared | {"ids_regione": regions})
+    return _written_counts(wh, layer, [*names, "dim_nazione", "dim_regioni", *facts])
 
 
 # ---------------------------------------------------------------- reports
@@ -141,8 +155,12 @@ def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> D
     by_region = wh.read(layer, "fact_denunce_regioni")
     wh.write(rep_plan.count_reconciliation(reports, by_region), layer, "conteggi_denunce")
     wh.write(rep_plan.reports_missing_rows(by_region, stored), layer, "righe_mancanti_denunce")
-    if by_region.isEmpty():
-        log.warning("region-level report fact is empty")
+    log.warning("region-level report fact is %s", "empty" if by_region.isEmpty() else "not empty")
+    parents = {d.key: d for d in (*rdims.values(), cdims["dim_sesso"], cdims["dim_anno"])} | {"ids_territorio": regions}
+    facts = {"fact_denunce_delitti": "ids", "fact_denunce_regioni": "ids"}
+    _check_keys_unique(wh, layer, {n: d.key for n, d in rdims.items()} | facts)
+    for fact in facts:
+        _check_keys_known(wh, layer, fact, {k: parents[k] for k in rep_plan.FACT_KEYS if k in parents} | {"ids_fascia_eta": rdims["dim_eta"]})
     return _written_counts(
         wh,
         layer,
@@ -158,7 +176,7 @@ SUMMARY_TABLE = "fact_condanne_per_reato"
 
 def store_conviction_summary(wh: Warehouse, convictions: DataFrame, layer: str = "convictions_dwh") -> DataFrame:
     """Write the per-offence summary split by offence type; return it largest first."""
-    wh.write(conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, partition_by=["tipo_di_reato"])
+    wh.write(conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, partition_by=[conv_plan.SUMMARY_FOLDER])
     stored = wh.read(layer, SUMMARY_TABLE, ["tipo_di_reato", "time_period", "totale_condanne"])
     return stored.orderBy(F.col("totale_condanne").desc_nulls_first())
 
@@ -180,9 +198,12 @@ def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> Dat
     wh.write_many(
         [
             (fact, layer, "fact_condanne"),
-            (conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, ["tipo_di_reato"]),
+            (conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, [conv_plan.SUMMARY_FOLDER]),
         ]
     )
+    keys = {"ids_nazione": "dim_nazione", "ids_reato": "dim_tipo_reato", "ids_sesso": "dim_sesso", "ids_anno": "dim_anno"}
+    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()} | {"fact_condanne": "ids"})
+    _check_keys_known(wh, layer, "fact_condanne", {k: dims[d] for k, d in keys.items()})
     wh.write(
         conv_plan.count_reconciliation(wh.read(layer, "fact_condanne"), convictions), layer, "conteggi_condanne"
     )
@@ -214,20 +235,21 @@ CORRECTIONS_TABLE = "man_mapping_province"
 CORRECTIONS_SCHEMA = "original string, corrected string"
 
 
-def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime, corrections_seed: DataFrame | None = None) -> DataFrame:
-    """Survey landing to the checked survey star.
+def place_corrections(wh: Warehouse, lt: Landing) -> DataFrame:
+    """The hand-kept corrections, as they are now; never rewritten.
 
-    The hand-kept corrections live in their own layer: created from
-    ``corrections_seed`` (by default the landing corrections) only when the
-    table is missing, and read, never rewritten, afterwards.
+    Where the landing folder has none, they are kept in a warehouse table of
+    their own, which is created empty for a person to fill.
     """
-    spark = wh.spark
-    seed = corrections_seed
-    if seed is None:
-        seed = lt["place_corrections"] if path_exists(spark, lt.path("place_corrections")) else spark.createDataFrame([], CORRECTIONS_SCHEMA)
-    wh.create_if_absent(seed, "survey_manual", CORRECTIONS_TABLE)
-    corrections = wh.read("survey_manual", CORRECTIONS_TABLE)
+    if path_exists(wh.spark, lt.path("place_corrections")):
+        return lt["place_corrections"]
+    wh.create_if_absent(wh.spark.createDataFrame([], CORRECTIONS_SCHEMA), "survey_manual", CORRECTIONS_TABLE)
+    return wh.read("survey_manual", CORRECTIONS_TABLE)
+
 
+def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    """Survey landing to the checked survey star."""
+    corrections = place_corrections(wh, lt)
     wh.rebuild_layer("survey_transform")
     layer = "survey_dwh"
     wh.rebuild_layer(layer)

@@ -23,6 +23,9 @@ from stellata.operators.lookups import Lookup
 # Audited dimensions of the convictions extract: name -> source tag stamped on them.
 AUDIT_SOURCES = {"dim_tipo_reato": "Landing", "dim_sesso": "ETL", "dim_eta_condannato": "ETL"}
 
+# Column by which the stored summary is split into folders.
+SUMMARY_FOLDER = "cartella"
+
 
 def conviction_dimensions(convictions: DataFrame, load_ts: datetime | None = None) -> dict[str, Dimension]:
     """Offence (every value, NULL included), sex and offender age (without the
@@ -78,7 +81,7 @@ def fact_convictions(
     """Country and abroad rows, without the sex subtotal."""
     lookups = [Lookup("territory", nations, "ids_nazione"), *_lookups(offences, sexes, years)]
     columns = [("ids_nazione", F.col("ids_nazione").cast("int")), *_TAIL]
-    return build_fact(convictions, lookups, columns, "ids" if with_ids else None, stable_input=True)
+    return build_fact(convictions, lookups, columns, "ids" if with_ids else None)
 
 
 def fact_convictions_all_territories(
@@ -86,14 +89,20 @@ def fact_convictions_all_territories(
 ) -> DataFrame:
     """Every territorial level, no territory key, without the sex subtotal."""
     return build_fact(
-        convictions, _lookups(offences, sexes, years), _TAIL, "ids" if with_ids else None, stable_input=True
+        convictions, _lookups(offences, sexes, years), _TAIL, "ids" if with_ids else None
     )
 
 
 def summary_by_offence(convictions: DataFrame) -> DataFrame:
-    """Total convictions per offence and year over all rows, largest first."""
+    """Total convictions per offence and year over all rows, with the folder that stores the offence.
+
+    A folder's name is never empty, since Spark reads an empty one back as
+    NULL; so blank and missing offences stay apart.
+    """
     renamed = convictions.select(F.col("offence_type").alias("tipo_di_reato"), "time_period", "convictions")
-    return grouped_total(renamed, ["tipo_di_reato", "time_period"], "convictions", "totale_condanne")
+    totals = grouped_total(renamed, ["tipo_di_reato", "time_period"], "convictions", "totale_condanne", ordered=False)
+    named = F.concat(F.lit("reato "), F.col("tipo_di_reato"))
+    return totals.withColumn(SUMMARY_FOLDER, F.coalesce(named, F.lit("senza reato")))
 
 
 def count_reconciliation(fact: DataFrame, convictions: DataFrame) -> DataFrame:

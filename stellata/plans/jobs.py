@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stellata.operators.audit import probe_non_empty, table_counts
 from stellata.operators.dimensions import stack_dimensions
-from stellata.operators.keys import ensure_checkpoint_dir
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
 from stellata.plans import geography, opinions, profiling, reports as rep_plan, survey
 from stellata.sources.extracts import LANDING_TABLES, Landing
+from stellata.sources.scratch import shared_folder
 from stellata.sources.warehouse import Warehouse
 
 
@@ -28,8 +28,8 @@ def _base_dir(spark: SparkSession) -> str:
 
 
 def open_landing(spark: SparkSession, folder: str) -> Landing:
-    """Landing tables of ``folder``; makes sure checkpoints have a shared home."""
-    ensure_checkpoint_dir(spark, f"{_base_dir(spark)}/checkpoints")
+    """Landing tables of ``folder``; fails at once when intermediate data would have no shared home."""
+    shared_folder(spark)
     return Landing(spark, folder)
 
 
@@ -102,13 +102,13 @@ class _ReportsInputs:
         self.rdims = rep_plan.reports_dimensions(self.reports)
         self.cdims = calls_plan.calls_dimensions(calls)
 
-    def by_region(self) -> DataFrame:
+    def by_region(self, with_ids: bool = False) -> DataFrame:
         return rep_plan.fact_crime_reports_by_region(
-            self.reports, self.rdims, self.cdims, self.provinces, self.regions, now()
+            self.reports, self.rdims, self.cdims, self.provinces, self.regions, now(), with_ids
         )
 
-    def stored(self) -> DataFrame:
-        return rep_plan.fact_crime_reports(self.reports, self.rdims, self.cdims, self.provinces)
+    def stored(self, with_ids: bool = False) -> DataFrame:
+        return rep_plan.fact_crime_reports(self.reports, self.rdims, self.cdims, self.provinces, with_ids)
 
 
 def reports_dimensions(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,12 +132,12 @@ def territory_to_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_crime_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Police-report fact of province rows, keyed to their region through the province mapping."""
-    return _ReportsInputs(spark, folder).stored()
+    return _ReportsInputs(spark, folder).stored(with_ids=True)
 
 
 def fact_crime_reports_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Region-level police-report fact with loose territory and sex matching and audit columns."""
-    return _ReportsInputs(spark, folder).by_region()
+    return _ReportsInputs(spark, folder).by_region(with_ids=True)
 
 
 def reports_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +176,9 @@ class _ConvictionInputs:
         self.offences, self.sexes = dims["dim_tipo_reato"], dims["dim_sesso"]
         self.years = conv_plan.year_dimension(self.calls, self.convictions, ts)
 
-    def national(self) -> DataFrame:
+    def national(self, with_ids: bool = False) -> DataFrame:
         return conv_plan.fact_convictions(
-            self.convictions, geography.nation_seed(self.spark), self.offences, self.sexes, self.years
+            self.convictions, geography.nation_seed(self.spark), self.offences, self.sexes, self.years, with_ids
         )
 
 
@@ -205,7 +205,7 @@ def dim_offender_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_convictions(spark: SparkSession, folder: str) -> DataFrame:
     """Convictions fact for the country and abroad, without the sex subtotal."""
-    return _ConvictionInputs(spark, folder).national()
+    return _ConvictionInputs(spark, folder).national(with_ids=True)
 
 
 def fact_convictions_all_territories(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +299,7 @@ def opinion_fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     lt = open_landing(spark, folder)
     dims = opinions.shared_dimensions(lt["stereotype_acceptance"])
     extracts = _opinion_extracts(lt)
-    facts = {f.table: opinions.build_opinion_fact(f, extracts, dims) for f in opinions.OPINION_FACTS}
+    facts = {f.table: opinions.build_opinion_fact(f, extracts, dims, with_ids=False) for f in opinions.OPINION_FACTS}
     return opinions.orphan_keys(facts, dims)
 
 

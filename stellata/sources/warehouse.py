@@ -110,6 +110,22 @@ class Warehouse:
         aligned.write.insertInto(target)
         return target
 
+    def replace_batch(
+        self, df: DataFrame, layer: str, table: str, batch: str, partition_by: Sequence[str] = ()
+    ) -> str:
+        """Make ``df`` the rows of one batch, kept in a partition of their own (column ``batch``).
+
+        A batch that runs again replaces what it wrote before.
+        """
+        target = self.name(layer, table)
+        rows = df.select(*[c for c in df.columns if c not in partition_by], *partition_by)
+        if not self.exists(layer, table):
+            empty = rows.limit(0).withColumn("batch", F.lit(batch))
+            empty.write.format("parquet").partitionBy("batch", *partition_by).saveAsTable(target)
+        parts = ", ".join([f"batch = '{_ident(batch)}'", *partition_by])
+        df.sparkSession.sql(f"INSERT OVERWRITE {target} PARTITION ({parts}) SELECT * FROM {{rows}}", rows=rows)
+        return target
+
     def drop_layer(self, layer: str) -> None:
         """Drop a layer and every table in it through the catalog."""
         name = _ident(f"{self.prefix}{layer}")

@@ -18,6 +18,7 @@ restart resumes from the last committed batch:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -29,7 +30,7 @@ from stellata.functions.frames import trim_columns
 from stellata.functions.text import blank_to_default
 from stellata.operators.cleanse import expand_codes, reject_report, resolve_with_corrections, validate_values
 from stellata.operators.dimensions import UNKNOWN_KEY, Dimension, multivalue_tokens
-from stellata.operators.keys import dense_ids, dense_ids_counted, materialize
+from stellata.operators.keys import dense_ids_counted, materialize
 from stellata.operators.lookups import Lookup, apply_lookups
 from stellata.plans import survey
 from stellata.sources.extracts import SCHEMAS, Landing
@@ -38,6 +39,8 @@ from stellata.sources.warehouse import Warehouse
 
 SUBMISSION_COLUMNS = tuple(SCHEMAS["survey_responses"].fieldNames())
 DATE_COLUMN = "submitted_date"
+# Table with the highest fact id of each batch, so that the fact need not be read for it.
+LAST_IDS = "last_fact_ids"
 DEFAULT_GLOB = "survey_responses*.parquet"
 
 
@@ -89,23 +92,28 @@ def cleansed_rows(stream: DataFrame, provinces: DataFrame, province_rows: int) -
     return expand_codes(trimmed, survey.PLACE_COLUMNS, provinces, province_rows).select(*survey.CLEANSED_COLUMNS)
 
 
-def new_rows(batch: DataFrame, wh: Warehouse, layer: str, table: str, columns: Sequence[str]) -> DataFrame:
+def new_rows(
+    batch: DataFrame, wh: Warehouse, layer: str, table: str, columns: Sequence[str], own: str | None = None
+) -> DataFrame:
     """Distinct rows of ``batch`` not yet in the target table (NULLs compare equal).
 
     The target is partitioned by submission date; only the dates present in
-    the batch are read (a handful of values, bounded by the calendar).
+    the batch are read (a handful of values, bounded by the calendar). Rows
+    that an earlier try of the batch named ``own`` wrote do not count.
     """
     fresh = batch.select(*columns).distinct()
     if not wh.exists(layer, table):
         return fresh
     dates = [r[0] for r in fresh.select(F.to_date("submitted_at")).distinct().collect()]
-    return without(fresh, wh.read(layer, table).where(F.col(DATE_COLUMN).isin(dates)), columns)
+    stored = wh.read(layer, table)
+    # Rows without a submission time share the folder of missing dates.
+    stored = stored.where(F.col(DATE_COLUMN).isin([d for d in dates if d]) | F.col(DATE_COLUMN).isNull())
+    return without(fresh, stored if own is None else stored.where(F.col("batch") != own), columns)
 
 
 def append_dated(wh: Warehouse, df: DataFrame, layer: str, table: str) -> None:
-    """Append rows partitioned by their submission date, one file per date and batch."""
-    dated = df.withColumn(DATE_COLUMN, F.to_date("submitted_at"))
-    dated = dated.repartition(F.col(DATE_COLUMN))
+    """Append rows partitioned by their submission date; Spark splits large dates over several tasks."""
+    dated = df.withColumn(DATE_COLUMN, F.to_date("submitted_at")).hint("rebalance", F.col(DATE_COLUMN))
     if wh.exists(layer, table):
         wh.append(dated, layer, table)
     else:
@@ -135,6 +143,10 @@ class SurveyStarUpdater:
     Existing members keep their keys; new members get keys after the current
     maximum, in label order within the batch. A full rebuild re-keys
     everything in label order.
+
+    Fact rows, cleansed rows and the last id are stored under the name of their
+    batch, so a batch that stopped halfway replaces its own rows when it
+    runs again.
     """
 
     def __init__(self, wh: Warehouse, provinces: DataFrame, province_rows: int, corrections: DataFrame,
@@ -189,51 +201,56 @@ class SurveyStarUpdater:
         frame = self.wh.read(self.layer, name)
         return Dimension(frame, key, label, frame.count())
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, name: str) -> None:
+        """Add a batch; ``name`` is its own among all batches of the star, and the same when it runs again."""
         wh, layer = self.wh, self.layer
-        fresh = new_rows(batch, wh, layer, "tt_sondaggio_pulito", survey.CLEANSED_COLUMNS).persist()
-        try:
-            dims = {}
-            for name in [*survey.SINGLE_CHOICE, *survey.DEFAULTED, *survey.MULTI_SELECT]:
-                dims[name] = self._extend(name, self._labels(fresh, name))
-            validated = validate_values(fresh, survey.PLACE_COLUMNS, self.provinces, self.province_rows)
-            valid = validated.where(~F.col("err")).select(F.col("provincia").alias("label"))
-            invalid = validated.where(F.col("err")).select(F.col("provincia").alias("__bad"))
-            fixed = self.corrections.join(invalid, F.col("original") == F.col("__bad"), "inner").select(
-                F.col("corrected").alias("label")
-            )
-            dims[survey.PROVINCE_DIMENSION] = self._extend(survey.PROVINCE_DIMENSION, valid.unionByName(fixed))
-            rejects = reject_report(validated, self.corrections, survey.REJECT_TEMPLATE)
-            if wh.exists(layer, "et_dim_provincia"):
-                rejects = rejects.join(wh.read(layer, "et_dim_provincia"), "messaggio", "left_anti")
-            wh.append(rejects.distinct(), layer, "et_dim_provincia")
-
-            values = fresh.select(F.explode(F.array(*[F.col(c) for c in survey.PLACE_COLUMNS])).alias("place")).distinct()
-            places, place_rows = materialize(
-                resolve_with_corrections(values, dims[survey.PROVINCE_DIMENSION], self.corrections)
-            )
-            place_dim = Dimension(places, "ids_provincia", "place", place_rows)
-            lookups = []
-            for out, (column, dim_name) in survey.FACT_KEYS.items():
-                if dim_name == survey.PROVINCE_DIMENSION:
-                    lookups.append(Lookup(column, place_dim, out, on_miss=UNKNOWN_KEY, null_safe=True))
-                else:
-                    lookups.append(Lookup(column, dims[dim_name], out, on_miss=UNKNOWN_KEY))
-            keyed = apply_lookups(fresh, lookups).select(*survey.FACT_KEYS)
-            top = 0
-            if wh.exists(layer, "fact_sondaggio"):
-                top = wh.read(layer, "fact_sondaggio").agg(F.max("ids_risposta")).first()[0] or 0
-            facts = dense_ids(keyed, "__n")
-            wh.append(
-                facts.select((F.col("__n") + F.lit(top)).alias("ids_risposta"), *survey.FACT_KEYS), layer, "fact_sondaggio"
-            )
-            append_dated(wh, fresh, layer, "tt_sondaggio_pulito")
-        finally:
-            fresh.unpersist()
+        fresh, _ = materialize(new_rows(batch, wh, layer, "tt_sondaggio_pulito", survey.CLEANSED_COLUMNS, own=name))
+        dims = {}
+        for dim in [*survey.SINGLE_CHOICE, *survey.DEFAULTED, *survey.MULTI_SELECT]:
+            dims[dim] = self._extend(dim, self._labels(fresh, dim))
+        validated = validate_values(fresh, survey.PLACE_COLUMNS, self.provinces, self.province_rows)
+        valid = validated.where(~F.col("err")).select(F.col("provincia").alias("label"))
+        invalid = validated.where(F.col("err")).select(F.col("provincia").alias("__bad"))
+        fixed = self.corrections.join(invalid, F.col("original") == F.col("__bad"), "inner").select(
+            F.col("corrected").alias("label")
+        )
+        dims[survey.PROVINCE_DIMENSION] = self._extend(survey.PROVINCE_DIMENSION, valid.unionByName(fixed))
+        rejects = reject_report(validated, self.corrections, survey.REJECT_TEMPLATE)
+        if wh.exists(layer, "et_dim_provincia"):
+            rejects = rejects.join(wh.read(layer, "et_dim_provincia"), "messaggio", "left_anti")
+        wh.append(rejects.distinct(), layer, "et_dim_provincia")
+
+        values = fresh.select(F.explode(F.array(*[F.col(c) for c in survey.PLACE_COLUMNS])).alias("place")).distinct()
+        places, place_rows = materialize(
+            resolve_with_corrections(values, dims[survey.PROVINCE_DIMENSION], self.corrections)
+        )
+        place_dim = Dimension(places, "ids_provincia", "place", place_rows)
+        lookups = []
+        for out, (column, dim_name) in survey.FACT_KEYS.items():
+            if dim_name == survey.PROVINCE_DIMENSION:
+                lookups.append(Lookup(column, place_dim, out, on_miss=UNKNOWN_KEY, null_safe=True))
+            else:
+                lookups.append(Lookup(column, dims[dim_name], out, on_miss=UNKNOWN_KEY))
+        keyed = apply_lookups(fresh, lookups).select(*survey.FACT_KEYS)
+        top = 0
+        if wh.exists(layer, LAST_IDS):
+            top = wh.read(layer, LAST_IDS).where(F.col("batch") != name).agg(F.max("last_id")).first()[0] or 0
+        facts, n = dense_ids_counted(keyed, "__n")
+        facts = facts.select((F.col("__n") + F.lit(top)).alias("ids_risposta"), *survey.FACT_KEYS)
+        wh.replace_batch(facts, layer, "fact_sondaggio", name)
+        wh.replace_batch(wh.spark.createDataFrame([(top + n,)], "last_id long"), layer, LAST_IDS, name)
+        dated = fresh.withColumn(DATE_COLUMN, F.to_date("submitted_at")).hint("rebalance", F.col(DATE_COLUMN))
+        wh.replace_batch(dated, layer, "tt_sondaggio_pulito", name, [DATE_COLUMN])
 
 
 def update_star(cleansed: DataFrame, updater: SurveyStarUpdater, checkpoint: str, once: bool = True) -> StreamingQuery:
-    writer = cleansed.writeStream.foreachBatch(updater.apply).option("checkpointLocation", checkpoint)
+    """Feed the stream to ``updater``. Batches are named after the checkpoint, which numbers them."""
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        updater.apply(batch, f"{stream}_{batch_id}")
+
+    writer = cleansed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -282,4 +299,4 @@ def survey_fact_stream_update(spark: SparkSession, folder: str) -> DataFrame:
     updater = SurveyStarUpdater(wh, provinces, rows, lt["place_corrections"])
     stream = cleansed_rows(submissions_stream(spark, folder), provinces, rows)
     update_star(stream, updater, f"{wh.root}/streams/star").awaitTermination()
-    return wh.read("survey_stream", "fact_sondaggio")
+    return wh.read("survey_stream", "fact_sondaggio").drop("batch")

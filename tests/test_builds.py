@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 from datetime import datetime, timezone
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from stellata.operators.audit import AuditFailure
 from stellata.plans import builds, jobs, survey
 from stellata.sources.warehouse import Warehouse
 
@@ -58,15 +61,44 @@ def test_survey_build_counts_match_the_jobs(spark, tiny_dir, scratch_dir):
     assert counts["fact_sondaggio"] == jobs.fact_survey(spark, tiny_dir).count()
 
 
-def test_kept_corrections_are_read_never_rewritten(spark, tiny_dir, scratch_dir):
+def test_corrections_are_read_afresh_and_never_rewritten(spark, tiny_dir, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="kept_")
-    # a made-up hand correction kept from an earlier run
-    kept = spark.createDataFrame([("atlantide", "Provincia inventata")], "original string, corrected string")
-    wh.write(kept, "survey_manual", builds.CORRECTIONS_TABLE)
-    lt = jobs.open_landing(spark, tiny_dir)
-    builds.survey_star_build(wh, lt, LOAD_TS)
-    after = [tuple(r) for r in wh.read("survey_manual", builds.CORRECTIONS_TABLE).collect()]
-    assert after == [("atlantide", "Provincia inventata")]
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    for table in ("survey_responses", "provinces"):
+        shutil.copy(os.path.join(tiny_dir, f"{table}.parquet"), folder)
+
+    def provinces():
+        builds.survey_star_build(wh, jobs.open_landing(spark, folder), LOAD_TS)
+        return {r.provincia for r in wh.read("survey_dwh", "dim_provincia").collect()}
+
+    assert "Provincia inventata" not in provinces()
+    bad = wh.read("survey_transform", "tt_provincia_validata").where("err and provincia is not null").first()["provincia"]
+    # a made-up hand correction, in the table that the first run created empty
+    made_up = spark.createDataFrame([(bad, "Provincia inventata")], builds.CORRECTIONS_SCHEMA)
+    wh.append(made_up, "survey_manual", builds.CORRECTIONS_TABLE)
+    assert "Provincia inventata" in provinces()
+    assert wh.read("survey_manual", builds.CORRECTIONS_TABLE).count() == 1
+    # once the landing folder has corrections, these count
+    made_up.withColumn("corrected", F.lit("Altra provincia")).write.parquet(os.path.join(folder, "place_corrections.parquet"))
+    assert {"Provincia inventata", "Altra provincia"} & provinces() == {"Altra provincia"}
+
+
+def test_blank_and_missing_offences_stay_apart(spark, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="blank_")
+    rows = spark.createDataFrame([("", 2020, 1), (None, 2020, 2), ("furto", 2020, 3)], "offence_type string, time_period int, convictions long")
+    stored = builds.store_conviction_summary(wh, rows)
+    assert [tuple(r) for r in stored.collect()] == [("furto", 2020, 3), (None, 2020, 2), ("", 2020, 1)]
+    location = os.path.join(wh.root, "convictions_dwh", builds.SUMMARY_TABLE)
+    assert len([d for d in os.listdir(location) if d.startswith("cartella=")]) == 3
+
+
+def test_an_orphaned_key_stops_the_build(spark, tiny_dir, scratch_dir, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="orphan_")
+    build = builds.calls_plan.fact_victims
+    monkeypatch.setattr(builds.calls_plan, "fact_victims", lambda *a: build(*a).withColumn("ids_sesso", F.lit(999).cast("long")))
+    with pytest.raises(AuditFailure, match="fact_vittime"):
+        builds.calls_star_build(wh, jobs.open_landing(spark, tiny_dir), LOAD_TS)
 
 
 def test_conviction_summary_is_split_by_offence(spark, tiny_dir, scratch_dir):
@@ -77,7 +109,7 @@ def test_conviction_summary_is_split_by_offence(spark, tiny_dir, scratch_dir):
     assert counts[builds.SUMMARY_TABLE] == summary.count()
     offences = {r[0] for r in summary.select("tipo_di_reato").distinct().collect()}
     location = urlparse(os.path.join(wh.root, "convictions_dwh", builds.SUMMARY_TABLE)).path
-    folders = [d for d in os.listdir(location) if d.startswith("tipo_di_reato=")]
+    folders = [d for d in os.listdir(location) if d.startswith("cartella=")]
     assert len(folders) == len(offences)
     totals = [r[2] for r in summary.collect()]
     non_null = [t for t in totals if t is not None]

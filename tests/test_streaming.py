@@ -96,6 +96,30 @@ def test_cleansed_stream_equals_batch_cleansing(spark, tiny_dir, scratch_dir):
     assert_same(table, duckdb_over(tiny_dir), ref.SURVEY_CODE_EXPANSION)
 
 
+def test_a_batch_that_stopped_halfway_is_not_added_twice(spark, tiny_dir, scratch_dir, monkeypatch):
+    lt = jobs.open_landing(spark, tiny_dir)
+    provinces = lt["provinces"]
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="halfway_")
+    updater = ss.SurveyStarUpdater(wh, provinces, provinces.count(), lt["place_corrections"])
+    rows = ss.cleansed_rows(lt["survey_responses"], provinces, provinces.count())
+    write, written = wh.replace_batch, []
+
+    def stopping(df, layer, table, *args):
+        write(df, layer, table, *args)
+        written.append(table)
+        if len(written) in (1, 3):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(wh, "replace_batch", stopping)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stopped"):
+            updater.apply(rows, "s_0")
+    updater.apply(rows, "s_0")
+    updater.apply(rows, "s_1")  # the same rows in a later batch add nothing
+    ids = sorted(r[0] for r in wh.read("survey_stream", "fact_sondaggio").select("ids_risposta").collect())
+    assert ids == list(range(1, jobs.fact_survey(spark, tiny_dir).count() + 1))
+
+
 def test_star_update_matches_batch_members_and_rows(spark, tiny_dir, scratch_dir):
     files = os.path.join(scratch_dir, "files")
     os.makedirs(files)
