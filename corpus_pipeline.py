@@ -24,8 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that at least 10 documents share; copies of whole documents are left to the next stage."""
-    return drop_frequent_lines(docs, min_docs=10, most=0.5).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Drop lines that at least 10 documents share from all but the first, so that one copy of each stays in the corpus."""
+    return drop_frequent_lines(docs, min_docs=10, keep_first=True).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

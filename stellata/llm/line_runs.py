@@ -44,18 +44,24 @@ def line_hashes(text: Column, min_chars: int) -> Column:
 
 
 class LineRuns:
-    """Levelled runs of line counts over the batches added so far."""
+    """Levelled runs of line counts over the batches added so far.
 
-    def __init__(self, spark: SparkSession, min_chars: int = 1, fanout: int = 3) -> None:
+    With ``keep_first`` the runs also hold ``first``, the smallest ``doc_id``
+    that has the line, and the line stays in that document.
+    """
+
+    def __init__(self, spark: SparkSession, min_chars: int = 1, fanout: int = 3, keep_first: bool = False) -> None:
         self._scratch = Scratch(spark)
         self._min_chars = min_chars
         self._fanout = fanout
+        self._first = [F.min("first").alias("first")] if keep_first else []
         self._levels: list[list[DataFrame]] = []
 
     def add(self, docs: DataFrame) -> None:
         """Count the lines of a batch, once per document, and store the counts as a new run."""
-        lines = docs.select(F.explode(F.array_distinct(line_hashes(F.col("text"), self._min_chars))).alias("line"))
-        counts = lines.filter("line is not null").select("line.*").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"))
+        hashes = F.array_distinct(line_hashes(F.col("text"), self._min_chars))
+        lines = docs.select(F.col("doc_id").alias("first"), F.explode(hashes).alias("line")).filter("line is not null")
+        counts = lines.select("first", "line.*").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), *self._first)
         self._store(counts, 0)
 
     def _store(self, counts: DataFrame, level: int) -> None:
@@ -69,17 +75,16 @@ class LineRuns:
                 self._scratch.drop(run)
             runs.clear()
 
-    @staticmethod
-    def _merged(runs: list[DataFrame]) -> DataFrame:
+    def _merged(self, runs: list[DataFrame]) -> DataFrame:
         together = runs[0]
         for run in runs[1:]:
             together = together.unionAll(run)
-        return together.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"))
+        return together.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), *self._first)
 
     def frequent(self, min_docs: int) -> DataFrame:
         """Hashes of the lines that at least ``min_docs`` of the documents added so far hold."""
         runs = [run for level in self._levels for run in level]
-        return self._scratch.keep(self._merged(runs).filter(F.col("n_docs") >= min_docs).select(*KEY))
+        return self._scratch.keep(self._merged(runs).filter(F.col("n_docs") >= min_docs).drop("n_docs"))
 
     def without_frequent(self, docs: DataFrame, min_docs: int) -> DataFrame:
         """``docs`` with the array ``lines`` of what stays and ``n_lines``, the number of lines before.
@@ -92,14 +97,11 @@ class LineRuns:
         if frequent.count() <= BROADCAST_LINES:
             frequent = F.broadcast(frequent)
         rows = docs.withColumn("__row", F.monotonically_increasing_id())
-        places = rows.select("__row", F.posexplode(line_hashes(F.col("text"), self._min_chars)).alias("at", "line"))
-        dropped = (
-            places.filter("line is not null")
-            .select("__row", "at", "line.*")
-            .join(frequent, list(KEY), "left_semi")
-            .groupBy("__row")
-            .agg(F.array_sort(F.collect_list("at")).alias("__dropped"))
-        )
+        places = rows.select("__row", "doc_id", F.posexplode(line_hashes(F.col("text"), self._min_chars)).alias("at", "line"))
+        found = places.filter("line is not null").select("__row", "doc_id", "at", "line.*").join(frequent, list(KEY))
+        if self._first:
+            found = found.filter("doc_id <> first")
+        dropped = found.groupBy("__row").agg(F.array_sort(F.collect_list("at")).alias("__dropped"))
         joined = rows.join(dropped.hint("shuffle_hash"), "__row", "left")
         return joined.select(
             *docs.columns,
@@ -118,30 +120,28 @@ def _except_places(lines: Column, places: Column) -> Column:
     return F.when(places.isNull(), lines).otherwise(F.flatten(stretches))
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, most: float = 1.0) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_first: bool = False) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_docs`` documents, from all of them.
 
     All batches are counted before any line is dropped, so the result does
-    not depend on how documents are dealt to the ``batches``. A document that
-    would lose more than ``most`` of its lines stays as it is: it is a copy of
-    others, and dropping lines would leave none of them. Returns the
-    columns of ``docs`` with the new ``text``, plus ``n_lines`` (before) and
-    ``n_dropped``. A NULL text becomes empty; a repeated row counts as one
-    more document; columns named ``n_lines`` or ``n_dropped`` are replaced.
-    ``docs`` must read the same rows in the same order each time, as a stored
-    table does.
+    not depend on how documents are dealt to the ``batches``. With
+    ``keep_first`` a line stays in the document with the smallest ``doc_id``
+    that has it, so documents that are copies of each other don't lose their
+    text altogether. Returns the columns of ``docs`` with the new ``text``,
+    plus ``n_lines`` (before) and ``n_dropped``. A NULL text becomes empty; a
+    repeated row counts as one more document; columns named ``n_lines`` or
+    ``n_dropped`` are replaced. ``docs`` must read the same rows in the same
+    order each time, as a stored table does.
     """
     docs = docs.drop("n_lines", "n_dropped", "lines")
-    runs = LineRuns(docs.sparkSession, min_chars)
+    runs = LineRuns(docs.sparkSession, min_chars, keep_first=keep_first)
     for batch in range(batches):
         runs.add(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     kept = runs.without_frequent(docs, min_docs)
-    spared = F.col("n_lines") - F.size("lines") > most * F.col("n_lines")
-    left = F.when(spared, F.coalesce("text", F.lit(""))).otherwise(F.array_join("lines", "\n"))
     return kept.select(
-        *(left.alias("text") if c == "text" else c for c in docs.columns),
+        *(F.array_join("lines", "\n").alias("text") if c == "text" else c for c in docs.columns),
         "n_lines",
-        F.when(spared, F.lit(0).cast("long")).otherwise(F.col("n_lines") - F.size("lines")).alias("n_dropped"),
+        (F.col("n_lines") - F.size("lines")).alias("n_dropped"),
     )
 
 

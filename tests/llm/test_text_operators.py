@@ -8,7 +8,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate
 from stellata.llm.chat import conversation_report, format_conversations
 from stellata.llm.line_runs import drop_frequent_lines, line_report
 from stellata.llm.mixing import mix_sources, mixed_sizes
@@ -90,11 +92,14 @@ def test_frequent_lines_go_everywhere(spark):
         assert (row.n_lines, row.n_dropped, row.kept_sha256) == (len(before), len(before) - len(after), digest("\n".join(after)))
 
 
-def test_copies_of_whole_documents_keep_their_lines(spark):
-    docs = documents(spark, ["same\ntext"] * 12 + ["same\nown 1\nown 2"])
-    kept = {r.doc_id: r.text for r in drop_frequent_lines(docs, most=0.5).collect()}
+def test_shared_lines_stay_in_the_first_document_only(spark):
+    texts = ["same\ntext"] * 12 + ["same\nown 1\nown 2", "Text\nsame\nsame\nown 3"]
+    docs = documents(spark, texts)
+    kept = {r.doc_id: r.text for r in drop_boilerplate(spark, docs.withColumn("n_chars", F.length("text")), "").collect()}
     assert kept[0] == "same\ntext" and kept[12] == "own 1\nown 2"
-    assert drop_frequent_lines(documents(spark, [])).count() == 0
+    assert kept[13] == "own 3"
+    assert [kept[i] for i in range(1, 12)] == [""] * 11
+    assert drop_frequent_lines(documents(spark, []), keep_first=True).count() == 0
 
 
 def test_mix_meets_targets_without_taking_a_document_too_often(spark):
