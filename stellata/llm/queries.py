@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stellata.llm.hyperminhash import near_duplicates
+from stellata.llm.importance import draw_like_target
 from stellata.llm.itq import similar_vectors
+from stellata.llm.licenses import license_report
 from stellata.llm.line_runs import line_report
 from stellata.llm.mixing import mixed_sizes
 from stellata.llm.personal_data import personal_data_report
@@ -68,3 +70,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 50-byte passages that an earlier one has."""
     return passage_report(table(spark, folder, "documents"))
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices and phrases in each document."""
+    return license_report(table(spark, folder, "documents"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5 % of the documents that prefers those worded like the benchmark."""
+    return draw_like_target(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
