@@ -24,7 +24,8 @@ from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
 from stellata.plans import geography, opinions, survey
 from stellata.plans import reports as rep_plan
-from stellata.sources.extracts import EXTRACTS, Landing, read_extract
+from stellata.plans.profiling import column_fill
+from stellata.sources.extracts import EXTRACTS, STATISTICS, Landing, land_extract, read_extract
 from stellata.sources.scratch import path_exists
 from stellata.sources.warehouse import Warehouse
 
@@ -313,3 +314,22 @@ def extract_landing_import(wh: Warehouse, spark: SparkSession, folder: str, laye
         ]
     )
     return spark.createDataFrame(rows, schema)
+
+
+def csv_landing_import(wh: Warehouse, folder: str, layer: str = "landing", null_marker: str | None = "") -> DataFrame:
+    """Land the statistical extracts ``<folder>/<table>.csv``, each table whole, and report how full their columns are.
+
+    Lines that do not fit a table's schema go whole to ``<table>_rejected``, which
+    is written also when empty, so a person can mend the file and land it again.
+    Returns ``table_name``, ``column_name``, ``landed_rows``, ``null_values``,
+    ``distinct_values`` and the table's ``rejected_lines``.
+    """
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        paths = {table: f"{folder.rstrip('/')}/{table}.csv" for table in STATISTICS}
+        landed = dict(zip(paths, pool.map(lambda t: land_extract(wh.spark, paths[t], t, null_marker), paths), strict=True))
+    wh.write_many([(extract.rows, layer, table) for table, extract in landed.items()])
+    wh.write_many([(extract.rejected, layer, f"{table}_rejected") for table, extract in landed.items()])
+    rejected = wh.row_counts([(layer, f"{table}_rejected") for table in landed])
+    rejected = rejected.select(F.regexp_replace("table_name", "_rejected$", "").alias("table_name"), F.col("row_count").alias("rejected_lines"))
+    filled = column_fill({table: wh.read(layer, table) for table in landed}).withColumnRenamed("rows", "landed_rows")
+    return filled.join(F.broadcast(rejected), "table_name")  # one row per table

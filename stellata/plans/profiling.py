@@ -41,6 +41,33 @@ def member_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How full each column of each table is: ``rows``, ``null_values`` and exact ``distinct_values``.
+
+    Each table is scanned once. Its columns are stacked as text and reduced to
+    distinct values with their rows before anything is counted, so one value in
+    most rows costs one pair per task. An empty table has a row of zeros per column.
+    """
+    out = None
+    for name, df in tables.items():
+        pairs = df.select(
+            F.explode(
+                F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+            ).alias("__p")
+        ).select("__p.*", F.lit(1).alias("n"))
+        # One more pair without rows, so that no column is missing.
+        names = df.sparkSession.createDataFrame([(c, None, 0) for c in df.columns], "column_name string, value string, n int")
+        values = pairs.unionByName(names).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+        filled = values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_values"),
+            F.count("value").alias("distinct_values"),
+        )
+        filled = filled.select(F.lit(name).alias("table_name"), "*")
+        out = filled if out is None else out.unionByName(filled)
+    return out
+
+
 def distinct_estimates(df: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
     """Sketch estimate of distinct non-NULL values per string column, in one pass.
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stellata.sources.scratch import Scratch
+
 
 class SchemaMismatch(ValueError):
     """An input's columns or types differ from the declared schema."""
@@ -105,7 +108,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 LANDING_TABLES = tuple(SCHEMAS)
 
-EXTRACTS = (
+# The column in which a CSV line is kept whole when it does not fit the schema.
+UNREADABLE_LINE = "__unreadable_line"
+
+STATISTICS = (
     "calls_extract",
     "reports_extract",
     "convictions_extract",
@@ -115,8 +121,8 @@ EXTRACTS = (
     "violence_causes",
     "opinion_agreement",
     "prevalence_perception",
-    "survey_responses",
 )
+EXTRACTS = (*STATISTICS, "survey_responses")
 
 
 def header_key(name: str) -> str:
@@ -126,27 +132,32 @@ def header_key(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", plain.lower()).strip("_")
 
 
-def conform_columns(
-    df: DataFrame, canonical: Sequence[str], aliases: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Rename headers to their ``canonical`` spelling.
+def conform_names(
+    names: Sequence[str], canonical: Sequence[str], aliases: Mapping[str, str] | None = None
+) -> list[str]:
+    """The ``canonical`` spelling of each header.
 
     A header matches a canonical name when both have the same ``header_key``;
     ``aliases`` maps further header keys to canonical names. Headers that
     match nothing keep their name. Two inputs mapping to one name raise.
     """
     targets = {header_key(c): c for c in canonical}
-    for k, v in (aliases or {}).items():
-        targets[header_key(k)] = v
-    renames: dict[str, str] = {}
+    targets |= {header_key(k): v for k, v in (aliases or {}).items()}
     seen: dict[str, str] = {}
-    for name in df.columns:
+    for name in names:
         target = targets.get(header_key(name), name)
         if target in seen:
             raise SchemaMismatch(f"headers {seen[target]!r} and {name!r} both map to {target!r}")
         seen[target] = name
-        if target != name:
-            renames[name] = target
+    return list(seen)
+
+
+def conform_columns(
+    df: DataFrame, canonical: Sequence[str], aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Rename the columns of ``df`` to their ``canonical`` spelling; see ``conform_names``."""
+    names = conform_names(df.columns, canonical, aliases)
+    renames = {old: new for old, new in zip(df.columns, names, strict=True) if old != new}
     return df.withColumnsRenamed(renames) if renames else df
 
 
@@ -175,38 +186,56 @@ def read_extract(
     return check_schema(conformed, declared, table)
 
 
+@dataclass(frozen=True)
+class Landed:
+    """What a raw file holds: ``rows`` of the declared schema, and the lines ``rejected`` (``line``, ``source_file``)."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+
 def land_extract(
     spark: SparkSession,
     path: str,
     table: str,
     null_marker: str | None = None,
     aliases: Mapping[str, str] | None = None,
-) -> DataFrame:
+    multi_line: bool = True,
+) -> Landed:
     """Read a CSV extract with a header row and the declared schema.
 
+    A line whose number or date cannot be read, or with a field too many or too
+    few, is set apart whole; it never lands with a NULL in that place.
+
     Without ``null_marker`` the file has no way to write NULL, so every empty
     text field, quoted or not, is read as blank text ('') and the code 'NA'
     stays text. With a marker, fields equal to it and unquoted empty fields
-    are NULL, and quoted empty fields stay blank.
+    are NULL, and quoted empty fields stay blank; the marker '' means that only
+    unquoted empty fields are NULL.
+
+    Quotes inside a quoted field are doubled. Fields may hold line breaks unless
+    ``multi_line`` is off; with it on, each file is read by one task, so a large
+    extract should come as several files. All files need the same header.
     """
     declared = SCHEMAS[table]
-    header = spark.read.option("header", True).csv(path).columns
-    renamed = conform_columns(
-        spark.createDataFrame([], T.StructType([T.StructField(h, S) for h in header])),
-        declared.fieldNames(),
-        aliases,
-    ).columns
+    quoting = {"header": True, "escape": '"', "multiLine": multi_line}
+    header = spark.read.options(**quoting).csv(path).columns
+    renamed = conform_names(header, declared.fieldNames(), aliases)
     as_read = T.StructType(
         [T.StructField(h, declared[r].dataType if r in declared.fieldNames() else S) for h, r in zip(header, renamed)]
     )
-    reader = spark.read.schema(as_read).option("header", True).option("emptyValue", "")
     # A marker that never occurs stops Spark from reading any text as NULL.
-    reader = reader.option("nullValue", null_marker if null_marker is not None else "\u0000")
-    df = reader.csv(path).toDF(*renamed)
+    reader = spark.read.options(**quoting, nullValue=null_marker or "\u0000", emptyValue="", enforceSchema=False)
+    reader = reader.option("columnNameOfCorruptRecord", UNREADABLE_LINE)
+    lines = reader.schema(T.StructType([*as_read, T.StructField(UNREADABLE_LINE, S)])).csv(path)
+    # Stored, since Spark judges a line only by the columns that a query reads.
+    parsed = Scratch(spark).keep(lines.toDF(*renamed, UNREADABLE_LINE).withColumn("source_file", F.input_file_name()))
+    rejected = parsed.where(F.col(UNREADABLE_LINE).isNotNull()).select(F.col(UNREADABLE_LINE).alias("line"), "source_file")
+    df = parsed.where(F.col(UNREADABLE_LINE).isNull()).select(*renamed)
     if null_marker is None:
         text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
         df = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c in text else F.col(c) for c in df.columns])
-    return check_schema(df, declared, table)
+    return Landed(check_schema(df, declared, table), rejected)
 
 
 class Landing:

@@ -45,14 +45,20 @@ class Scratch:
         self._written: dict[int, tuple[DataFrame, str]] = {}
         path = self._path(self._root)
         self._files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Only a folder that exists is deleted on exit.
+        self._files.mkdirs(path)
         self._files.deleteOnExit(path)
 
     def _path(self, name: str):
         return self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
 
+    def folder(self) -> str:
+        """A new place for files that the caller writes."""
+        return f"{self._root}/{uuid.uuid4().hex}"
+
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return the frame that reads it back."""
-        folder = f"{self._root}/{len(self._written)}-{uuid.uuid4().hex[:8]}"
+        folder = self.folder()
         df.write.parquet(folder)
         stored = self._spark.read.schema(df.schema).parquet(folder)
         self._written[id(stored)] = (stored, folder)
