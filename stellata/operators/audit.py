@@ -9,6 +9,7 @@ partial aggregate before the (small) anti-join against its dimensions.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,58 @@ def check_foreign_keys(
     return used.join(parents.distinct(), ["key_column", "key_value"], "left_anti")
 
 
+def key_report(
+    tables: Mapping[str, DataFrame],
+    rules: Mapping[str, Mapping[str, str | None]],
+    parents: Mapping[str, tuple[DataFrame, str]],
+) -> DataFrame:
+    """Count the rows that break a key, for every key column of ``tables``.
+
+    ``rules`` gives each key column of a table the name of its parent in
+    ``parents`` (a frame and its key), or None for the table's own key. Returns
+    ``table_name``, ``key_column``, ``rule`` ('unique' or 'foreign'),
+    ``checked_rows`` (rows with a non-NULL key) and ``violations``: rows whose
+    own key occurs again, or whose parent is missing.
+
+    Each table is read once, and all keys are counted and matched together.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    keys = [(table, column, parent) for table in tables for column, parent in rules[table].items()]
+    used = [
+        df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("long").alias("key_value")) for c in rules[table]])).alias("k"))
+        .where("k.key_value is not null")
+        .groupBy("k.key_column", "k.key_value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(table).alias("table_name"), "*")
+        for table, df in tables.items()
+        if rules[table]
+    ]
+    known = [
+        parents[parent][0].select(F.lit(table).alias("table_name"), F.lit(column).alias("key_column"), F.col(parents[parent][1]).cast("long").alias("key_value"))
+        for table, column, parent in keys
+        if parent is not None
+    ]
+    # A row without a key for every column, so that empty tables are reported too.
+    listed = spark.createDataFrame(
+        [(t, c, "unique" if parent is None else "foreign") for t, c, parent in keys], "table_name string, key_column string, rule string"
+    )
+    found = reduce(DataFrame.unionAll, used)
+    if known:
+        parent_keys = reduce(DataFrame.unionAll, known).distinct().withColumn("known", F.lit(True))
+        found = found.join(parent_keys, ["table_name", "key_column", "key_value"], "left")
+    else:
+        found = found.withColumn("known", F.lit(None).cast("boolean"))
+    broken = F.when(F.col("rule") == "unique", F.col("n") > 1).otherwise(F.col("known").isNull())
+    return (
+        found.join(F.broadcast(listed), ["table_name", "key_column"], "right")
+        .groupBy("table_name", "key_column", "rule")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("checked_rows"),
+            F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0)).alias("violations"),
+        )
+    )
+
+
 def assert_empty(df: DataFrame, what: str) -> None:
     """Fail with ``what`` and a sample when ``df`` has any row."""
     sample = df.limit(5).collect()

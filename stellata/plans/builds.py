@@ -12,22 +12,25 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stellata.operators.audit import assert_empty, check_foreign_keys, check_unique
+from stellata.operators.audit import assert_empty, key_report
 from stellata.operators.dimensions import Dimension
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
 from stellata.plans import geography, opinions, survey
 from stellata.plans import reports as rep_plan
+from stellata.plans.constraints import STAR_KEYS
 from stellata.plans.profiling import column_fill
 from stellata.sources.extracts import EXTRACTS, STATISTICS, Landing, land_extract, read_extract
 from stellata.sources.scratch import path_exists
-from stellata.sources.warehouse import Warehouse
+from stellata.sources.warehouse import Releases, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -64,50 +67,61 @@ def _calls_dims(lt: Landing) -> dict[str, Dimension]:
     return lt.shared("calls_dims", lambda: calls_plan.calls_dimensions(lt["calls_extract"]))
 
 
-def _check_keys_unique(wh: Warehouse, layer: str, tables: Mapping[str, str]) -> None:
-    """Fail when any table holds a key twice; the checks run as concurrent jobs."""
+@dataclass(frozen=True)
+class Star:
+    """A subject as written: its tables in the order of the report, and the dimensions it borrows from other subjects."""
 
-    def check(item: tuple[str, str]) -> None:
-        table, key = item
-        assert_empty(check_unique(wh.read(layer, table), [key]), f"duplicate {key} in {table}")
+    subject: str
+    tables: Sequence[str]
+    borrowed: Mapping[str, Dimension] = field(default_factory=dict)
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for done in [pool.submit(check, item) for item in tables.items()]:
-            done.result()
+    @property
+    def layer(self) -> str:
+        return layer_of(self.subject)
+
+
+def layer_of(subject: str) -> str:
+    return f"{subject}_dwh"
 
 
-def _check_keys_known(wh: Warehouse, layer: str, table: str, parents: Mapping[str, Dimension]) -> None:
-    """Fail when a key column of a stored table holds a key that its dimension lacks."""
-    checks = [(column, dim.frame, dim.key) for column, dim in parents.items()]
-    assert_empty(check_foreign_keys(wh.read(layer, table), checks), f"keys of {table} missing from their dimensions")
+def star_keys(wh: Warehouse, star: Star) -> DataFrame:
+    """How many rows of each written table break one of its declared keys."""
+    rules = STAR_KEYS[star.subject]
+    stored = {table: wh.read(star.layer, table) for table in rules}
+    parents = {name: (dim.frame, dim.key) for name, dim in star.borrowed.items()}
+    parents |= {table: (stored[table], own) for table, keys in rules.items() for own, parent in keys.items() if parent is None}
+    return key_report(stored, rules, parents)
+
+
+def finish(wh: Warehouse, star: Star) -> DataFrame:
+    """Stop if a written table breaks one of its keys; else return the row counts."""
+    assert_empty(star_keys(wh, star).where("violations > 0"), f"broken keys in the {star.subject} tables")
+    return _written_counts(wh, star.layer, star.tables)
 
 
 # ---------------------------------------------------------------- geography
 
 
+def write_geography(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
+    regions = _regions(lt)
+    tables = {
+        "dim_nazione": geography.nation_seed(wh.spark),
+        "dim_regioni": regions,
+        "dim_provincia_regione": _province_regions(lt, load_ts),
+    }
+    return Star("geography", _write_dims(wh, layer_of("geography"), tables))
+
+
 def geography_seed_load(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
     """Nation seed, region dimension and province hierarchy; seeds overwrite."""
-    layer = "geography_dwh"
-    regions = _regions(lt)
-    provinces = _province_regions(lt, load_ts)
-    wh.write_many(
-        [
-            (geography.nation_seed(wh.spark).frame, layer, "dim_nazione"),
-            (regions.frame, layer, "dim_regioni"),
-            (provinces.frame, layer, "dim_provincia_regione"),
-        ]
-    )
-    keys = {"dim_nazione": "ids_nazione", "dim_regioni": regions.key, "dim_provincia_regione": provinces.key}
-    _check_keys_unique(wh, layer, keys)
-    _check_keys_known(wh, layer, "dim_provincia_regione", {"ids_regione": regions})
-    return _written_counts(wh, layer, list(keys))
+    return finish(wh, write_geography(wh, lt, load_ts))
 
 
 # ---------------------------------------------------------------- calls
 
 
-def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
-    layer = "calls_dwh"
+def write_calls(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
+    layer = layer_of("calls")
     wh.rebuild_layer("calls_transform")
     wh.rebuild_layer(layer)
     calls = lt["calls_extract"]
@@ -122,21 +136,20 @@ def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame
             (calls_plan.fact_calls_by_region(calls, regions, dims, load_ts), layer, "fact_chiamate"),
         ]
     )
-    shared = {dims[n].key: dims[n] for n in ("dim_sesso", "dim_motivi_chiamata", "dim_anno")}
-    facts = {"fact_vittime": "ids", "fact_chiamate": "ids"}
-    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()} | {"dim_regioni": regions.key} | facts)
-    _check_keys_known(wh, layer, "fact_vittime", shared | {"ids_territorio": dims["dim_territorio"]})
-    _check_keys_known(wh, layer, "fact_chiamate", shared | {"ids_regione": regions})
-    return _written_counts(wh, layer, [*names, "dim_nazione", "dim_regioni", *facts])
+    return Star("calls", [*names, "dim_nazione", "dim_regioni", "fact_vittime", "fact_chiamate"])
+
+
+def calls_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    return finish(wh, write_calls(wh, lt, load_ts))
 
 
 # ---------------------------------------------------------------- reports
 
 
-def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
-    layer = "reports_dwh"
+def write_reports(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
+    layer = layer_of("reports")
     wh.rebuild_layer(layer)
-    reports, calls = lt["reports_extract"], lt["calls_extract"]
+    reports = lt["reports_extract"]
     rdims = rep_plan.reports_dimensions(reports)
     cdims = _calls_dims(lt)
     regions = _regions(lt)
@@ -157,18 +170,17 @@ def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> D
     wh.write(rep_plan.count_reconciliation(reports, by_region), layer, "conteggi_denunce")
     wh.write(rep_plan.reports_missing_rows(by_region, stored), layer, "righe_mancanti_denunce")
     log.warning("region-level report fact is %s", "empty" if by_region.isEmpty() else "not empty")
-    parents = {d.key: d for d in (*rdims.values(), cdims["dim_sesso"], cdims["dim_anno"])} | {"ids_territorio": regions}
-    facts = {"fact_denunce_delitti": "ids", "fact_denunce_regioni": "ids"}
-    _check_keys_unique(wh, layer, {n: d.key for n, d in rdims.items()} | facts)
-    for fact in facts:
-        _check_keys_known(wh, layer, fact, {k: parents[k] for k in rep_plan.FACT_KEYS if k in parents} | {"ids_fascia_eta": rdims["dim_eta"]})
-    return _written_counts(
-        wh,
-        layer,
+    return Star(
+        "reports",
         [*names, "fact_denunce_delitti", "fact_denunce_regioni", "conteggi_denunce", "righe_mancanti_denunce"],
+        {"dim_sesso": cdims["dim_sesso"], "dim_anno": cdims["dim_anno"], "dim_regioni": regions},
     )
 
 
+def crime_reports_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    return finish(wh, write_reports(wh, lt, load_ts))
+
+
 # ---------------------------------------------------------------- convictions
 
 
@@ -182,8 +194,8 @@ def store_conviction_summary(wh: Warehouse, convictions: DataFrame, layer: str =
     return stored.orderBy(F.col("totale_condanne").desc_nulls_first())
 
 
-def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
-    layer = "convictions_dwh"
+def write_convictions(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
+    layer = layer_of("convictions")
     wh.rebuild_layer(layer)
     convictions, calls = lt["convictions_extract"], lt["calls_extract"]
     dims = {
@@ -202,31 +214,31 @@ def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> Dat
             (conv_plan.summary_by_offence(convictions), layer, SUMMARY_TABLE, [conv_plan.SUMMARY_FOLDER]),
         ]
     )
-    keys = {"ids_nazione": "dim_nazione", "ids_reato": "dim_tipo_reato", "ids_sesso": "dim_sesso", "ids_anno": "dim_anno"}
-    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()} | {"fact_condanne": "ids"})
-    _check_keys_known(wh, layer, "fact_condanne", {k: dims[d] for k, d in keys.items()})
     wh.write(
         conv_plan.count_reconciliation(wh.read(layer, "fact_condanne"), convictions), layer, "conteggi_condanne"
     )
-    return _written_counts(wh, layer, [*names, "fact_condanne", SUMMARY_TABLE, "conteggi_condanne"])
+    return Star("convictions", [*names, "fact_condanne", SUMMARY_TABLE, "conteggi_condanne"])
+
+
+def convictions_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    return finish(wh, write_convictions(wh, lt, load_ts))
 
 
 # ---------------------------------------------------------------- opinions
 
 
-def stereotype_constellation_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
-    layer = "opinions_dwh"
+def write_opinions(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
+    layer = layer_of("opinions")
     wh.rebuild_layer(layer)
     extracts = {f.extract: lt[f.extract] for f in opinions.OPINION_FACTS}
     dims = opinions.shared_dimensions(extracts["stereotype_acceptance"])
     names = _write_dims(wh, layer, dims)
     wh.write_many([(opinions.build_opinion_fact(spec, extracts, dims), layer, spec.table) for spec in opinions.OPINION_FACTS])
-    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()})
-    _check_keys_unique(wh, layer, {f.table: "ids" for f in opinions.OPINION_FACTS})
-    stored = {n: Dimension(wh.read(layer, n), d.key, d.label, d.rows) for n, d in dims.items()}
-    facts = {f.table: wh.read(layer, f.table) for f in opinions.OPINION_FACTS}
-    assert_empty(opinions.orphan_keys(facts, stored), "opinion fact keys missing from their dimensions")
-    return _written_counts(wh, layer, [*names, *[f.table for f in opinions.OPINION_FACTS]])
+    return Star("opinions", [*names, *[f.table for f in opinions.OPINION_FACTS]])
+
+
+def stereotype_constellation_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    return finish(wh, write_opinions(wh, lt, load_ts))
 
 
 # ---------------------------------------------------------------- survey
@@ -244,15 +256,14 @@ def place_corrections(wh: Warehouse, lt: Landing) -> DataFrame:
     """
     if path_exists(wh.spark, lt.path("place_corrections")):
         return lt["place_corrections"]
-    wh.create_if_absent(wh.spark.createDataFrame([], CORRECTIONS_SCHEMA), "survey_manual", CORRECTIONS_TABLE)
-    return wh.read("survey_manual", CORRECTIONS_TABLE)
+    wh.kept.create_if_absent(wh.spark.createDataFrame([], CORRECTIONS_SCHEMA), "survey_manual", CORRECTIONS_TABLE)
+    return wh.kept.read("survey_manual", CORRECTIONS_TABLE)
 
 
-def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
-    """Survey landing to the checked survey star."""
+def write_survey(wh: Warehouse, lt: Landing, load_ts: datetime) -> Star:
     corrections = place_corrections(wh, lt)
     wh.rebuild_layer("survey_transform")
-    layer = "survey_dwh"
+    layer = layer_of("survey")
     wh.rebuild_layer(layer)
     responses, provinces = lt["survey_responses"], lt["provinces"]
     star = survey.build_survey(responses, provinces, provinces.count(), corrections)
@@ -266,15 +277,12 @@ def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFram
             (star.fact, layer, "fact_sondaggio"),
         ]
     )
-    names = list(dims)
+    return Star("survey", [*dims, "et_dim_provincia", "fact_sondaggio"])
 
-    _check_keys_unique(wh, layer, {n: d.key for n, d in dims.items()})
-    _check_keys_unique(wh, layer, {"fact_sondaggio": "ids_risposta"})
-    stored = {n: Dimension(wh.read(layer, n), d.key, d.label, d.rows) for n, d in dims.items()}
-    assert_empty(
-        survey.fact_orphan_keys(wh.read(layer, "fact_sondaggio"), stored), "survey fact keys missing from dimensions"
-    )
-    return _written_counts(wh, layer, [*names, "et_dim_provincia", "fact_sondaggio"])
+
+def survey_star_build(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    """Survey landing to the checked survey star."""
+    return finish(wh, write_survey(wh, lt, load_ts))
 
 
 # ---------------------------------------------------------------- refresh and landing
@@ -299,6 +307,38 @@ def warehouse_refresh(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFram
     return out
 
 
+def refresh_and_publish(releases: Releases, lt: Landing, load_ts: datetime) -> DataFrame:
+    """Refresh every subject beside the published version, and publish the new one once all of its checks have passed.
+
+    A failed check raises, and readers keep the last version as it was.
+    """
+    version = releases.begin()
+    try:
+        counts = warehouse_refresh(version, lt, load_ts)
+    except BaseException:
+        version.drop()
+        raise
+    releases.publish(version)
+    return counts
+
+
+def published_counts(releases: Releases, tables: Sequence[tuple[str, str]]) -> DataFrame:
+    """Rows that readers find in each table, given as (subject, table name)."""
+    version = releases.current()
+    counts = None
+    for subject, table in tables:
+        one = version.row_count(layer_of(subject), table).select(F.lit(subject).alias("subject"), "*")
+        counts = one if counts is None else counts.unionAll(one)
+    return counts
+
+
+def statistics_key_check(wh: Warehouse, lt: Landing, load_ts: datetime) -> DataFrame:
+    """Write the geography, calls, reports and convictions tables, and report every one of their keys."""
+    writers = (write_geography, write_calls, write_reports, write_convictions)
+    stars = [write(wh, lt, load_ts) for write in writers]
+    return reduce(DataFrame.unionAll, [star_keys(wh, star).select(F.lit(star.subject).alias("subject"), "*") for star in stars])
+
+
 def extract_landing_import(wh: Warehouse, spark: SparkSession, folder: str, layer: str = "landing") -> DataFrame:
     """Load every extract into the landing layer with its declared schema, whole."""
     rows = []

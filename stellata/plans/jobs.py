@@ -497,6 +497,11 @@ def warehouse_refresh_entry(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder, "warehouse_refresh")
 
 
+def statistics_stars_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of the geography, calls, reports and convictions tables break each of their keys."""
+    return _build(spark, folder, "statistics_key_check")
+
+
 def extract_landing_import(spark: SparkSession, folder: str) -> DataFrame:
     """Load every extract into the landing layer with its declared schema."""
     from stellata.plans import builds

@@ -10,6 +10,7 @@ what the catalog owns.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,18 +28,25 @@ def _ident(name: str) -> str:
 
 
 class Warehouse:
-    """Layers and tables under ``root``; ``prefix`` namespaces the databases."""
+    """Layers and tables under ``root``; ``prefix`` namespaces the databases.
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    ``kept`` is the warehouse of tables that people edit, which outlive a
+    version; by default this one.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", kept: Warehouse | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.prefix = prefix
+        self.kept = kept or self
+        self._layers: set[str] = set()
 
     def database(self, layer: str) -> str:
         """The database of ``layer``, created at ``root/layer`` when missing."""
         name = _ident(f"{self.prefix}{layer}")
         location = f"{self.root}/{_ident(layer)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+        self._layers.add(layer)
         return name
 
     def name(self, layer: str, table: str) -> str:
@@ -149,3 +157,51 @@ class Warehouse:
             one = self.row_count(layer, table)
             out = one if out is None else out.unionByName(one)
         return out
+
+    def drop(self) -> None:
+        """Drop every layer that was opened through this object."""
+        for layer in sorted(self._layers):
+            self.drop_layer(layer)
+
+
+class Releases:
+    """Versions of a warehouse side by side, of which readers see the one published last.
+
+    A version is written under its own folder and databases, out of readers'
+    sight. Publishing adds one empty file, named after the version, to a list of
+    releases: a single step that any shared file system takes whole or not at
+    all. So readers that open ``current()`` find all tables of one version.
+    Earlier versions stay, for readers that still use them, until someone drops
+    their databases. Publish from one job at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.prefix = prefix
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._path = lambda name: path(f"{self.root}/releases{name}")
+        self._files = self._path("").getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _open(self, version: str) -> Warehouse:
+        kept = Warehouse(self.spark, f"{self.root}/kept", f"{self.prefix}kept_")
+        return Warehouse(self.spark, f"{self.root}/{version}", f"{self.prefix}{version}_", kept)
+
+    def _published(self) -> list[str]:
+        """Names of the releases, the last one last."""
+        self._files.mkdirs(self._path(""))
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path("")))
+
+    def begin(self) -> Warehouse:
+        """A new version to write, which no reader sees yet."""
+        return self._open(f"v{uuid.uuid4().hex[:12]}")
+
+    def publish(self, version: Warehouse) -> None:
+        """Let readers find ``version``, all of its tables at once."""
+        name = version.root.rsplit("/", 1)[1]
+        self._files.createNewFile(self._path(f"/{len(self._published()):08d}-{name}"))
+
+    def current(self) -> Warehouse | None:
+        """The version published last; None before the first."""
+        published = self._published()
+        return self._open(published[-1].split("-")[1]) if published else None
