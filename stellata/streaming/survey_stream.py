@@ -41,6 +41,8 @@ SUBMISSION_COLUMNS = tuple(SCHEMAS["survey_responses"].fieldNames())
 DATE_COLUMN = "submitted_date"
 # Table with the highest fact id of each batch, so that the fact need not be read for it.
 LAST_IDS = "last_fact_ids"
+# Table with the answers of each batch whose keys may change later, and the keys that its facts have for them.
+OPEN_ANSWERS = "open_answers"
 DEFAULT_GLOB = "survey_responses*.parquet"
 
 
@@ -144,9 +146,15 @@ class SurveyStarUpdater:
     maximum, in label order within the batch. A full rebuild re-keys
     everything in label order.
 
-    Fact rows, cleansed rows and the last id are stored under the name of their
-    batch, so a batch that stopped halfway replaces its own rows when it
-    runs again.
+    A new member may be one that an earlier answer lacked: the province that a
+    misspelt place was corrected to, or the blank type that a trailing comma
+    leaves. The distinct answers of this kind are therefore looked up again with
+    every batch, and only batches with an answer whose keys changed get new
+    facts. So the facts don't hang on how the answers were split into batches.
+
+    Fact rows, cleansed rows, such answers and the last id are stored under the
+    name of their batch, so a batch that stopped halfway replaces its own rows
+    when it runs again.
     """
 
     def __init__(self, wh: Warehouse, provinces: DataFrame, province_rows: int, corrections: DataFrame,
@@ -193,13 +201,80 @@ class SurveyStarUpdater:
         current = self.wh.read(self.layer, name)
         top = current.agg(F.max(F.col(key))).first()[0] or 0
         top = max(top, 0)
-        known = current.select(F.col(label).alias("__known"))
+        # An answer may read like the label of the unknown member, and is still a member of its own.
+        known = current.where(F.col(key) != UNKNOWN_KEY).select(F.col(label).alias("__known"))
         added = labels.join(known, F.col(label).eqNullSafe(F.col("__known")), "left_anti")
         ranked, n = dense_ids_counted(added, "__rank", [label])
         if n:
             self.wh.append(ranked.select((F.col("__rank") + F.lit(top)).alias(key), label), self.layer, name)
-        frame = self.wh.read(self.layer, name)
-        return Dimension(frame, key, label, frame.count())
+        members = self.wh.read(self.layer, name).where(F.col(key) != UNKNOWN_KEY)
+        return Dimension(members, key, label, members.count())
+
+    def _open_answers(self, cleansed: DataFrame) -> DataFrame:
+        """Distinct answers (``dimension``, ``answer``) whose member may come with a later batch: places, and blank types."""
+        found = cleansed.select(F.lit(survey.PROVINCE_DIMENSION).alias("dimension"), F.explode(F.array(*survey.PLACE_COLUMNS)).alias("answer"))
+        for name, (column, *_) in survey.MULTI_SELECT.items():
+            found = found.unionAll(cleansed.where(F.col(column) == "").select(F.lit(name), column))
+        return found.distinct()
+
+    def _answer_keys(self, answers: DataFrame, dims: dict[str, Dimension]) -> DataFrame:
+        """The ``member_key`` of distinct open answers by the members known so far; a place may have several."""
+        places = answers.where(F.col("dimension") == survey.PROVINCE_DIMENSION).select(F.col("answer").alias("place"))
+        keyed = resolve_with_corrections(places, dims[survey.PROVINCE_DIMENSION], self.corrections)
+        found = keyed.select(F.lit(survey.PROVINCE_DIMENSION).alias("dimension"), F.col("place").alias("answer"), F.col("ids_provincia").alias("member_key"))
+        for name in survey.MULTI_SELECT:
+            members = dims[name].frame.select(F.col(dims[name].label).alias("answer"), F.col(dims[name].key).alias("member_key"))
+            blank = answers.where(F.col("dimension") == name).join(members.where("answer = ''"), "answer", "left")
+            found = found.unionAll(blank.select("dimension", "answer", F.coalesce("member_key", F.lit(UNKNOWN_KEY))))
+        return materialize(found)[0]
+
+    def _fact_keys(self, cleansed: DataFrame, dims: dict[str, Dimension], answers: DataFrame) -> DataFrame:
+        keyed = answers.where(F.col("dimension") == survey.PROVINCE_DIMENSION)
+        places = Dimension(keyed.select(F.col("answer").alias("place"), F.col("member_key").alias("ids_provincia")), "ids_provincia", "place", keyed.count())
+        lookups = []
+        for out, (column, dim_name) in survey.FACT_KEYS.items():
+            if dim_name == survey.PROVINCE_DIMENSION:
+                lookups.append(Lookup(column, places, out, on_miss=UNKNOWN_KEY, null_safe=True))
+            else:
+                lookups.append(Lookup(column, dims[dim_name], out, on_miss=UNKNOWN_KEY))
+        return apply_lookups(cleansed, lookups).select(*survey.FACT_KEYS)
+
+    def _last_id(self, but: str) -> int:
+        """The highest fact id of all batches other than ``but``."""
+        if not self.wh.exists(self.layer, LAST_IDS):
+            return 0
+        return self.wh.read(self.layer, LAST_IDS).where(F.col("batch") != but).agg(F.max("last_id")).first()[0] or 0
+
+    def _store(self, facts: DataFrame, answers: DataFrame, last_id: int, batch: str) -> None:
+        """Replace the facts of a batch; its open answers go last, since they tell which batches are up to date."""
+        self.wh.replace_batch(facts.select("ids_risposta", *survey.FACT_KEYS), self.layer, "fact_sondaggio", batch)
+        self.wh.replace_batch(self.wh.spark.createDataFrame([(last_id,)], "last_id long"), self.layer, LAST_IDS, batch)
+        self.wh.replace_batch(answers, self.layer, OPEN_ANSWERS, batch)
+
+    def _rekey_earlier(self, dims: dict[str, Dimension], own: str) -> None:
+        """Give new facts to the earlier batches that have an answer whose keys have changed."""
+        wh, layer = self.wh, self.layer
+        if not wh.exists(layer, OPEN_ANSWERS):
+            return
+        stored = wh.read(layer, OPEN_ANSWERS).where(F.col("batch") != own)
+        answers = ["dimension", "answer"]
+        now = self._answer_keys(stored.select(*answers).distinct(), dims)
+        held = stored.select("batch", *answers).distinct().alias("held")
+        same = (F.col("held.dimension") == F.col("now.dimension")) & F.col("held.answer").eqNullSafe(F.col("now.answer"))
+        current = held.join(now.alias("now"), same).select("batch", "held.dimension", "held.answer", "member_key")
+        both = stored.select("batch", *answers, "member_key", F.lit(-1).alias("n")).unionAll(current.withColumn("n", F.lit(1)))
+        changed = both.groupBy("batch", *answers, "member_key").agg(F.sum("n").alias("n")).where("n <> 0")
+        for batch in sorted(r.batch for r in changed.select("batch").distinct().collect()):
+            cleansed = wh.read(layer, "tt_sondaggio_pulito").where(F.col("batch") == batch).select(*survey.CLEANSED_COLUMNS)
+            keys = self._answer_keys(self._open_answers(cleansed), dims)
+            facts, n = dense_ids_counted(self._fact_keys(cleansed, dims, keys), "__n")
+            old = wh.read(layer, "fact_sondaggio").where(F.col("batch") == batch).select("ids_risposta")
+            ids, n_old = dense_ids_counted(old, "__n", ["ids_risposta"])
+            # An answer never loses keys: the old ids are used again, and further rows get the next free ones.
+            highest = old.agg(F.max("ids_risposta")).first()[0] or 0
+            top = max(self._last_id(batch), highest)
+            facts = facts.join(ids, "__n", "left").withColumn("ids_risposta", F.coalesce("ids_risposta", F.col("__n") - n_old + top))
+            self._store(facts, keys, top + n - n_old if n > n_old else highest, batch)
 
     def apply(self, batch: DataFrame, name: str) -> None:
         """Add a batch; ``name`` is its own among all batches of the star, and the same when it runs again."""
@@ -220,25 +295,11 @@ class SurveyStarUpdater:
             rejects = rejects.join(wh.read(layer, "et_dim_provincia"), "messaggio", "left_anti")
         wh.append(rejects.distinct(), layer, "et_dim_provincia")
 
-        values = fresh.select(F.explode(F.array(*[F.col(c) for c in survey.PLACE_COLUMNS])).alias("place")).distinct()
-        places, place_rows = materialize(
-            resolve_with_corrections(values, dims[survey.PROVINCE_DIMENSION], self.corrections)
-        )
-        place_dim = Dimension(places, "ids_provincia", "place", place_rows)
-        lookups = []
-        for out, (column, dim_name) in survey.FACT_KEYS.items():
-            if dim_name == survey.PROVINCE_DIMENSION:
-                lookups.append(Lookup(column, place_dim, out, on_miss=UNKNOWN_KEY, null_safe=True))
-            else:
-                lookups.append(Lookup(column, dims[dim_name], out, on_miss=UNKNOWN_KEY))
-        keyed = apply_lookups(fresh, lookups).select(*survey.FACT_KEYS)
-        top = 0
-        if wh.exists(layer, LAST_IDS):
-            top = wh.read(layer, LAST_IDS).where(F.col("batch") != name).agg(F.max("last_id")).first()[0] or 0
-        facts, n = dense_ids_counted(keyed, "__n")
-        facts = facts.select((F.col("__n") + F.lit(top)).alias("ids_risposta"), *survey.FACT_KEYS)
-        wh.replace_batch(facts, layer, "fact_sondaggio", name)
-        wh.replace_batch(wh.spark.createDataFrame([(top + n,)], "last_id long"), layer, LAST_IDS, name)
+        self._rekey_earlier(dims, name)
+        keys = self._answer_keys(self._open_answers(fresh), dims)
+        top = self._last_id(name)
+        facts, n = dense_ids_counted(self._fact_keys(fresh, dims, keys), "__n")
+        self._store(facts.withColumn("ids_risposta", F.col("__n") + top), keys, top + n, name)
         dated = fresh.withColumn(DATE_COLUMN, F.to_date("submitted_at")).hint("rebalance", F.col(DATE_COLUMN))
         wh.replace_batch(dated, layer, "tt_sondaggio_pulito", name, [DATE_COLUMN])
 
@@ -256,6 +317,31 @@ def update_star(cleansed: DataFrame, updater: SurveyStarUpdater, checkpoint: str
     return writer.start()
 
 
+def key_mapping(wh: Warehouse, rebuilt: DataFrame, layer: str = "survey_stream") -> DataFrame:
+    """Map the members of a streamed star to the keys of a full rebuild over the same answers.
+
+    ``rebuilt`` holds ``dimension``, ``member_key`` and ``label``. Members are the
+    same if their labels are, NULL included; the unknown member only maps to
+    itself, whatever other label reads like it. Returns ``dimension``, ``label``,
+    ``streamed_key`` and ``rebuild_key``.
+    """
+    streamed = None
+    for name in sorted({dim for _, dim in survey.FACT_KEYS.values()}):
+        members = wh.read(layer, name)
+        key, label = members.columns
+        part = members.select(F.lit(name).alias("dimension"), F.col(key).alias("streamed_key"), F.col(label).alias("label"))
+        streamed = part if streamed is None else streamed.unionAll(part)
+    streamed, rebuilt = streamed.alias("s"), rebuilt.alias("r")
+    same = (
+        (F.col("s.dimension") == F.col("r.dimension"))
+        & F.col("s.label").eqNullSafe(F.col("r.label"))
+        & ((F.col("streamed_key") == UNKNOWN_KEY) == (F.col("member_key") == UNKNOWN_KEY))
+    )
+    return rebuilt.join(streamed, same, "left").select(
+        "r.dimension", "r.label", "streamed_key", F.col("member_key").alias("rebuild_key")
+    )
+
+
 # ---------------------------------------------------------------- jobs over a landing folder
 
 
@@ -288,8 +374,8 @@ def survey_cleansed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("survey_stream", "tt_sondaggio_pulito").select(*survey.CLEANSED_COLUMNS)
 
 
-def survey_fact_stream_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a survey star current from the folder's submission stream; return its fact."""
+def _streamed_star(spark: SparkSession, folder: str) -> Warehouse:
+    """A fresh warehouse with the star of the folder's submissions, read as a stream."""
     from stellata.plans.jobs import open_landing
 
     lt: Landing = open_landing(spark, folder)
@@ -299,4 +385,16 @@ def survey_fact_stream_update(spark: SparkSession, folder: str) -> DataFrame:
     updater = SurveyStarUpdater(wh, provinces, rows, lt["place_corrections"])
     stream = cleansed_rows(submissions_stream(spark, folder), provinces, rows)
     update_star(stream, updater, f"{wh.root}/streams/star").awaitTermination()
-    return wh.read("survey_stream", "fact_sondaggio").drop("batch")
+    return wh
+
+
+def survey_fact_stream_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a survey star current from the folder's submission stream; return its fact."""
+    return _streamed_star(spark, folder).read("survey_stream", "fact_sondaggio").drop("batch")
+
+
+def survey_star_incremental_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The key that a full rebuild gives to each member of the streamed survey star."""
+    from stellata.plans.jobs import dims_with_unknown_member
+
+    return key_mapping(_streamed_star(spark, folder), dims_with_unknown_member(spark, folder))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from stellata.plans import jobs
 from stellata.plans import reference_sql as ref
@@ -150,3 +152,66 @@ def test_star_update_matches_batch_members_and_rows(spark, tiny_dir, scratch_dir
         dim_key = dims[dim_name].columns[0]
         orphans = fact.join(dims[dim_name], fact[key] == dims[dim_name][dim_key], "left_anti")
         assert orphans.isEmpty(), key
+
+
+def _facts_with_rebuilt_keys(wh: Warehouse, mapping) -> Counter:
+    """The streamed facts with every key replaced by the one of a full rebuild."""
+    known = {(r.dimension, r.streamed_key): r.rebuild_key for r in mapping}
+    facts = wh.read("survey_stream", "fact_sondaggio").select(*ss.survey.FACT_KEYS).collect()
+    return Counter(tuple(known[dim, fact[key]] for key, (_, dim) in ss.survey.FACT_KEYS.items()) for fact in facts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streamed_facts_equal_a_rebuild_for_any_split(spark, scratch_dir, folder):
+    from tests.conftest import data_root
+
+    source = os.path.join(data_root(), folder)
+    files, inbox = os.path.join(scratch_dir, "files"), os.path.join(scratch_dir, "inbox")
+    os.makedirs(files)
+    paths = split_submissions(source, files, 3)
+    for age, path in enumerate(paths):  # the newest rows are read first
+        os.utime(path, (10_000 - age, 10_000 - age))
+    _stage(paths, inbox)
+    lt = jobs.open_landing(spark, source)
+    provinces = lt["provinces"]
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix=f"split_{folder.replace('.', '_')}_")
+    updater = ss.SurveyStarUpdater(wh, provinces, provinces.count(), lt["place_corrections"])
+    stream = ss.cleansed_rows(ss.submissions_stream(spark, inbox, max_files_per_trigger=1), provinces, provinces.count())
+    ss.update_star(stream, updater, os.path.join(scratch_dir, "ckpt")).awaitTermination()
+
+    members = jobs.dims_with_unknown_member(spark, source)
+    mapping = ss.key_mapping(wh, members).collect()
+    assert len(mapping) == members.count()
+    assert all(r.streamed_key is not None and (r.streamed_key == -1) == (r.rebuild_key == -1) for r in mapping)
+    assert len({(r.dimension, r.streamed_key) for r in mapping}) == len(mapping)
+    rebuilt = Counter(tuple(r) for r in jobs.fact_survey(spark, source).drop("ids_risposta").collect())
+    assert _facts_with_rebuilt_keys(wh, mapping) == rebuilt
+
+
+def test_a_late_province_gives_earlier_answers_their_key(spark, tiny_dir, scratch_dir):
+    provinces = jobs.open_landing(spark, tiny_dir)["provinces"]
+    first, second = (r.province_name for r in provinces.orderBy("province_name").limit(2).collect())
+    # A made-up correction; its capital keeps it from naming a member by itself.
+    corrections = spark.createDataFrame([("Typo", first)], "original string, corrected string")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="late_")
+    updater = ss.SurveyStarUpdater(wh, provinces, provinces.count(), corrections)
+
+    def answers(*places):
+        blank = {name: None for name in ss.survey.CLEANSED_COLUMNS}
+        rows = [blank | {"home_province": place, "gender": str(i), "violence_types": types} for i, (place, types) in enumerate(places)]
+        schema = ", ".join(f"{c} {'timestamp_ntz' if c == 'submitted_at' else 'string'}" for c in ss.survey.CLEANSED_COLUMNS)
+        return spark.createDataFrame([tuple(r[c] for c in ss.survey.CLEANSED_COLUMNS) for r in rows], schema)
+
+    def facts():
+        return [tuple(r) for r in wh.read("survey_stream", "fact_sondaggio").orderBy("ids_risposta").select("ids_risposta", "ids_provincia_domicilio", "ids_tipo_violenza").collect()]
+
+    updater.apply(answers(("typo", ""), (second, "x")), "s_0")
+    before = facts()
+    assert before[0][1:] == (-1, -1) or before[1][1:] == (-1, -1)
+    updater.apply(answers((first, "x,")), "s_1")
+    key = wh.read("survey_stream", "dim_provincia").where(F.col("provincia") == first).first()["ids_provincia"]
+    after = facts()
+    assert [i for i, *_ in after] == [1, 2, 3]
+    assert sum(place == key for _, place, _ in after) == 2
+    blank = wh.read("survey_stream", "dim_tipo_violenza").where("tipo_violenza = ''").first()["ids_tipo_violenza"]
+    assert sum(types == blank for *_, types in after) == 1
