@@ -80,3 +80,21 @@ def is_total_label(c: ColumnLike, labels: tuple[str, ...]) -> Column:
     """
     folded = F.upper(trim_text(F.coalesce(col(c), F.lit(""))))
     return folded.isin([lbl.upper() for lbl in labels])
+
+
+def deletion_variants(c: ColumnLike, most: int) -> Column:
+    """The distinct texts left when up to ``most`` characters are deleted.
+
+    Two texts within ``most`` edits of each other share a variant, which turns
+    a search for similar texts into an equality join. An array of the text's
+    length to the power of ``most``, so meant for names.
+    """
+
+    def one_less(text: Column) -> Column:
+        places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(text.substr(F.lit(1), i - 1), text.substr(i + 1, F.length(text))))
+
+    variants = F.array(col(c))
+    for _ in range(most):
+        variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(variants, one_less))))
+    return variants

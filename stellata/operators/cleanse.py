@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellata.functions.text import format_message, trim_text
+from stellata.functions.text import deletion_variants, format_message, trim_text
 from stellata.operators.dimensions import UNKNOWN_KEY, Dimension, add_unknown_member, key_labels
 from stellata.operators.sizing import sized_broadcast
 
@@ -71,6 +71,21 @@ def corrected_dimension(
     return add_unknown_member(dim, unknown_label, UNKNOWN_KEY)
 
 
+def rejected_values(
+    validated: DataFrame, corrections: DataFrame, label: str = "provincia", err: str = "err"
+) -> DataFrame:
+    """Invalid values that no filled-in correction fixes, once per open correction.
+
+    A correction whose ``corrected`` is NULL counts as none, so this is a left
+    join and a NULL test rather than an anti-join.
+    """
+    invalid = validated.where(F.col(err)).select(F.col(label).alias("__bad"))
+    pairs = invalid.join(
+        corrections.select("original", "corrected"), F.col("__bad") == F.col("original"), "left"
+    ).where(F.col("corrected").isNull())
+    return pairs.select(F.col("__bad").alias(label))
+
+
 def reject_report(
     validated: DataFrame,
     corrections: DataFrame,
@@ -79,16 +94,25 @@ def reject_report(
     err: str = "err",
     out: str = "messaggio",
 ) -> DataFrame:
-    """One message per invalid value that no filled-in correction fixes.
+    """One message per invalid value that no filled-in correction fixes."""
+    return rejected_values(validated, corrections, label, err).select(format_message(template, label).alias(out))
 
-    A correction whose ``corrected`` is NULL counts as none, so this is a left
-    join and a NULL test rather than an anti-join.
+
+def nearest_names(values: DataFrame, names: DataFrame, value: str, name: str, most: int = 2) -> DataFrame:
+    """The names at the smallest edit distance from each distinct ``value``, if that is at most ``most``.
+
+    Names are compared lower-cased; ties give a row each. Returns ``value``,
+    ``name`` and ``distance`` for values that have such a name. Only pairs that
+    share a deletion variant are compared.
     """
-    invalid = validated.where(F.col(err)).select(F.col(label).alias("__bad"))
-    pairs = invalid.join(
-        corrections.select("original", "corrected"), F.col("__bad") == F.col("original"), "left"
-    ).where(F.col("corrected").isNull())
-    return pairs.select(format_message(template, "__bad").alias(out))
+    longest = names.agg(F.max(F.length(name))).first()[0] or 0
+    near = values.where(F.length(value) <= longest + most)
+    left = near.select(value, F.explode(deletion_variants(value, most)).alias("__variant"))
+    right = names.select(name, F.explode(deletion_variants(F.lower(name), most)).alias("__variant"))
+    pairs = left.join(right, "__variant").select(value, name).distinct()
+    measured = pairs.withColumn("distance", F.levenshtein(F.col(value), F.lower(name))).where(F.col("distance") <= most)
+    best = F.min("distance").over(Window.partitionBy(value))
+    return measured.withColumn("__best", best).where("distance = __best").drop("__best")
 
 
 def expand_codes(

@@ -17,7 +17,7 @@ from stellata.operators.audit import probe_non_empty, table_counts
 from stellata.operators.dimensions import stack_dimensions
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
-from stellata.plans import geography, opinions, profiling, reports as rep_plan, survey
+from stellata.plans import geography, opinions, overviews, profiling, reports as rep_plan, survey
 from stellata.sources.extracts import LANDING_TABLES, Landing
 from stellata.sources.scratch import shared_folder
 from stellata.sources.warehouse import Warehouse
@@ -303,6 +303,12 @@ def opinion_fact_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     return opinions.orphan_keys(facts, dims)
 
 
+def opinion_shift_between_surveys(spark: SparkSession, folder: str) -> DataFrame:
+    """How each opinion share changed from one survey year to the next."""
+    lt = open_landing(spark, folder)
+    return opinions.shifts_between_surveys({name: lt[name] for name in opinions.SURVEYED})
+
+
 # ---------------------------------------------------------------- survey
 
 
@@ -427,6 +433,27 @@ def multiselect_answer_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return survey.multiselect_answer_tokens(responses, survey.multi_select_dimensions(responses))
 
 
+def place_correction_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The official provinces nearest to each rejected place answer, for a person to choose from."""
+    lt, rows = _survey_inputs(spark, folder)
+    return survey.correction_suggestions(lt["survey_responses"], lt["provinces"], rows, lt["place_corrections"])
+
+
+def survey_types_by_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses that name each type of discrimination and violence, by gender."""
+    lt, rows = _survey_inputs(spark, folder)
+    return survey.types_by_gender(survey.code_expansion(lt["survey_responses"], lt["provinces"], rows))
+
+
+# ---------------------------------------------------------------- overviews
+
+
+def territory_year_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Helpline calls, police reports and convictions side by side per territory and year."""
+    lt = open_landing(spark, folder)
+    return overviews.territory_years(lt["calls_extract"], lt["reports_extract"], lt["convictions_extract"])
+
+
 # ---------------------------------------------------------------- profiling
 
 

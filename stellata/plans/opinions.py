@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellata.operators.audit import check_foreign_keys
@@ -125,3 +125,51 @@ def orphan_keys(facts: Mapping[str, DataFrame], dims: Mapping[str, Dimension]) -
         )
         out = report if out is None else out.unionByName(report)
     return out
+
+
+# extract -> (column of the item asked about, column of the degree of the answer)
+SURVEYED = {
+    "stereotype_acceptance": (STATEMENT, None),
+    "violence_acceptance": (STATEMENT, "acceptability_degree"),
+    "advice_to_women": ("advice", None),
+    "violence_causes": ("possible_causes", None),
+    "opinion_agreement": (STATEMENT, "agreement_degree"),
+    "prevalence_perception": ("prevalence_level", None),
+}
+
+
+def shifts_between_surveys(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """The change of every opinion share from one survey year with a figure to the next.
+
+    A share is one combination of labels. Rows that lack a label are left out, and
+    so is a year in which the share has differing figures.
+    """
+    shares = None
+    for source, (item, degree) in SURVEYED.items():
+        df = extracts[source]
+        columns = {
+            "question_set": "question_set" if "question_set" in df.columns else None,
+            "territory": "territory",
+            "sex": "sex",
+            "indicator": "indicator",
+            "item": item,
+            "degree": degree,
+        }
+        own = df.dropna(subset=[c for c in columns.values() if c]).select(
+            F.lit(source).alias("source"),
+            *[(F.col(c) if c else F.lit(None).cast("string")).alias(name) for name, c in columns.items()],
+            "time_period",
+            "observation",
+        )
+        shares = own if shares is None else shares.unionAll(own)
+    share = ["source", "question_set", "territory", "sex", "indicator", "item", "degree"]
+    values = (
+        shares.groupBy(*share, F.col("time_period").alias("to_year"))
+        .agg(F.min("observation").alias("to_value"), F.max("observation").alias("highest"))
+        .where("to_value = highest")
+    )
+    before = Window.partitionBy(*share).orderBy("to_year")
+    pairs = values.withColumns({"from_year": F.lag("to_year").over(before), "from_value": F.lag("to_value").over(before)})
+    return pairs.where("from_year is not null").select(
+        *share, "from_year", "to_year", "from_value", "to_value", (F.col("to_value") - F.col("from_value")).cast("decimal(19,2)").alias("change")
+    )

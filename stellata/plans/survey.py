@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellata.functions.frames import trim_columns
@@ -19,7 +19,9 @@ from stellata.operators.audit import check_foreign_keys
 from stellata.operators.cleanse import (
     corrected_dimension,
     expand_codes,
+    nearest_names,
     reject_report,
+    rejected_values,
     resolve_with_corrections,
     validate_values,
 )
@@ -170,6 +172,49 @@ def place_rejects(validated: DataFrame, corrections: DataFrame) -> DataFrame:
     return reject_report(validated, corrections, REJECT_TEMPLATE)
 
 
+def correction_suggestions(
+    responses: DataFrame, provinces: DataFrame, province_rows: int, corrections: DataFrame
+) -> DataFrame:
+    """Official provinces nearest to each rejected place answer, and how often it was given.
+
+    Meant for the person who fills in the corrections. A value without a name
+    within two edits has a row too, without a suggestion; blanks have none.
+    """
+    answers = spread_single_split(responses).select(F.explode(F.array(*PLACE_COLUMNS)).alias("answer"))
+    counted, _ = materialize(answers.groupBy(F.lower(trim_text("answer")).alias("valore")).agg(F.count(F.lit(1)).alias("risposte")))
+    validated = validate_values(counted, ["valore"], provinces, province_rows)
+    rejected = rejected_values(validated, corrections).where("provincia <> ''").distinct().withColumnRenamed("provincia", "valore")
+    rejected, _ = materialize(rejected.join(counted, "valore"))
+    nearest = nearest_names(rejected.select("valore"), provinces.select("province_name"), "valore", "province_name")
+    return rejected.join(nearest, "valore", "left").select(
+        "valore", F.col("province_name").alias("suggerimento"), F.col("distance").alias("distanza"), "risposte"
+    )
+
+
+def types_by_gender(cleansed: DataFrame) -> DataFrame:
+    """How many responses of each gender name each type of discrimination and violence, and their share.
+
+    Free text begins with 'altro:' and may hold commas, so it counts as one
+    type, 'altro', with all that follows. Each response also counts once towards
+    its gender, in the same aggregate, for the shares.
+    """
+
+    def types(column: str):
+        known = F.regexp_replace(F.lower(column), r"(?s)(^|,) *altro:.*", ",altro")
+        parts = F.transform(F.split(F.coalesce(known, F.lit("")), ","), trim_text)
+        return F.array_distinct(F.filter(parts, lambda part: part != ""))
+
+    def named(question: str, column: str):
+        return F.transform(types(column), lambda part: F.struct(F.lit(question).alias("domanda"), part.alias("tipo")))
+
+    everyone = F.array(F.struct(F.lit(None).cast("string").alias("domanda"), F.lit(None).cast("string").alias("tipo")))
+    counts = F.concat(everyone, named("tipo_discriminazione", "discrimination_types"), named("tipo_violenza", "violence_types"))
+    gender = F.lower(blank_to_default("gender", NOT_GIVEN)).alias("genere")
+    counted = cleansed.select(gender, F.explode(counts).alias("c")).groupBy("c.domanda", "genere", "c.tipo").agg(F.count(F.lit(1)).alias("risposte"))
+    of_gender = F.sum(F.when(F.col("domanda").isNull(), F.col("risposte"))).over(Window.partitionBy("genere"))
+    return counted.withColumn("quota", F.col("risposte") / of_gender).where(F.col("domanda").isNotNull())
+
+
 def place_keys(cleansed: DataFrame, provinces: Dimension, corrections: DataFrame) -> DataFrame:
     """Province key of each distinct cleansed place answer (NULL included)."""
     values = (

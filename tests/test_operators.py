@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stellata.functions.text import blank_to_default, trim_text
-from stellata.operators.audit import check_foreign_keys, check_unique, missing_rows, probe_non_empty
+from stellata.operators.audit import check_foreign_keys, check_unique, key_report, missing_rows, probe_non_empty
 from stellata.operators.cleanse import (
     corrected_dimension,
     expand_codes,
+    nearest_names,
     reject_report,
     resolve_with_corrections,
     validate_values,
@@ -201,3 +204,47 @@ def test_salted_shuffle_lookup_equals_broadcast_lookup(spark, null_safe):
         broadcast = sorted(tuple(r) for r in apply_lookups(facts, lk).select("n", "k").collect())
         salted = sorted(tuple(r) for r in apply_lookups(facts, lk, broadcast_limit=0, salt_buckets=4).select("n", "k").collect())
         assert salted == broadcast
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_nearest_names_are_those_of_a_search_over_all_pairs(spark):
+    rng = random.Random(3)
+    names = ["Roma", "Como", "Forlì", "L'Aquila", "Reggio / Emilia", "Enna", "Ennà", "A"]
+    values = {"", "x", "rome", "como", "zz", "lungo " * 100}
+    for _ in range(300):  # made-up slips of the pen
+        text = list(rng.choice(names).lower())
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(text) + 1)
+            text[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "ì", " "])
+        values.add("".join(text))
+    got = nearest_names(
+        spark.createDataFrame([(v,) for v in values], "valore string"), spark.createDataFrame([(n,) for n in names], "nome string"), "valore", "nome"
+    )
+    expected = set()
+    for value in values:
+        distances = {name: _edits(value, name.lower()) for name in names}
+        best = min(distances.values())
+        expected |= {(value, name, d) for name, d in distances.items() if d == best <= 2}
+    assert sorted(tuple(r) for r in got.collect()) == sorted(expected)
+
+
+def test_key_report_counts_repeats_and_orphans(spark):
+    facts = spark.createDataFrame([(1, 5), (1, 6), (2, 7), (3, None), (None, 7)], "ids long, ids_sesso int")
+    empty = facts.limit(0)
+    parents = {"dim_sesso": (spark.createDataFrame([(5,), (6,)], "ids_sesso long"), "ids_sesso")}
+    rules = {"ids": None, "ids_sesso": "dim_sesso"}
+    report = key_report({"fact": facts, "fact_vuota": empty}, {"fact": rules, "fact_vuota": rules}, parents)
+    assert sorted(tuple(r) for r in report.collect()) == [
+        ("fact", "ids", "unique", 4, 2),
+        ("fact", "ids_sesso", "foreign", 4, 2),
+        ("fact_vuota", "ids", "unique", 0, 0),
+        ("fact_vuota", "ids_sesso", "foreign", 0, 0),
+    ]
