@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellata.llm.components import connected
@@ -158,7 +158,9 @@ def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int,
     stands apart). Two texts share at most what both share with the centre,
     and the shingles that the centre lacks. So either their sizes and
     what they share with the centre suffice, which few sizes do for a text
-    unlike the centre, or they meet in a shingle that the centre lacks.
+    unlike the centre, or they meet in a shingle that the centre lacks. Each text
+    that stands apart looks for others only by its rarest shingles of that
+    kind, since those that most texts around the centre have tell nothing.
     """
     sets = _members(crowd.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), docs, size, scratch)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
@@ -185,10 +187,17 @@ def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int,
     sized = beside.select("centre", step(F.col("n")).alias("step"), *names).toDF("centre", "step", *others)
     by_size = reach.join(sized, ["centre", "step"]).filter("grp <> other_grp").filter(fits(0))
 
-    extras = beside.select("centre", F.explode("extra").alias("shingle"), "far", *names)
-    met = extras.filter("far").drop("far").join(extras.drop("far").toDF("centre", "shingle", *others), ["centre", "shingle"])
-    shared = met.filter("grp <> other_grp").groupBy("centre", *names, *others).agg(F.count(F.lit(1)).alias("shared"))
-    found = by_size.select("doc_id", "other_doc_id").unionAll(shared.filter(fits(F.col("shared"))).select("doc_id", "other_doc_id"))
+    # A similar text shares at least ``need`` of the extra shingles, so also one of the rarest: all but ``need`` - 1 of them.
+    need = F.ceil(percent * (F.col("n") + F.greatest("common", F.col("n") * percent / 100)) / (100 + percent) - F.col("common") - 1e-6)
+    extras = beside.select("centre", F.explode("extra").alias("shingle"), *names)
+    held = extras.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
+    offered = F.size("extra") - F.greatest(need, F.lit(1)) + 1
+    apart = beside.filter("far").select("centre", *names, offered.alias("offered"), F.size("extra").alias("n_extra"), F.explode("extra").alias("shingle"))
+    # Shingles that no other text has would come first, so places are counted from the most common one.
+    place = F.row_number().over(Window.partitionBy("centre", "doc_id").orderBy(F.desc("held"), "shingle"))
+    rare = apart.join(held, ["centre", "shingle"]).withColumn("back", place).filter("n_extra - back < offered")
+    met = rare.drop("held", "back", "offered", "n_extra").join(extras.toDF("centre", "shingle", *others), ["centre", "shingle"])
+    found = by_size.select("doc_id", "other_doc_id").unionAll(met.filter("grp <> other_grp").select("doc_id", "other_doc_id"))
     return found.select(*_ordered(F.col("doc_id"), F.col("other_doc_id")))
 
 
