@@ -189,15 +189,17 @@ def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int,
 
     # A similar text shares at least ``need`` of the extra shingles, so also one of the rarest: all but ``need`` - 1 of them.
     need = F.ceil(percent * (F.col("n") + F.greatest("common", F.col("n") * percent / 100)) / (100 + percent) - F.col("common") - 1e-6)
-    extras = beside.select("centre", F.explode("extra").alias("shingle"), *names)
+    extras = beside.select("centre", F.explode("extra").alias("shingle"), *names, F.size("extra").alias("n_extra"))
     held = extras.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
     offered = F.size("extra") - F.greatest(need, F.lit(1)) + 1
     apart = beside.filter("far").select("centre", *names, offered.alias("offered"), F.size("extra").alias("n_extra"), F.explode("extra").alias("shingle"))
     # Shingles that no other text has would come first, so places are counted from the most common one.
     place = F.row_number().over(Window.partitionBy("centre", "doc_id").orderBy(F.desc("held"), "shingle"))
     rare = apart.join(held, ["centre", "shingle"]).withColumn("back", place).filter("n_extra - back < offered")
-    met = rare.drop("held", "back", "offered", "n_extra").join(extras.toDF("centre", "shingle", *others), ["centre", "shingle"])
-    found = by_size.select("doc_id", "other_doc_id").unionAll(met.filter("grp <> other_grp").select("doc_id", "other_doc_id"))
+    met = rare.drop("held", "offered", "n_extra").join(extras.toDF("centre", "shingle", *others, "other_extra"), ["centre", "shingle"])
+    # From the rarest shingle that two texts share, they can share no more than the ones up to the most common, or than the other has.
+    met = met.filter("grp <> other_grp").filter(fits(F.least("back", "other_extra")))
+    found = by_size.select("doc_id", "other_doc_id").unionAll(met.select("doc_id", "other_doc_id"))
     return found.select(*_ordered(F.col("doc_id"), F.col("other_doc_id")))
 
 
