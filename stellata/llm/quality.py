@@ -24,6 +24,9 @@ MAX_RATED = 12_000
 # Features found in fewer rated documents say nothing about others.
 MIN_RATED_DOCS = 8
 
+# Rated documents whose features are looked up at a time while fitting.
+BLOCK = 500
+
 # Length of the first steps towards the fit.
 STEP = 0.15
 # Shares of words that repeat the word before them; a text's level among these is a feature.
@@ -54,14 +57,29 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """Shared feature weights and ordered thresholds."""
+    """Shared feature weights (NaN for features not seen in ratings), ordered thresholds, and the ``shares`` of ratings above each."""
 
     weights: np.ndarray
     thresholds: np.ndarray
+    shares: np.ndarray
+
+    def above(self, features: list[np.ndarray]) -> np.ndarray:
+        """P(grade > k) for each text's features and each threshold k.
+
+        Nothing speaks for or against a text without a word that ratings have seen,
+        so it gets the shares of the rated documents.
+        """
+        weights = [self.weights[own] for own in features]
+        above = tails(self.thresholds, np.array([np.nansum(own) for own in weights]))
+        # Every text has a level of repeated words, which alone says nothing.
+        unknown = [np.count_nonzero(~np.isnan(own)) <= 1 for own in weights]
+        above[unknown] = self.shares
+        return above
+
 
-    def above(self, scores: np.ndarray) -> np.ndarray:
-        """P(grade > k) for each score and each threshold k."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -50, 50)))
+def tails(thresholds: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """P(grade > k) for each score and each threshold k."""
+    return 1 / (1 + np.exp(np.clip(thresholds - scores[:, None], -50, 50)))
 
 
 def fit_ordinal(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, rounds: int = 150, penalty: float = 3e-5) -> OrdinalModel:
@@ -73,22 +91,29 @@ def fit_ordinal(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, round
     grades apart. Each threshold is the one before plus a positive gap,
     which keeps them in order.
     """
-    flat = np.concatenate([*sets, np.empty(0, np.int32)])
-    counts = np.bincount(flat, minlength=1 << BITS)
+    counts = np.zeros(1 << BITS, np.int64)
+    for features in sets:
+        counts[features] += 1
     used = np.flatnonzero(counts >= MIN_RATED_DOCS)
-    column = np.full(1 << BITS, -1)
+    column = np.full(1 << BITS, -1, np.int32)
     column[used] = np.arange(len(used))
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    known = column[flat] >= 0
-    row, col = row[known], column[flat][known]
+    # Documents in blocks, as the row and column of each used feature: a step never holds a number for every feature at once.
+    blocks = []
+    for first in range(0, len(sets), BLOCK):
+        part = sets[first : first + BLOCK]
+        cols = column[np.concatenate(part)]
+        rows = np.repeat(np.arange(first, first + len(part), dtype=np.int32), [len(features) for features in part])
+        blocks.append((rows[cols >= 0], cols[cols >= 0]))
 
     weights, low, gaps = np.zeros(len(used)), -2.0, np.zeros(n_grades - 2)
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (weights, np.zeros(1), gaps)]
     for step in range(1, rounds + 1):
         thresholds = low + np.concatenate([[0], np.cumsum(np.exp(gaps))])
-        scores = np.bincount(row, weights[col], len(sets))
+        scores = np.zeros(len(sets))
+        for rows, cols in blocks:
+            scores += np.bincount(rows, weights[cols], len(sets))
         # P(grade = k) is a difference of neighbouring tails; its slope follows from theirs.
-        tail = OrdinalModel(weights, thresholds).above(scores)
+        tail = tails(thresholds, scores)
         upper = np.hstack([np.ones((len(sets), 1)), tail])[np.arange(len(sets)), grades]
         lower = np.hstack([tail, np.zeros((len(sets), 1))])[np.arange(len(sets)), grades]
         chance = np.maximum(upper - lower, 1e-9)
@@ -101,8 +126,9 @@ def fit_ordinal(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, round
         by_tail /= len(sets)
         by_threshold = by_tail.sum(0)
         later = by_threshold[::-1].cumsum()[::-1]
+        by_score = by_tail.sum(1)
         slopes = (
-            -np.bincount(col, by_tail.sum(1)[row], len(used)),
+            -sum((np.bincount(cols, by_score[rows], len(used)) for rows, cols in blocks), np.zeros(len(used))),
             later[:1],
             later[1:] * np.exp(gaps),
         )
@@ -114,9 +140,10 @@ def fit_ordinal(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, round
         weights, low, gaps = weights - moves[0], low - moves[1][0], gaps - moves[2]
         shrink = STEP * penalty / (np.sqrt(moments[0][1] / (1 - 0.99**step)) + 1e-6)
         weights = np.minimum(weights + shrink, 0)
-    full = np.zeros(1 << BITS)
+    full = np.full(1 << BITS, np.nan)
     full[used] = weights
-    return OrdinalModel(full, low + np.concatenate([[0], np.cumsum(np.exp(gaps))]))
+    shares = (grades[:, None] > np.arange(n_grades - 1)).mean(0) if len(grades) else np.full(n_grades - 1, 0.5)
+    return OrdinalModel(full, low + np.concatenate([[0], np.cumsum(np.exp(gaps))]), shares)
 
 
 def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> OrdinalModel:
@@ -124,7 +151,7 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = M
 
     At most ``max_rated`` rated documents are used, which bounds what the
     driver gathers: their distinct features, not their texts. Ratings
-    without a grade or a document are ignored; without any, all weights are 0.
+    without a grade or a document are ignored; without any, no word is known and all grades are equal.
     """
     chosen = ratings.filter("grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rated)
@@ -137,8 +164,8 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = M
 def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.8) -> DataFrame:
     """Add ``expected_grade``, ``top_probability`` (of the highest grade) and ``kept`` to each row.
 
-    A document is kept if its probability is ``least`` or more. An empty or
-    NULL text has no words to count against it. Columns of ``docs`` with
+    A document is kept if its probability is ``least`` or more. A NULL or empty
+    text, or one of unknown words only, gets the average grade. Columns of ``docs`` with
     one of these names are replaced.
     """
     added = ["expected_grade", "top_probability"]
@@ -149,12 +176,11 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.8) ->
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            scores = np.zeros(batch.num_rows)
+            above = np.zeros((batch.num_rows, len(known.thresholds)))
             for row, data, offsets in text_pieces(batch["text"]):
                 words = hash_words(data, offsets)
-                for i in range(len(offsets) - 1):
-                    scores[row + i] = known.weights[_buckets(words, i)].sum()
-            above = known.above(scores)
+                own = [_buckets(words, i) for i in range(len(offsets) - 1)]
+                above[row : row + len(own)] = known.above(own)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above.sum(1)), pa.array(above[:, -1])], [*batch.schema.names, *added])
 
     return docs.mapInArrow(score, schema).withColumn("kept", F.col("top_probability") >= least)

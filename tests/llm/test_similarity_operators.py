@@ -102,9 +102,12 @@ def test_grades_of_held_out_documents(spark):
     graded = {r.doc_id: r for r in grade_documents(docs, model, least=0.5).collect()}
     held_out = [graded[i] for i in range(600, 900)]
     assert sum(r.kept == (r.grade == 2) for r in held_out) >= 0.95 * len(held_out)
-    assert graded[900].top_probability == graded[901].top_probability
+    # Two thirds of the ratings are above junk, and one third is good.
+    assert graded[900].top_probability == graded[901].top_probability == 1 / 3
+    assert graded[900].expected_grade == 1
     assert grade_documents(docs.limit(0), model).count() == 0
-    assert not train(docs.select("doc_id", "text"), docs.limit(0).select("doc_id", "grade"), n_grades=3).weights.any()
+    untaught = train(docs.select("doc_id", "text"), docs.limit(0).select("doc_id", "grade"), n_grades=3)
+    assert {r.top_probability for r in grade_documents(docs, untaught).collect()} == {0.5}
 
 
 def test_a_large_group_of_variants_is_linked_like_by_brute_force(spark):
