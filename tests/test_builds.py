@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stellata.operators.audit import AuditFailure
 from stellata.plans import builds, jobs, survey
-from stellata.sources.warehouse import Warehouse
+from stellata.sources.warehouse import Releases, Warehouse
 
 LOAD_TS = datetime(2026, 12, 1, 8, 30, tzinfo=timezone.utc)
 
@@ -101,6 +101,49 @@ def test_an_orphaned_key_stops_the_build(spark, tiny_dir, scratch_dir, monkeypat
         builds.calls_star_build(wh, jobs.open_landing(spark, tiny_dir), LOAD_TS)
 
 
+def test_readers_keep_the_last_version_whose_checks_passed(spark, tiny_dir, scratch_dir, monkeypatch):
+    releases = Releases(spark, os.path.join(scratch_dir, "wh"), prefix="published_")
+    assert releases.current() is None
+
+    def refresh(rows, fails=False):
+        def write(wh, lt, load_ts):
+            wh.write(spark.range(rows), "survey_dwh", "fact_sondaggio")
+            assert releases.current() is None or readers() != rows  # not seen before it is published
+            if fails:
+                raise AuditFailure("made up")
+            return wh.row_count("survey_dwh", "fact_sondaggio")
+
+        monkeypatch.setattr(builds, "warehouse_refresh", write)
+        return builds.refresh_and_publish(releases, jobs.open_landing(spark, tiny_dir), LOAD_TS)
+
+    def readers():
+        return builds.published_counts(releases, [("survey", "fact_sondaggio")]).first()["row_count"]
+
+    refresh(3)
+    assert readers() == 3
+    old = releases.current()
+    with pytest.raises(AuditFailure):
+        refresh(4, fails=True)
+    assert readers() == 3
+    refresh(5)
+    assert readers() == 5 and old.read("survey_dwh", "fact_sondaggio").count() == 3
+    databases = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("published_v")]
+    assert len(databases) == 2  # the failed version left nothing behind
+
+
+def test_every_dimension_and_fact_key_is_declared(spark, tiny_dir, scratch_dir):
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="keys_")
+    report = builds.statistics_key_check(wh, jobs.open_landing(spark, tiny_dir), LOAD_TS).collect()
+    assert all(r.violations == 0 for r in report)
+    reported = {(r.subject, r.table_name, r.key_column) for r in report}
+    for subject in ("geography", "calls", "reports", "convictions"):
+        layer = builds.layer_of(subject)
+        for table in spark.catalog.listTables(wh.database(layer)):
+            if table.name.startswith(("dim_", "fact_")):
+                keys = [c for c in wh.read(layer, table.name).columns if c.startswith("ids")]
+                assert {(subject, table.name, key) for key in keys} <= reported
+
+
 def test_conviction_summary_is_split_by_offence(spark, tiny_dir, scratch_dir):
     wh = Warehouse(spark, os.path.join(scratch_dir, "wh"), prefix="conv_")
     lt = jobs.open_landing(spark, tiny_dir)
