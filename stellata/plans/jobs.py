@@ -17,7 +17,7 @@ from stellata.operators.audit import probe_non_empty, table_counts
 from stellata.operators.dimensions import stack_dimensions
 from stellata.plans import calls as calls_plan
 from stellata.plans import convictions as conv_plan
-from stellata.plans import geography, opinions, overviews, profiling, reports as rep_plan, survey
+from stellata.plans import geography, opinions, overviews, plausibility, profiling, reports as rep_plan, survey, survey_odds, survey_release
 from stellata.sources.extracts import LANDING_TABLES, Landing
 from stellata.sources.scratch import shared_folder
 from stellata.sources.warehouse import Warehouse
@@ -445,6 +445,19 @@ def survey_types_by_gender(spark: SparkSession, folder: str) -> DataFrame:
     return survey.types_by_gender(survey.code_expansion(lt["survey_responses"], lt["provinces"], rows))
 
 
+def survey_incident_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Which circumstances go with more or less discrimination and violence, the others held equal."""
+    lt, rows = _survey_inputs(spark, folder)
+    return survey_odds.incident_odds(survey.code_expansion(lt["survey_responses"], lt["provinces"], rows))
+
+
+def survey_public_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Questionnaire answers for public use, without small groups of respondents."""
+    lt, rows = _survey_inputs(spark, folder)
+    cleansed = survey.code_expansion(lt["survey_responses"], lt["provinces"], rows)
+    return survey_release.public_release(cleansed, lt["provinces"], lt["place_corrections"])
+
+
 # ---------------------------------------------------------------- overviews
 
 
@@ -454,6 +467,12 @@ def territory_year_overview(spark: SparkSession, folder: str) -> DataFrame:
     return overviews.territory_years(lt["calls_extract"], lt["reports_extract"], lt["convictions_extract"])
 
 
+def figures_above_their_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of the statistical extracts that exceed a subtotal or a territory which contains them."""
+    lt = open_landing(spark, folder)
+    return plausibility.figures_above_totals(lt["calls_extract"], lt["reports_extract"], lt["convictions_extract"], lt["provinces"])
+
+
 # ---------------------------------------------------------------- profiling
 
 
