@@ -37,7 +37,7 @@ def line_hashes(text: Column, min_chars: int) -> Column:
             F.btrim(line, F.lit(SPACES)),
             lambda key: F.when(
                 F.length(key) >= min_chars,
-                F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(key, F.lit(1)).alias("h2")),
+                F.struct(F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")),
             ),
         ),
     )
@@ -59,10 +59,20 @@ class LineRuns:
 
     def add(self, docs: DataFrame) -> None:
         """Count the lines of a batch, once per document, and store the counts as a new run."""
+        self._store(self._counted(docs), 0)
+
+    def add_batches(self, docs: DataFrame, batches: int) -> None:
+        """Deal documents to ``batches`` and add each, reading the texts once."""
+        dealt = docs.withColumn("__batch", F.pmod(F.xxhash64("doc_id"), F.lit(batches)))
+        counts = self._scratch.keep(self._counted(dealt, "__batch"))
+        for batch in range(batches):
+            self._store(counts.filter(F.col("__batch") == batch).drop("__batch"), 0)
+        self._scratch.drop(counts)
+
+    def _counted(self, docs: DataFrame, *by: str) -> DataFrame:
         hashes = F.array_distinct(line_hashes(F.col("text"), self._min_chars))
-        lines = docs.select(F.col("doc_id").alias("first"), F.explode(hashes).alias("line")).filter("line is not null")
-        counts = lines.select("first", "line.*").groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_docs"), *self._first)
-        self._store(counts, 0)
+        lines = docs.select(*by, F.col("doc_id").alias("first"), F.explode(hashes).alias("line")).filter("line is not null")
+        return lines.select(*by, "first", "line.*").groupBy(*by, *KEY).agg(F.count(F.lit(1)).alias("n_docs"), *self._first)
 
     def _store(self, counts: DataFrame, level: int) -> None:
         if level == len(self._levels):
@@ -87,7 +97,7 @@ class LineRuns:
         return self._scratch.keep(self._merged(runs).filter(F.col("n_docs") >= min_docs).drop("n_docs"))
 
     def without_frequent(self, docs: DataFrame, min_docs: int) -> DataFrame:
-        """``docs`` with the array ``lines`` of what stays and ``n_lines``, the number of lines before.
+        """``docs`` with the array ``__lines`` of what stays and ``n_lines``, the number of lines before.
 
         The lines of ``docs`` are anti-joined with the runs. Only the places of
         dropped lines travel; each text is shuffled once at most, and the work
@@ -106,7 +116,7 @@ class LineRuns:
         return joined.select(
             *docs.columns,
             F.size(lines_of(F.col("text"))).cast("long").alias("n_lines"),
-            let(lines_of(F.col("text")), lambda lines: _except_places(lines, F.col("__dropped"))).alias("lines"),
+            let(lines_of(F.col("text")), lambda lines: _except_places(lines, F.col("__dropped"))).alias("__lines"),
         )
 
 
@@ -133,15 +143,14 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     ``n_dropped`` are replaced. ``docs`` must read the same rows in the same
     order each time, as a stored table does.
     """
-    docs = docs.drop("n_lines", "n_dropped", "lines")
+    docs = docs.drop("n_lines", "n_dropped")
     runs = LineRuns(docs.sparkSession, min_chars, keep_first=keep_first)
-    for batch in range(batches):
-        runs.add(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
+    runs.add_batches(docs, batches)
     kept = runs.without_frequent(docs, min_docs)
     return kept.select(
-        *(F.array_join("lines", "\n").alias("text") if c == "text" else c for c in docs.columns),
+        *(F.array_join("__lines", "\n").alias("text") if c == "text" else c for c in docs.columns),
         "n_lines",
-        (F.col("n_lines") - F.size("lines")).alias("n_dropped"),
+        (F.col("n_lines") - F.size("__lines")).alias("n_dropped"),
     )
 
 
