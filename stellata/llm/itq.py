@@ -9,6 +9,7 @@ original vectors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from stellata.llm.components import connected
 from stellata.sources.scratch import Scratch
 
-# At cosine 0.98 a bit differs in 6 % of cases, so 12 equal bits have a chance
-# of 0.45, and none of 24 tables finds a pair in 6 of 10 million cases.
-KEY_BITS, TABLES = 12, 24
+# Keys have at least this many bits, and so many that a label has about four keys per vector.
+LEAST_BITS = 12
+# Chance that no table finds a pair which is just similar enough.
+MISSED = 6e-7
 # Vectors that the rotations are learned from, the first by a hash of the id.
 LEARN_FROM = 4_000
 
@@ -47,33 +49,44 @@ def _dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
 
 
-def _keyed(nodes: DataFrame) -> DataFrame:
-    """Add ``keys``: for each table, a number that holds the table and the vector's bits in it."""
+def key_sizes(vectors: int, least: float) -> tuple[int, int]:
+    """Bits per key and number of tables for ``vectors`` of one label and links from cosine ``least`` on.
+
+    Longer keys keep the vectors per key, and so the pairs per vector, from
+    growing with the table; more tables make up for the pairs that they part.
+    """
+    bits = min(31, max(LEAST_BITS, math.ceil(math.log2(max(vectors, 1))) + 2))
+    equal = (1 - math.acos(min(least, 1.0)) / math.pi) ** bits
+    return bits, 1 if equal == 1 else math.ceil(math.log(MISSED) / math.log(1 - equal))
+
+
+def _keyed(nodes: DataFrame, key_bits: int, tables: int) -> DataFrame:
+    """Add ``keys``: for each table, the vector's bits in it as a number."""
     sample = nodes.orderBy(F.xxhash64("node"), "node").limit(LEARN_FROM).select("vector").toPandas()["vector"]
     rotations: dict[int, np.ndarray] = {}
     for size in sorted({len(v) for v in sample}):
         vectors = np.array([v for v in sample if len(v) == size], float)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        turns = -(-KEY_BITS * TABLES // size)
-        rotations[size] = np.hstack([learn_rotation(vectors, seed) for seed in range(turns)])[:, : KEY_BITS * TABLES]
+        turns = -(-key_bits * tables // size)
+        rotations[size] = np.hstack([learn_rotation(vectors, seed) for seed in range(turns)])[:, : key_bits * tables]
     shared = nodes.sparkSession.sparkContext.broadcast(rotations)
 
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = 1 << np.arange(KEY_BITS)
+        weights = 1 << np.arange(key_bits)
         for vectors in batches:
             keys = pd.Series([None] * len(vectors), dtype=object)
             sizes = vectors.map(len).to_numpy()
             for size in set(sizes):
                 at = np.flatnonzero(sizes == size)
                 # A size that the sample lacks is rare: such vectors all share their keys.
-                turn = shared.value.get(size, np.zeros((size, KEY_BITS * TABLES)))
+                turn = shared.value.get(size, np.zeros((size, key_bits * tables)))
                 bits = np.stack(vectors.to_numpy()[at]).astype(float) @ turn >= 0
-                numbers = bits.reshape(len(at), TABLES, KEY_BITS) @ weights + (np.arange(TABLES) << KEY_BITS)
+                numbers = bits.reshape(len(at), tables, key_bits) @ weights
                 for i, row in zip(at, numbers, strict=True):
                     keys[i] = row
             yield keys
 
-    return nodes.withColumn("keys", F.pandas_udf(code, "array<long>")("vector"))
+    return nodes.withColumn("keys", F.pandas_udf(code, "array<int>")("vector"))
 
 
 def similar_vectors(rows: DataFrame, least: float = 0.98) -> DataFrame:
@@ -93,12 +106,13 @@ def similar_vectors(rows: DataFrame, least: float = 0.98) -> DataFrame:
     usable = rows.filter(F.col("label").isNotNull() & _valid(F.col("embedding")))
     groups = usable.groupBy("label", F.col("embedding").alias("vector")).agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = scratch.keep(groups)
-    keyed = scratch.keep(_keyed(nodes).select("node", "label", F.size("vector").alias("size"), "keys"))
-    entries = keyed.select("node", "label", "size", "keys", F.explode("keys").alias("key"))
-    other = entries.select(F.col("node").alias("b"), "label", "size", F.col("keys").alias("keys_b"), "key")
-    met = entries.withColumnRenamed("node", "a").join(other, ["label", "size", "key"]).filter("a < b")
+    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    keyed = scratch.keep(_keyed(nodes, *key_sizes(largest, least)).select("node", "label", F.size("vector").alias("size"), "keys"))
+    entries = keyed.select("node", "label", "size", "keys", F.posexplode("keys").alias("table", "key"))
+    other = entries.select(F.col("node").alias("b"), "label", "size", F.col("keys").alias("keys_b"), "table", "key")
+    met = entries.withColumnRenamed("node", "a").join(other, ["label", "size", "table", "key"]).filter("a < b")
     # A pair counts in the first table where it meets.
-    first = F.element_at(F.array_intersect("keys", "keys_b"), 1) == F.col("key")
+    first = F.array_position(F.zip_with("keys", "keys_b", lambda x, y: x == y), True) == F.col("table") + 1
     pairs = met.filter(first).select("a", "b")
 
     length = nodes.select("node", "vector", "copies", F.sqrt(_dot(F.col("vector"), F.col("vector"))).alias("norm"))
