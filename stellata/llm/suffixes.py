@@ -4,7 +4,7 @@ Sorting every suffix of a large corpus would move each byte some fifty times.
 A sample is enough: every window of ``LENGTH`` bytes holds one chosen suffix,
 and which one depends on the window's bytes alone, so equal windows choose the
 same. The sampled suffixes are dealt to buckets by ranges of their leading
-bytes, between splitters taken from some of the texts, and sorted in each
+bytes, between splitters drawn from a share of the texts, and sorted in each
 bucket. Suffixes that begin alike in several texts then meet with the bytes
 around them, which tell exactly which windows recur.
 """
@@ -31,8 +31,10 @@ AROUND = BEFORE + LENGTH
 PIECE = 1 << 21
 # Text whose suffixes one bucket holds.
 BUCKET_BYTES = 1 << 25
-# Texts that the splitters are taken from.
-SAMPLED_TEXTS = 200
+# Share of the texts that the splitters are taken from, and the least number of texts.
+SAMPLED_SHARE, LEAST_TEXTS = 0.01, 200
+# Keys that reach the driver for the splitters: so many per bucket, and at least so many.
+KEYS_PER_BUCKET, LEAST_KEYS = 8, 10_000
 
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0x9E3779B97F4A7C15
@@ -142,8 +144,9 @@ def _contexts_by_bucket(splitters: np.ndarray) -> Callable:
             gathered: tuple[list, list, list, list] = ([], [], [], [])
             held = 0
             for doc, text, wanted in zip(batch["doc_id"].to_pylist(), batch["text"], batch["places"], strict=True):
-                at = wanted.values.to_numpy().astype(np.int32)
                 data = np.frombuffer(text.as_buffer(), np.uint8)
+                at = wanted.values.to_numpy().astype(np.int32)
+                at = at[at < len(data)]  # places of another text, should two share a name
                 padded = np.concatenate([np.zeros(BEFORE, np.uint8), data, np.zeros(LENGTH, np.uint8)])
                 near = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[at]
                 for column, value in zip(gathered, (np.full(len(at), doc, np.int64), at, np.full(len(at), len(data), np.int32), near), strict=True):
@@ -203,12 +206,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["n_bytes"], pa.array(spans, spans_type), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "removed", "kept"])
 
 
-def _splitters(texts: DataFrame, total: int) -> np.ndarray:
-    """Keys that cut the suffixes of ``total`` bytes into buckets of about equal size."""
-    sample = texts.filter(f"n_bytes >= {LENGTH}").orderBy(F.xxhash64("doc_id")).limit(SAMPLED_TEXTS).select("text").toArrow()["text"]
-    keys = [sample_suffixes(data, offsets)[1] for chunk in sample.chunks for _, data, offsets in text_pieces(chunk, PIECE)]
-    ordered = np.sort(np.concatenate([*keys, np.empty(0, np.uint64)]))
-    buckets = min(max(1, total // BUCKET_BYTES), max(1, len(ordered)))
+def _some_keys(share: float) -> Callable:
+    """Keys of about a ``share`` of the sampled suffixes, the same ones on every run."""
+    bound = np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["code"].to_numpy()
+            for row, data, offsets in text_pieces(batch["text"], PIECE):
+                places, keys = sample_suffixes(data, offsets)
+                text = np.searchsorted(offsets, places, "right") - 1
+                drawn = mix(codes[row + text].view(np.uint64) + places.astype(np.uint64)) <= bound
+                yield pa.RecordBatch.from_arrays([pa.array(keys[drawn].view(np.int64))], ["key"])
+
+    return work
+
+
+def _splitters(coded: DataFrame, n_texts: int, n_bytes: int) -> np.ndarray:
+    """Keys that cut all suffixes into buckets of about equal size; their number follows the table's bytes."""
+    buckets = max(1, n_bytes // BUCKET_BYTES)
+    texts = min(1.0, max(SAMPLED_SHARE, LEAST_TEXTS / max(n_texts, 1)))
+    expected = max(1.0, texts * n_bytes / LEAD)
+    some = coded.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < texts * 1_000_000).select("text", "code")
+    keys = some.mapInArrow(_some_keys(max(KEYS_PER_BUCKET * buckets, LEAST_KEYS) / expected), "key long").toArrow()["key"]
+    ordered = np.sort(keys.to_numpy().view(np.uint64))
+    buckets = min(buckets, max(1, len(ordered)))
     return np.unique(ordered[np.arange(1, buckets) * len(ordered) // buckets])
 
 
@@ -224,10 +246,13 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.octet_length(text).alias("n_bytes"))
-    coded = texts.withColumn("code", F.xxhash64("text", "n_bytes"))
-    known = scratch.keep(coded.select("doc_id", "n_bytes", "code"))
-    first = scratch.keep(known.groupBy("code").agg(F.min("doc_id").alias("first")))
-    splitters = _splitters(texts, known.agg(F.sum("n_bytes")).first()[0] or 0)
+    # Two independent hashes and the size tell whether texts are copies; the first alone names a text.
+    copy = ["code", "code2", "n_bytes"]
+    coded = texts.withColumns({"code": F.xxhash64("text"), "code2": F.xxhash64(F.lit(1), "text")})
+    known = scratch.keep(coded.select("doc_id", *copy))
+    first = scratch.keep(known.groupBy(*copy).agg(F.min("doc_id").alias("first")))
+    n_texts, n_bytes = known.agg(F.count(F.lit(1)), F.sum("n_bytes")).first()
+    splitters = _splitters(coded, n_texts, n_bytes or 0)
 
     suffixes = coded.select("text", "code").mapInArrow(_suffixes_by_bucket(splitters), "bucket int, keys binary, texts binary, places binary")
     shared = suffixes.groupBy("bucket").applyInArrow(_shared, "code long, place int")
@@ -237,7 +262,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     near = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "places")
     contexts = near.mapInArrow(_contexts_by_bucket(splitters), "bucket int, docs binary, places binary, sizes binary, around binary")
     found = contexts.groupBy("bucket").applyInArrow(_recurring, "doc_id long, low int, high int")
-    copies = known.join(first, "code").filter(f"doc_id > first and n_bytes >= {LENGTH}").select("doc_id", F.lit(0).alias("low"), F.col("n_bytes").alias("high"))
+    copies = known.join(first, copy).filter(f"doc_id > first and n_bytes >= {LENGTH}").select("doc_id", F.lit(0).alias("low"), F.col("n_bytes").alias("high"))
     stretches = found.unionAll(copies).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("stretches"))
     marked = texts.join(stretches.hint("shuffle_hash"), "doc_id", "left").select("doc_id", "text", "n_bytes", "stretches")
     return marked.mapInArrow(_cut, "doc_id long, n_bytes int, removed array<struct<start:int,end:int>>, kept binary")
