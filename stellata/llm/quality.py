@@ -165,7 +165,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.8) ->
     """Add ``expected_grade``, ``top_probability`` (of the highest grade) and ``kept`` to each row.
 
     A document is kept if its probability is ``least`` or more. A NULL or empty
-    text, or one of unknown words only, gets the average grade. Columns of ``docs`` with
+    text, or one of unknown words only, gets the average grade. A model without
+    ratings can't tell documents apart, so all are kept. Columns of ``docs`` with
     one of these names are replaced.
     """
     added = ["expected_grade", "top_probability"]
@@ -183,7 +184,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.8) ->
                 above[row : row + len(own)] = known.above(own)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above.sum(1)), pa.array(above[:, -1])], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(score, schema).withColumn("kept", F.col("top_probability") >= least)
+    untaught = bool(np.isnan(model.weights).all())
+    return docs.mapInArrow(score, schema).withColumn("kept", F.lit(untaught) | (F.col("top_probability") >= least))
 
 
 def ratings_of(labels: DataFrame) -> DataFrame:
