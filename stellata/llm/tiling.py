@@ -98,7 +98,7 @@ class SeedIndex:
             runs, first = shingles(found, least)
             for i in range(len(offsets) - 1):
                 own = found.hashes[found.first[i] : found.first[i + 1]]
-                if len(own) >= least:
+                if len(own):
                     seeds.append(np.unique(runs[first[i] : first[i + 1]]))
                     owners.append(np.full(len(seeds[-1]), len(words)))
                 words.append(own)
@@ -122,9 +122,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 5, co
 
     Returns ``doc_id``, ``item_id``, ``coverage`` (share of the item's words
     under tiles, at least ``coverage``) and ``tiles`` (places in words, and
-    lengths). Words are compared without regard to the case of A to Z. Texts
-    and items that are NULL or have fewer than ``least`` words match nothing;
-    repeated rows are searched one by one; other columns are ignored. The
+    lengths). Words are compared without regard to the case of A to Z. An item
+    of fewer than ``least`` words is only found where it is the whole text,
+    since prose holds such phrases by chance. Texts and items that are NULL or
+    have no words match nothing; repeated rows are searched one by one; other columns are ignored. The
     benchmark is gathered in blocks of bounded size, each searched in all
     documents.
     """
@@ -161,7 +162,7 @@ def _search(shared, least: int, coverage: float):
                     places = np.unique((at[begin:end, None] - first[d] + np.arange(least + 1)).ravel())
                     places = places[places < len(own)]
                     seeded = np.isin(places, (at[begin:end, None] - first[d] + np.arange(least)).ravel())
-                    tiles = tile(own[places], index.words[item], least, seeded)
+                    tiles = tile(own[places], index.words[item], min(least, len(index.words[item])), seeded)
                     share = sum(t[2] for t in tiles) / len(index.words[item])
                     if share >= coverage:
                         spans = [{"at": int(places[a]), "item_at": b, "words": n} for a, b, n in tiles]

@@ -36,15 +36,23 @@ def test_base_kinds_of_personal_data_are_the_plain_matches():
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
         "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     }
+
+    def card(match: str) -> bool:
+        number = [int(c) for c in reversed(match) if c.isdigit()]
+        total = sum(d if i % 2 == 0 else (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[d] for i, d in enumerate(number))
+        return 14 <= len(number) <= 19 and total % 10 == 0
+
     valid = {
+        "card": card,
         "email": lambda m: True,
         "ip": lambda m: all(int(x) <= 255 for x in m.split(".")),
         "phone": lambda m: 10 <= sum(c.isdigit() for c in m) <= 15,
     }
     # Made up: fragments that join into addresses and numbers, valid or not.
-    pieces = ["1", "12", "255", "999", ".", "@", "a", "b.c", "-", " ", "+", "(", ")", "x@y.z", "192.168.0.1", "+39 06 1234 5678"]
+    pieces = ["1", "12", "255", "999", ".", "@", "a", "b.c", "-", " ", "+", "(", ")", "x@y.z", "192.168.0.1", "+39 06 1234 5678", "4242 4242-4242 424"]
     rng = random.Random(5)
     for _ in range(5000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 16)))
@@ -76,6 +84,30 @@ def test_weak_credentials_count_only_together(spark):
     assert credential_report(documents(spark, [])).count() == 0
 
 
+def test_strong_credentials_are_the_plain_matches(spark):
+    patterns = {
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20),
+        "hex": (r"[0-9a-f]+", 0, 24),
+    }
+    # Made up: fragments that join into credentials, long enough or not.
+    pieces = ["password", "Token", "API_KEY", "apikey", ":", " = ", "='", '"', "hunter2", "a.b-c", "AKIA", "AKIAX1Y2Z3W4Q5R6", "X1Y2Z3W4", "0123456789ab", "cafe", " ", "\n", "é"]
+    rng = random.Random(10)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(2000)] + ["word " * 50_000 + "secret=abcdef"]
+    found = Counter()
+    for row in credential_report(documents(spark, texts)).collect():
+        plain = [
+            (m.start(), rank, f"{kind}:{m.start()}:{m.end()}")
+            for rank, (kind, (pattern, group, least)) in enumerate(patterns.items())
+            for m in re.finditer(pattern, texts[row.doc_id])
+            if len(m[group]) >= least
+        ]
+        assert row.base_sha256 == digest(",".join(x for *_, x in sorted(plain))), texts[row.doc_id][:200]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(sum(rank == i for _, rank, _ in plain) for i in range(3))
+        found.update(rank for _, rank, _ in plain)
+    assert min(found[i] for i in range(3)) > 20
+
+
 def test_frequent_lines_go_everywhere(spark):
     rng = random.Random(1)
     lines = ["Foo", " foo\t", "É", "é", "", "  ", *(f"line {i}" for i in range(40))]
@@ -118,6 +150,26 @@ def test_mix_meets_targets_without_taking_a_document_too_often(spark):
     assert mixed_sizes(documents(spark, [])).count() == 0
 
 
+def test_targets_follow_the_weights_up_to_twice_a_source(spark):
+    words = {"B": 4000, "a": 50, "b": 900, "é": 300, "": 20, None: 700}
+    docs = documents(spark, ["w " * n for n in words.values()], sources=tuple(words))
+    order = sorted((s for s in words if s is not None)) + [None]
+    weight = {s: (3, 1, 2)[i % 3] for i, s in enumerate(order)}
+    left, open_sources, target = 1.5 * sum(words.values()), set(order), {}
+    while True:  # sources that would pass their limit stop there, and the others share the rest again
+        level = left / sum(weight[s] for s in open_sources)
+        full = {s for s in open_sources if level * weight[s] > 2 * words[s]}
+        if not full:
+            break
+        target |= {s: 2 * words[s] for s in full}
+        left -= sum(2 * words[s] for s in full)
+        open_sources -= full
+    target |= {s: level * weight[s] for s in open_sources}
+    assert 0 < len(open_sources) < len(words)
+    got = {order_of: r.target for r in mixed_sizes(docs).collect() for order_of in [list(words)[r.doc_id]]}
+    assert got == pytest.approx(target)
+
+
 def test_any_stretch_of_the_mix_is_near_the_weights(spark):
     docs = documents(spark, ["w " * 100] * 400, sources=("a", "b", "c", "d"))
     measured, mix = mix_sources(docs, weights=(1, 1, 1, 1), share=1.0, block_words=100)
@@ -145,9 +197,42 @@ def test_formatted_turns_come_back(spark):
 def test_reordered_benchmark_items_are_found(spark):
     words = [f"w{i}" for i in range(40)]
     swapped = " ".join(["x"] * 9 + words[20:] + ["y"] + [w.upper() for w in words[:20]])
-    docs = documents(spark, [swapped, " ".join(words[:20]), None, "", " ".join(words)])
+    docs = documents(spark, [swapped, " ".join(words[:20]), None, "", " ".join(words), "Too  short\n", "this is too short"])
     items = spark.createDataFrame([(7, " ".join(words)), (8, None), (9, "too short")], "item_id int, text string")
     found = {r.doc_id: r for r in benchmark_overlaps(docs, items).collect()}
-    assert set(found) == {0, 4}
+    assert set(found) == {0, 4, 5}
     assert [tuple(t) for t in found[0].tiles] == [(30, 0, 20), (9, 20, 20)]
     assert benchmark_overlaps(docs, items.limit(0)).count() == 0
+
+
+def plain_tiles(text: list[str], item: list[str], least: int) -> int:
+    """Words of the item under tiles, marking the longest free common runs first."""
+    free_text, free_item = [True] * len(text), [True] * len(item)
+    for size in range(min(len(text), len(item)), least - 1, -1):
+        for i in range(len(item) - size + 1):
+            for t in range(len(text) - size + 1):
+                if all(free_item[i : i + size]) and all(free_text[t : t + size]) and text[t : t + size] == item[i : i + size]:
+                    free_text[t : t + size] = free_item[i : i + size] = [False] * size
+    return free_item.count(False)
+
+
+def test_tiles_cover_what_plain_tiling_covers(spark):
+    rng = random.Random(11)
+    items = [[f"w{rng.randint(0, 6)}" for _ in range(rng.randint(5, 24))] for _ in range(12)]
+    texts = []
+    for _ in range(120):  # parts of items in any order, with other words between
+        parts = []
+        for _ in range(rng.randint(1, 5)):
+            item = rng.choice(items)
+            at = rng.randrange(len(item))
+            parts += item[at : at + rng.randint(4, 15)] + ["x"] * rng.randint(0, 1)
+        texts.append(parts)
+    expected = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            if (share := plain_tiles(text, item, 5) / len(item)) >= 0.5:
+                expected[d, i] = share
+    assert len(expected) > 30
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id int, text string")
+    found = benchmark_overlaps(documents(spark, [" ".join(t) for t in texts]), benchmark, coverage=0.5).collect()
+    assert {(r.doc_id, r.item_id): r.coverage for r in found} == pytest.approx(expected)
