@@ -51,8 +51,8 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, data, offsets in text_pieces(batch["text"]):
             words = hash_words(data, offsets)
             sets = [_buckets(words, i).astype(np.int32) for i in range(len(offsets) - 1)]
-            grades = batch["grade"].slice(row, len(sets))
-            yield pa.RecordBatch.from_arrays([grades, pa.array(sets, pa.list_(pa.int32()))], ["grade", "features"])
+            known = [batch[c].slice(row, len(sets)) for c in ("place", "grade")]
+            yield pa.RecordBatch.from_arrays([*known, pa.array(sets, pa.list_(pa.int32()))], ["place", "grade", "features"])
 
 
 @dataclass(frozen=True)
@@ -149,16 +149,27 @@ def fit_ordinal(sets: list[np.ndarray], grades: np.ndarray, n_grades: int, round
 def train(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int = MAX_RATED) -> OrdinalModel:
     """Fit a model to documents rated 0 to ``n_grades`` - 1 (``doc_id``, ``grade``).
 
-    At most ``max_rated`` rated documents are used, which bounds what the
-    driver gathers: their distinct features, not their texts. Ratings
+    At most ``max_rated`` rated documents are used, which bounds the one task
+    that fits the model; only the model reaches the driver. Ratings
     without a grade or a document are ignored; without any, no word is known and all grades are equal.
     """
     chosen = ratings.filter("grade is not null").select("doc_id", F.col("grade").cast("int").alias("grade"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_rated)
-    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
-    rows = rated.mapInArrow(_featurize, "grade int, features array<int>").toArrow()
-    sets = [np.asarray(x) for x in rows["features"].to_numpy()] if rows.num_rows else []
-    return fit_ordinal(sets, rows["grade"].to_numpy(), n_grades)
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.xxhash64("doc_id", "text").alias("place"), "text", "grade")
+
+    parts = ["weights", "thresholds", "shares"]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if gathered := list(batches):
+            rows = pa.Table.from_batches(gathered).sort_by([("place", "ascending"), ("grade", "ascending")])  # they arrive in any order
+            model = fit_ordinal([np.asarray(x) for x in rows["features"].to_numpy()], rows["grade"].to_numpy(), n_grades)
+            yield pa.RecordBatch.from_arrays([pa.array([getattr(model, part)]) for part in parts], parts)
+
+    features = rated.mapInArrow(_featurize, "place long, grade int, features array<int>").repartition(1)
+    fitted = features.mapInArrow(fit, ", ".join(f"{part} array<double>" for part in parts)).toArrow()
+    if not fitted.num_rows:
+        return fit_ordinal([], np.empty(0, np.int32), n_grades)
+    return OrdinalModel(*(fitted[part][0].values.to_numpy() for part in parts))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, least: float = 0.8) -> DataFrame:
