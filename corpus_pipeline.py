@@ -62,6 +62,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder and return the mix."""
     scratch = Scratch(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    stored = None
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
+        if stored is not None:
+            scratch.drop(stored)
+        stored = docs
     return docs
