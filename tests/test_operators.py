@@ -248,3 +248,13 @@ def test_key_report_counts_repeats_and_orphans(spark):
         ("fact_vuota", "ids", "unique", 0, 0),
         ("fact_vuota", "ids_sesso", "foreign", 0, 0),
     ]
+
+
+def test_key_report_joins_no_row_of_an_own_key(spark):
+    # One row per key would meet in the single task of its table and column.
+    table = spark.range(100).withColumnRenamed("id", "ids")
+    report = key_report({"t": table}, {"t": {"ids": None}}, {})
+    assert [tuple(r) for r in report.collect()] == [("t", "ids", "unique", 100, 0)]
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    joined = plan[plan.index("Join"):]
+    assert joined.count("Aggregate") == 2
