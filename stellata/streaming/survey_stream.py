@@ -30,6 +30,7 @@ from stellata.functions.frames import trim_columns
 from stellata.functions.text import blank_to_default
 from stellata.operators.cleanse import expand_codes, reject_report, resolve_with_corrections, validate_values
 from stellata.operators.dimensions import UNKNOWN_KEY, Dimension, multivalue_tokens
+from stellata.operators.distinct import distinct_rows
 from stellata.operators.keys import dense_ids_counted, materialize
 from stellata.operators.lookups import Lookup, apply_lookups
 from stellata.plans import survey
@@ -49,11 +50,14 @@ DEFAULT_GLOB = "survey_responses*.parquet"
 def submissions_stream(
     spark: SparkSession, source_dir: str, file_glob: str = DEFAULT_GLOB, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Submission files of ``source_dir`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["survey_responses"]).option("pathGlobFilter", file_glob)
+    """Submissions of ``source_dir`` as a stream with the declared schema.
+
+    What ``file_glob`` matches may be a file or a folder of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS["survey_responses"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
 def ingest_submissions(stream: DataFrame, landing_path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -66,7 +70,7 @@ def ingest_submissions(stream: DataFrame, landing_path: str, checkpoint: str, on
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.select(*SUBMISSION_COLUMNS).distinct()
+        fresh = distinct_rows(batch.select(*SUBMISSION_COLUMNS), batch.count(), ["received_at"])
         if path_exists(spark, landing_path):
             kind = batch.schema["received_at"].dataType
             span = batch.agg(*(f("received_at").cast("string") for f in (F.min, F.max))).first()
@@ -103,19 +107,29 @@ def new_rows(
     the batch are read (a handful of values, bounded by the calendar). Rows
     that an earlier try of the batch named ``own`` wrote do not count.
     """
-    fresh = batch.select(*columns).distinct()
+    fresh = distinct_rows(batch.select(*columns), batch.count(), ["submitted_at"])
     if not wh.exists(layer, table):
         return fresh
-    dates = [r[0] for r in fresh.select(F.to_date("submitted_at")).distinct().collect()]
+    dates = [r[0] for r in batch.select(F.to_date("submitted_at")).distinct().collect()]
     stored = wh.read(layer, table)
     # Rows without a submission time share the folder of missing dates.
     stored = stored.where(F.col(DATE_COLUMN).isin([d for d in dates if d]) | F.col(DATE_COLUMN).isNull())
     return without(fresh, stored if own is None else stored.where(F.col("batch") != own), columns)
 
 
-def append_dated(wh: Warehouse, df: DataFrame, layer: str, table: str) -> None:
-    """Append rows partitioned by their submission date; Spark splits large dates over several tasks."""
-    dated = df.withColumn(DATE_COLUMN, F.to_date("submitted_at")).hint("rebalance", F.col(DATE_COLUMN))
+def with_dates(wh: Warehouse, fresh: DataFrame, layer: str, table: str) -> DataFrame:
+    """What ``new_rows`` found for a table, with the submission date, and few dates per task.
+
+    The first rows of a table come in ranges of time. Later ones were compared
+    with stored rows and are dealt by date; Spark splits large dates over several tasks.
+    """
+    dated = fresh.withColumn(DATE_COLUMN, F.to_date("submitted_at"))
+    return dated.hint("rebalance", F.col(DATE_COLUMN)) if wh.exists(layer, table) else dated
+
+
+def append_dated(wh: Warehouse, fresh: DataFrame, layer: str, table: str) -> None:
+    """Append new rows partitioned by their submission date."""
+    dated = with_dates(wh, fresh, layer, table)
     if wh.exists(layer, table):
         wh.append(dated, layer, table)
     else:
@@ -129,9 +143,7 @@ def cleanse_submissions(
     """Merge each micro-batch of cleansed rows into the cleansed table, each distinct row once."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_rows(batch, wh, layer, table, survey.CLEANSED_COLUMNS).persist()
-        append_dated(wh, fresh, layer, table)
-        fresh.unpersist()
+        append_dated(wh, new_rows(batch, wh, layer, table, survey.CLEANSED_COLUMNS), layer, table)
 
     writer = cleansed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if once:
@@ -300,8 +312,7 @@ class SurveyStarUpdater:
         top = self._last_id(name)
         facts, n = dense_ids_counted(self._fact_keys(fresh, dims, keys), "__n")
         self._store(facts.withColumn("ids_risposta", F.col("__n") + top), keys, top + n, name)
-        dated = fresh.withColumn(DATE_COLUMN, F.to_date("submitted_at")).hint("rebalance", F.col(DATE_COLUMN))
-        wh.replace_batch(dated, layer, "tt_sondaggio_pulito", name, [DATE_COLUMN])
+        wh.replace_batch(with_dates(wh, fresh, layer, "tt_sondaggio_pulito"), layer, "tt_sondaggio_pulito", name, [DATE_COLUMN])
 
 
 def update_star(cleansed: DataFrame, updater: SurveyStarUpdater, checkpoint: str, once: bool = True) -> StreamingQuery:
