@@ -9,7 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stellata.functions.text import blank_to_default, trim_text
-from stellata.operators.audit import check_foreign_keys, check_unique, key_report, missing_rows, probe_non_empty
+from stellata.operators import audit
+from stellata.operators.audit import check_foreign_keys, check_unique, counted_keys, key_report, missing_rows, probe_non_empty
 from stellata.operators.cleanse import (
     corrected_dimension,
     expand_codes,
@@ -250,6 +251,14 @@ def test_key_report_counts_repeats_and_orphans(spark):
     ]
 
 
+def test_own_keys_are_dealt_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(audit, "KEYS_PER_TASK", 100)
+    ids = spark.range(1000).selectExpr("if(id < 3, 7, id) ids")
+    assert counted_keys(ids, "ids", 1000).rdd.getNumPartitions() == 10
+    report = key_report({"t": ids}, {"t": {"ids": None}}, {})
+    assert [tuple(r) for r in report.collect()] == [("t", "ids", "unique", 1000, 4)]
+
+
 def test_key_report_joins_no_row_of_an_own_key(spark):
     # One row per key would meet in the single task of its table and column.
     table = spark.range(100).withColumnRenamed("id", "ids")
