@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from stellata.operators import distinct
 from stellata.operators.distinct import TEXTS, distinct_rows, join_texts, split_texts
 from stellata.operators.keys import dense_ids_counted
 
@@ -45,3 +46,13 @@ def test_large_tables_are_compared_without_a_map_side_aggregate(spark):
     plan = distinct_rows(df, 3000)._jdf.queryExecution().executedPlan().toString()
     # Read upwards: the shuffle comes before any aggregate, and there is only one beside the test's own.
     assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
+
+
+def test_rows_decide_how_many_tasks_compare_them(spark, monkeypatch):
+    rows, df = _rows(spark)
+    needed = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", -(-len(rows) // needed))
+    for near in ([], ["n"]):
+        found = distinct_rows(df, len(rows), near)
+        assert Counter(tuple(r) for r in found.collect()) == Counter(set(rows))
+    assert distinct_rows(df, len(rows)).rdd.getNumPartitions() >= needed - 1
