@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stellata.functions.frames import trim_columns
 from stellata.operators.cleanse import expand_codes
+from stellata.operators.distinct import tasks_for
 from stellata.plans import survey
 from stellata.plans.jobs import fresh_warehouse, open_landing
 from stellata.sources.warehouse import Warehouse
@@ -38,8 +39,13 @@ def arrivals(submissions: DataFrame, provinces: DataFrame, province_rows: int) -
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each response once, with its earliest arrival."""
-    return rows.groupBy("giorno", "submitted_at", "answers").agg(F.min("received_at").alias("received_at"))
+    """Each response once, with its earliest arrival.
+
+    Responses are mostly different, so they are dealt out before they are
+    grouped; ranges of time leave few days to a task.
+    """
+    dealt = rows.repartitionByRange(*tasks_for(rows, rows.count()), "submitted_at", "answers")
+    return dealt.groupBy("giorno", "submitted_at", "answers").agg(F.min("received_at").alias("received_at"))
 
 
 def track_progress(arriving: DataFrame, wh: Warehouse, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from stellata.operators import distinct
 from stellata.plans import jobs
 from stellata.plans import reference_sql as ref
 from stellata.plans.plausibility import figures_above_totals
@@ -144,3 +145,11 @@ def test_a_repeat_that_was_sent_earlier_counts_as_the_arrival(spark, scratch_dir
         arriving = sp.arrivals(submissions_stream(spark, inbox), provinces, provinces.count())
         sp.track_progress(arriving, wh, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
         assert [tuple(r) for r in sp.progress(wh).collect()] == [(sent.date(), 1, 1 - i, 1)]
+
+
+def test_arrivals_are_grouped_a_few_days_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(distinct, "ROWS_PER_TASK", 2000 // (2 * spark.sparkContext.defaultParallelism))
+    sent = spark.range(2000).selectExpr("timestamp_ntz'2024-01-01' + make_dt_interval(int(id % 40)) submitted_at", "binary(string(id)) answers")
+    found = sp.first_arrivals(sent.selectExpr("date(submitted_at) giorno", "*", "submitted_at received_at"))
+    days = [len({r.giorno for r in part}) for part in found.rdd.glom().collect()]
+    assert sum(days) >= 40 and max(days) <= 20
