@@ -35,6 +35,9 @@ MARGIN = 6
 FEW = 16
 # Parts that the members around one centre are dealt to, so that no task holds them all.
 PARTS = 32
+# One in so many texts around a centre tells which shingles are usual there, and so many of these are put last.
+COUNTED = 16
+USUAL = 1_000
 # Bits of each register that are compared while joining, to tell most unlike pairs apart.
 DIGEST_BITS = 2
 # Ids of texts to read again are broadcast up to this number.
@@ -151,6 +154,31 @@ def _ordered(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _to_parts(by_centre: DataFrame) -> DataFrame:
+    return by_centre.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+
+def _first_extras(beside: DataFrame, percent: int) -> DataFrame:
+    """The shingles (``first``) by which each text is found, of those that its centre lacks (``extra``).
+
+    That is at most one more than the share of a text in which similar ones may differ.
+    Any order finds all pairs. The one used puts last what many texts have, as
+    counted in some of them, so that few texts meet in a shingle.
+    """
+    some = beside.filter(F.pmod(F.xxhash64(F.lit("order"), "doc_id"), F.lit(COUNTED)) == 0)
+    counted = some.select("centre", F.explode("extra").alias("shingle")).groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held"))
+    place = F.row_number().over(Window.partitionBy("centre").orderBy(F.desc("held"), "shingle"))
+    most = counted.filter("held > 1").withColumn("place", place).filter(F.col("place") <= USUAL)
+    usual = most.groupBy("centre").agg(F.sort_array(F.collect_list(F.struct("place", "shingle")), asc=False)["shingle"].alias("usual"))
+    known = F.coalesce("usual", F.array().cast("array<long>"))
+    in_order = F.concat(F.array_sort(F.array_except("extra", known)), F.array_intersect(known, "extra"))
+    # A similar text shares at least ``need`` of the extra shingles, so also one of the first: all but ``need`` - 1 of them.
+    need = F.ceil(percent * (F.col("n") + F.greatest("common", F.col("n") * percent / 100)) / (100 + percent) - F.col("common") - 1e-6)
+    offered = (F.size("extra") - F.greatest(need, F.lit(1)) + 1).cast("int")
+    first = beside.join(_to_parts(usual), ["centre", "part"], "left").filter(offered > 0)
+    return first.select("centre", "doc_id", "grp", "n", "common", "far", F.size("extra").alias("n_extra"), F.slice(in_order, F.lit(1), offered).alias("first"))
+
+
 def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Pairs of texts around one centre that can be similar enough, told without comparing all with all.
 
@@ -158,17 +186,17 @@ def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int,
     stands apart). Two texts share at most what both share with the centre,
     and the shingles that the centre lacks. So either their sizes and
     what they share with the centre suffice, which few sizes do for a text
-    unlike the centre, or they meet in a shingle that the centre lacks. Each text
-    that stands apart looks for others only by its rarest shingles of that
-    kind, since those that most texts around the centre have tell nothing.
+    unlike the centre, or they share several shingles that the centre lacks. With these
+    in one order for all texts around the centre, the first one they share is then
+    among the first of both, and only those are joined.
     """
     sets = _members(crowd.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")), docs, size, scratch)
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")
-    core = crowd.select("centre").distinct().join(sets.toDF("centre", "core"), "centre")
-    core = core.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+
+    core = _to_parts(crowd.select("centre").distinct().join(sets.toDF("centre", "core"), "centre"))
     beside = scratch.keep(
         crowd.join(sets, "doc_id").withColumn("part", part).join(core, ["centre", "part"]).select(
-            "centre", "doc_id", "grp", "far", F.size("members").alias("n"),
+            "centre", "part", "doc_id", "grp", "far", F.size("members").alias("n"),
             F.size(F.array_intersect("members", "core")).alias("common"), F.array_except("members", "core").alias("extra"),
         )
     )
@@ -187,18 +215,13 @@ def _around_centres(crowd: DataFrame, docs: DataFrame, size: int, percent: int,
     sized = beside.select("centre", step(F.col("n")).alias("step"), *names).toDF("centre", "step", *others)
     by_size = reach.join(sized, ["centre", "step"]).filter("grp <> other_grp").filter(fits(0))
 
-    # A similar text shares at least ``need`` of the extra shingles, so also one of the rarest: all but ``need`` - 1 of them.
-    need = F.ceil(percent * (F.col("n") + F.greatest("common", F.col("n") * percent / 100)) / (100 + percent) - F.col("common") - 1e-6)
-    extras = beside.select("centre", F.explode("extra").alias("shingle"), *names, F.size("extra").alias("n_extra"))
-    held = extras.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
-    offered = F.size("extra") - F.greatest(need, F.lit(1)) + 1
-    apart = beside.filter("far").select("centre", *names, offered.alias("offered"), F.size("extra").alias("n_extra"), F.explode("extra").alias("shingle"))
-    # Shingles that no other text has would come first, so places are counted from the most common one.
-    place = F.row_number().over(Window.partitionBy("centre", "doc_id").orderBy(F.desc("held"), "shingle"))
-    rare = apart.join(held, ["centre", "shingle"]).withColumn("back", place).filter("n_extra - back < offered")
-    met = rare.drop("held", "offered", "n_extra").join(extras.toDF("centre", "shingle", *others, "other_extra"), ["centre", "shingle"])
-    # From the rarest shingle that two texts share, they can share no more than the ones up to the most common, or than the other has.
-    met = met.filter("grp <> other_grp").filter(fits(F.least("back", "other_extra")))
+    # Both sides of the join need the same order, so it is stored.
+    offers = scratch.keep(_first_extras(beside, percent)).select(
+        "centre", *names, "far", "n_extra", F.posexplode("first").alias("before", "shingle")
+    ).withColumn("left", F.col("n_extra") - F.col("before")).drop("n_extra", "before")
+    theirs = offers.select("centre", "shingle", *names, "left").toDF("centre", "shingle", *others, "other_left")
+    # From the first shingle that two texts share, they can share no more than what either has from there on.
+    met = offers.filter("far").join(theirs, ["centre", "shingle"]).filter("grp <> other_grp").filter(fits(F.least("left", "other_left")))
     found = by_size.select("doc_id", "other_doc_id").unionAll(met.select("doc_id", "other_doc_id"))
     return found.select(*_ordered(F.col("doc_id"), F.col("other_doc_id")))
 
@@ -250,6 +273,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     theirs = few.filter("far").select("band", F.col("doc_id").alias("other"), F.col("grp").alias("other_grp")).join(other_traits, "other")
     direct = few.select("band", "doc_id", "grp").join(traits, "doc_id").join(theirs, "band").filter("grp <> other_grp").filter(_alike(percent))
     crowd = placed.filter(F.col("n_apart") > FEW).join(centres, "band").filter("doc_id <> centre")
+    # Centres of one group are near copies, so one stands for all and a text comes once, not with each of them.
+    crowd = crowd.join(groups.toDF("centre", "first_of_group"), "centre", "left").withColumn("centre", F.coalesce("first_of_group", "centre"))
     crowd = scratch.keep(crowd.groupBy("doc_id", "centre", "grp").agg(F.max("far").alias("far")))
     pairs = direct.select(*_ordered(F.col("doc_id"), F.col("other"))).unionAll(_around_centres(crowd, docs, size, percent, scratch))
     likely = scratch.keep(_likely(pairs.distinct().join(compared, ["a", "b"], "left_anti"), own, percent))

@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from stellata.llm.hyperminhash import near_duplicates
+from stellata.llm.hyperminhash import PARTS, _first_extras, near_duplicates
 from stellata.llm.itq import similar_vectors
 from stellata.llm.quality import grade_documents, train
 from stellata.llm.suffixes import LENGTH, passage_report
@@ -125,3 +125,20 @@ def test_a_large_group_of_variants_is_linked_like_by_brute_force(spark):
     assert len(set(least.values())) > 20
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in near_duplicates(docs, size=4).collect()} == least
+
+
+def test_texts_around_a_centre_are_found_by_few_shingles(spark):
+    rng = random.Random(5)
+    sets = {}
+    for i in range(120):
+        # 40 shingles are the centre's, 60 those of one of six families, and up to 8 are exchanged.
+        members = [*range(40), *(1000 * (i % 6 + 1) + j for j in range(60))]
+        for place in rng.sample(range(100), rng.randint(0, 8)):
+            members[place] = 10_000 + 100 * rng.randint(0, 50) + place
+        sets[i] = set(members)
+    rows = [(0, i % PARTS, i, i, True, len(s), len(s & set(range(40))), sorted(s - set(range(40)))) for i, s in sets.items()]
+    beside = spark.createDataFrame(rows, "centre long, part int, doc_id long, grp long, far boolean, n int, common int, extra array<long>")
+    first = {r.doc_id: set(r.first) for r in _first_extras(beside, 80).collect()}
+    assert all(len(first[i]) <= len(s) / 5 + 1 for i, s in sets.items())
+    similar = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert similar and all(first[a] & first[b] for a, b in similar)
